@@ -43,6 +43,20 @@ def random_walk(seed: int, count: int, step: float = 0.015) -> np.ndarray:
     return np.round(100 * np.exp(np.cumsum(np.random.default_rng(seed).normal(0, step, count))), 2)
 
 
+def trending_market(sessions: int = 760) -> dict[str, list[dict]]:
+    """Tickers that keep rising, keep falling or go nowhere, so that their past foretells their future."""
+    rng = np.random.default_rng(0)
+
+    def series(ticker: str, drift: float, length: int = sessions) -> list[dict]:
+        closes = np.round(100 * np.exp(np.cumsum(rng.normal(drift, 0.005, length))), 2)
+        return bars(ticker, closes, volumes=rng.integers(500, 2000, length).tolist())
+
+    drifts = {"UP": 0.002, "DOWN": -0.002, "CALM": 0}
+    prices = [bar for name, drift in drifts.items() for number in range(3) for bar in series(f"{name}{number}", drift)]
+    draws = [{"draw_id": number, "z": z} for number, z in enumerate(rng.standard_normal(200))]
+    return {"stock_prices": prices + series("DELISTED", 0, 400), "scenario_draws": draws}
+
+
 def report(ticker: str, year: int, period: str = "FY", **figures) -> dict:
     return {"ticker": ticker, "report_date": date(year, 12, 31), "period": period, **figures}
 

@@ -58,11 +58,7 @@ def percent_change(new: Column, old: Column) -> Column:
     return relative_change(new, old) * 100
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles; null if it is empty."""
-    return F.try_divide(array_sum(values), F.array_size(values))
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.try_divide(total, F.array_size(values))

@@ -23,11 +23,6 @@ def so_far() -> WindowSpec:
     return oldest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def last_rows(count: int) -> WindowSpec:
-    """The current row and those before it, ``count`` at most."""
-    return oldest_first().rowsBetween(1 - count, Window.currentRow)
-
-
 def whole_series() -> WindowSpec:
     """All of a ticker's rows. It is ordered like the other windows so that they can share one pass."""
     return oldest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -28,14 +28,18 @@ from tickerloom.schemas import (
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _computed_once(value: Column) -> Column:
+    """The value behind a generator, below which Spark cannot push a filter and so compute it twice."""
+    return F.explode(F.array(value))
+
+
 def parse_profiles(raw_profiles: DataFrame) -> DataFrame:
     """The feed rows whose payload is a valid JSON object, with its seven company fields as columns."""
     # Spark's parser overlooks text that follows a complete value. Inside an array that is an error too.
     wrapped = F.concat(F.lit('{"profiles":['), "payload", F.lit("]}"))
     fields = ", ".join(f"{key} string" for key in PROFILE_KEYS.values())
     parsed = F.from_json(wrapped, f"profiles array<struct<{fields}>>", STRICT_JSON)
-    # A generator keeps the filter from being pushed below the parser and parsing everything again.
-    rows = raw_profiles.select("row_id", "run_at", "ticker", F.inline(F.array(parsed)))
+    rows = raw_profiles.select("row_id", "run_at", "ticker", _computed_once(parsed["profiles"]).alias("profiles"))
     return rows.where("array_size(profiles) = 1 AND get(profiles, 0) IS NOT NULL").selectExpr(
         "row_id", "run_at", "ticker", *(f"profiles[0].{key} AS {name}" for name, key in PROFILE_KEYS.items())
     )
@@ -68,7 +72,7 @@ def clean_prices(raw_prices: DataFrame) -> DataFrame:
         "row_id",
         "run_at",
         "ticker",
-        usable_bar_day().alias("date"),
+        _computed_once(usable_bar_day()).alias("date"),
         *(finite(F.col(name)).alias(name) for name in QUOTED_PRICES),
         finite(F.col(adjusted).cast("double")).alias("adj_close"),
         "volume",

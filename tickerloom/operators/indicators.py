@@ -1,42 +1,63 @@
 """Technical indicators over ``series.price_bars``, all as built-in window expressions.
 
-An indicator is a list of steps, each of which adds columns that the next may use. ``with_indicators``
-takes the steps of several indicators abreast, so that they share their passes over the bars.
+An indicator is a list of steps, each of which defines columns in SQL that the next may use.
+``with_indicators`` takes the steps of several indicators abreast, so that they share their passes
+over the bars and the one shuffle that ``price_bars`` made.
 
-Windows end at the bar and give null until they are full. Sums are taken over whole ticks as the
-difference of two running totals: that is exact, and costs the same for 200 bars as for 10.
+Windows end at the bar and give null until they are full. Their sums are differences of two running
+totals, because Spark would read a sliding frame anew for every row: 200 bars cost no more than 10.
 """
 
 import math
 from collections import ChainMap
+from collections.abc import Sequence
 from itertools import pairwise, zip_longest
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickerloom.functions.numeric import EPSILON, SESSIONS_PER_YEAR, TICKS_PER_UNIT
-from tickerloom.functions.windows import earlier, last_rows, later, so_far
+from tickerloom.schemas import PRICE
 
-# A column's definition: a Column, or a formula in SQL.
-Step = dict[str, Column | str]
-Indicator = list[Step]
+Indicator = list[dict[str, str]]
+
+IN_ORDER = "PARTITION BY ticker ORDER BY date"
+SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
 
 TREND_LENGTHS = (10, 20, 50, 200)
 RETURN_LAGS = (5, 10, 21)
 VOLATILITY_LENGTHS = (10, 21, 63)
 
 
+def abreast(*indicators: Indicator) -> Indicator:
+    """One indicator whose n-th step is that of all the given ones."""
+    return [dict(ChainMap(*steps)) for steps in zip_longest(*indicators, fillvalue={})]
+
+
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
-    """Add the indicators' columns, working columns included."""
-    for steps in zip_longest(*indicators, fillvalue={}):
-        columns = ChainMap(*steps).items()
-        bars = bars.withColumns({name: F.expr(c) if isinstance(c, str) else c for name, c in columns})
+    """Add the indicators' columns, working columns included. Spark prunes those that nobody selects."""
+    for step in abreast(*indicators):
+        bars = bars.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
     return bars
 
 
-def _window_sum(running_total: str, length: int) -> Column:
-    """The sum over the last ``length`` bars, or over all so far if there are fewer."""
-    return F.col(running_total) - F.coalesce(earlier(running_total, length), F.lit(0))
+def _earlier(value: str, bars: int = 1) -> str:
+    return f"lag({value}, {bars}) OVER ({IN_ORDER})"
+
+
+def _window_sums(name: str, parts: Sequence[str], lengths: Sequence[int]) -> Indicator:
+    """``<name>_N``: the sum of all ``parts`` over the last N bars, or over all so far if there are fewer."""
+    totals = {f"{name}_total{index}": f"sum({part}) OVER ({SO_FAR})" for index, part in enumerate(parts)}
+    sums = {f"{name}_{n}": " + ".join(f"({t} - lag({t}, {n}, 0) OVER ({IN_ORDER}))" for t in totals) for n in lengths}
+    return [totals, sums]
+
+
+def _split(value: str, *grids: float) -> list[str]:
+    """A double as parts that add up to it: multiples of ever finer powers of two, and the tiny rest.
+
+    Running totals of such multiples are exact, so one freak value costs later windows no precision.
+    """
+    rounded = ["0", *(f"rint({value} / {grid}D) * {grid}D" for grid in grids), value]
+    return [f"{finer} - {coarser}" for coarser, finer in pairwise(rounded)]
 
 
 def moving_averages(*lengths: int) -> Indicator:
@@ -45,11 +66,7 @@ def moving_averages(*lengths: int) -> Indicator:
         f"sma_{n}": f"if(bar >= {n}, (sum_{n} div {n} + sum_{n} % {n} / {n}) / {TICKS_PER_UNIT}, NULL)"
         for n in lengths
     }
-    return [
-        {"ticks_so_far": F.sum("ticks").over(so_far())},
-        {f"sum_{n}": _window_sum("ticks_so_far", n) for n in lengths},
-        {"price": f"ticks / {TICKS_PER_UNIT}", **means},
-    ]
+    return [*_window_sums("sum", ["ticks"], lengths), {"price": f"ticks / {TICKS_PER_UNIT}", **means}]
 
 
 def trend(lengths: tuple[int, ...] = TREND_LENGTHS) -> Indicator:
@@ -62,56 +79,67 @@ def trend(lengths: tuple[int, ...] = TREND_LENGTHS) -> Indicator:
 def returns(*lags: int) -> Indicator:
     """``returns_Kd``: the simple return over K bars."""
     return [
-        {},
-        {f"ticks_{k}_ago": earlier("ticks", k) for k in lags},
+        {f"ticks_{k}_ago": _earlier("ticks", k) for k in lags},
         {f"returns_{k}d": f"(ticks - ticks_{k}_ago) / ticks_{k}_ago" for k in lags},
     ]
 
 
 def volatility(*lengths: int) -> Indicator:
     """``volatility_Nd``: annualised sample deviation of N returns. ``vol_ratio``: shortest over longest."""
-    annualised = {
-        f"volatility_{n}d": F.when(
-            F.col("bar") > n, F.stddev_samp("returns_1d").over(last_rows(n)) * math.sqrt(SESSIONS_PER_YEAR)
-        )
-        for n in lengths
-    }
-    return [annualised, {"vol_ratio": f"volatility_{min(lengths)}d / (volatility_{max(lengths)}d + {EPSILON})"}]
+    gain = "coalesce(returns_1d, 0)"
+
+    def annualised(n: int) -> str:
+        scatter = f"(squared_returns_{n} - summed_returns_{n} * summed_returns_{n} / {n})"
+        beyond_rounding = f"if({scatter} > 1e-14 * squared_returns_{n}, {scatter}, 0)"
+        return f"if(bar > {n}, sqrt({beyond_rounding} / {n - 1} * {SESSIONS_PER_YEAR}), NULL)"
+
+    return [
+        *abreast(
+            _window_sums("summed_returns", _split(gain, 2**15, 2**-25), lengths),
+            _window_sums("squared_returns", _split(f"{gain} * {gain}", 2**55, 2**15, 2**-25), lengths),
+        ),
+        {f"volatility_{n}d": annualised(n) for n in lengths},
+        {"vol_ratio": f"volatility_{min(lengths)}d / (volatility_{max(lengths)}d + {EPSILON})"},
+    ]
 
 
 def volume_ratio(length: int = 20) -> Indicator:
     """``volume_ratio``: the bar's volume over its moving average; null if any volume in it is."""
-    frame = last_rows(length)
+    totals, sums = _window_sums("volume", _split("coalesce(volume, 0)", 2**30), [length])
+    ratio = f"volume / (volume_{length} / {length} + {EPSILON})"
     return [
-        {"mean_volume": F.avg("volume").over(frame), "volume_count": F.count("volume").over(frame)},
-        {"volume_ratio": f"if(volume_count = {length}, volume / (mean_volume + {EPSILON}), NULL)"},
+        totals | {"has_volumes": f"bar - max(if(volume IS NULL, bar, 0)) OVER ({SO_FAR}) >= {length}"},
+        sums,
+        {"volume_ratio": f"if(has_volumes, {ratio}, NULL)"},
     ]
 
 
 def rsi(length: int = 14, early_length: int = 7) -> Indicator:
     """``rsi`` from plain means of gains and losses, and ``rsi_early``, which accepts a partial window.
 
-    ``strength``, gains over losses, moves with the index and still tells values apart near 100.
+    ``gains`` and ``losses`` are their exact sums in ticks. ``strength``, the ratio of the means, moves
+    with the index and still tells values apart near 100.
     """
 
     def mean(total: str) -> str:
-        return f"if(bar >= {early_length}, {total} / (least(bar, {length}) * {TICKS_PER_UNIT}), NULL)"
+        return f"if(bar >= {early_length}, {total}_{length} / (least(bar, {length}) * {TICKS_PER_UNIT}), NULL)"
 
-    def index(strength: str, first_bar: int) -> str:
-        return f"if(bar >= {first_bar}, 100 - 100 / (1 + {strength}), NULL)"
+    def index(column: str, first_bar: int) -> str:
+        return f"if(bar >= {first_bar}, 100 - 100 / (1 + {column}), NULL)"
 
     return [
+        *abreast(
+            _window_sums("gains", ["greatest(change, 0)"], [length]),
+            _window_sums("losses", ["greatest(-change, 0)"], [length]),
+        ),
         {
-            "gains_so_far": F.sum(F.expr("greatest(change, 0)")).over(so_far()),
-            "losses_so_far": F.sum(F.expr("greatest(-change, 0)")).over(so_far()),
-        },
-        {"gains": _window_sum("gains_so_far", length), "losses": _window_sum("losses_so_far", length)},
-        {
+            "gains": f"gains_{length}",
+            "losses": f"losses_{length}",
             "avg_gain": mean("gains"),
             "avg_loss": mean("losses"),
             "strength": f"{mean('gains')} / ({mean('losses')} + {EPSILON})",
         },
-        {"strength_prev": earlier("strength")},
+        {"strength_prev": _earlier("strength")},
         {
             "rsi_early": index("strength", early_length),
             "rsi": index("strength", length),
@@ -126,13 +154,14 @@ def bollinger_bands(length: int = 20, deviations: float = 2, width_lag: int = 5)
     The variance comes from exact sums, so flat windows have width 0 and equal windows equal widths.
     """
     mean, total = f"sma_{length}", f"sum_{length}"
-    running, summed, averaged = moving_averages(length)
-    spread = f"double({length} * squares - cast({total} AS decimal(18, 0)) * {total})"
-    to_population = f"sqrt({length - 1} / {length})"
+    spread = f"double({length} * squares_{length} - cast({total} AS decimal(18, 0)) * {total})"
+    half_band = [
+        *_window_sums("squares", ["cast(ticks AS decimal(15, 0)) * ticks"], [length]),
+        {"half_band": f"{deviations} * sqrt({spread} / {length * (length - 1)}) / {TICKS_PER_UNIT}"},
+    ]
+    to_population, width = f"sqrt({length - 1} / {length})", f"2 * half_band / ({mean} + {EPSILON})"
     return [
-        running | {"squares_so_far": F.sum(F.expr("cast(ticks AS decimal(15, 0)) * ticks")).over(so_far())},
-        summed | {"squares": _window_sum("squares_so_far", length)},
-        averaged | {"half_band": f"{deviations} * sqrt({spread} / {length * (length - 1)}) / {TICKS_PER_UNIT}"},
+        *abreast(moving_averages(length), half_band),
         {
             "bb_middle": mean,
             "bb_upper": f"{mean} + half_band",
@@ -140,48 +169,54 @@ def bollinger_bands(length: int = 20, deviations: float = 2, width_lag: int = 5)
             "pop_upper": f"{mean} + half_band * {to_population}",
             "pop_lower": f"{mean} - half_band * {to_population}",
             "bb_pct": f"(price - {mean} + half_band) / (2 * half_band + {EPSILON})",
-            "bb_width": f"2 * half_band / ({mean} + {EPSILON})",
-            "bb_width_prev": earlier(F.expr(f"2 * half_band / ({mean} + {EPSILON})"), width_lag),
+            "bb_width": width,
+            "bb_width_prev": _earlier(width, width_lag),
         },
     ]
 
 
-def _decay(span: int) -> float:
-    return (span - 1) / (span + 1)
+def _decay(span: int, bars: str | int = 1) -> str:
+    """The share of its weight in an EMA that an input keeps after so many bars."""
+    return f"exp(({bars}) * {math.log((span - 1) / (span + 1))}D)"
 
 
-def _decayed_sums(source: str, spans: dict[str, int]) -> Indicator:
-    """For each name and span, y = decay * (previous y + ``source``), starting from 0.
+def _decayed_sums(name: str, source: str, spans: Sequence[int]) -> Indicator:
+    """``<name>_N`` for each span N: y = decay * (previous y + ``source``), starting from 0.
 
     Dividing by decay^position turns the recursion into a running sum. That factor would overflow in
     a long series, so the sum restarts in blocks and each block carries on from the end of the one
     before. What lies further back than a whole block has decayed below the precision of a double.
     """
-    rates = [-math.log10(_decay(span)) for span in spans.values()]
-    block_length = int(250 / max(rates))
-    if block_length * min(rates) < 20:
-        raise ValueError(f"The spans {sorted(spans.values())} are too far apart to be smoothed together.")
-    position = f"((bar - 1) % {block_length})"
-    block = Window.partitionBy("ticker", F.expr(f"(bar - 1) div {block_length}")).orderBy("date")
-    block_so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = so_far().rowsBetween(Window.unboundedPreceding, -1)
-    within, carried, summed = {}, {}, {}
-    for name, span in spans.items():
-        weight = F.expr(f"exp({position} * {math.log(_decay(span))}D)")
-        block_total = F.expr(f"if(bar % {block_length} = 0, {name}_scaled, NULL)")
-        within[f"{name}_scaled"] = F.sum(F.expr(source) / weight).over(block_so_far)
-        carry = F.coalesce(F.last(block_total, True).over(before), F.lit(0)) * _decay(span) ** block_length
-        carried[f"{name}_carry"] = carry
-        summed[name] = F.expr(f"{name}_scaled + {name}_carry") * weight * _decay(span)
-    return [within, carried, summed]
+    digits_per_bar = [math.log10((span + 1) / (span - 1)) for span in spans]
+    block = int(250 / max(digits_per_bar))
+    if block * min(digits_per_bar) < 20:
+        raise ValueError(f"The spans {spans} are too far apart to be smoothed together.")
+    position = f"(bar - 1) % {block}"
+    in_block = f"PARTITION BY ticker, (bar - 1) div {block} ORDER BY date ROWS UNBOUNDED PRECEDING"
+    before = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def steps(y: str, span: int) -> Indicator:
+        block_end = f"last(if(bar % {block} = 0, {y}_scaled, NULL), true) OVER ({before})"
+        return [
+            {f"{y}_scaled": f"sum({source} / {_decay(span, position)}) OVER ({in_block})"},
+            {f"{y}_carry": f"coalesce({block_end}, 0) * {_decay(span, block)}"},
+            {y: f"({y}_scaled + {y}_carry) * {_decay(span, position)} * {_decay(span)}"},
+        ]
+
+    return abreast(*(steps(f"{name}_{span}", span) for span in spans))
+
+
+def _ema_gaps(*spans: int) -> Indicator:
+    """``gap_N``: the price less its recursive EMA(N).
+
+    It is a decayed sum of price changes, so no precision is lost to the price level and a constant
+    series gives exactly 0.
+    """
+    return _decayed_sums("gap", f"coalesce(change, 0) / {TICKS_PER_UNIT}", spans)
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
-    """Recursive EMAs of the price over its whole history, with the MACD line, signal and histogram.
-
-    Everything is worked out from gap_N, the price less its EMA(N), which is a decayed sum of price
-    changes. So no precision is lost to the price level, and a constant series gives exactly 0.
-    """
+    """Recursive EMAs of the price over its whole history, with the MACD line, signal and histogram."""
     if signal in (fast, slow):
         raise ValueError("The signal span must differ from the fast and the slow span.")
 
@@ -189,18 +224,16 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
         """The EMA(signal) of gap_span, by partial fractions."""
         return f"{span - 1} / {span - signal} * (gap_{span} - gap_{signal})"
 
-    line = f"gap_{slow} - gap_{fast}"
-    signal_line = f"{smoothed(slow)} - {smoothed(fast)}"
-    histogram = F.expr(f"({line}) - ({signal_line})")
-    gaps = {f"gap_{span}": span for span in (fast, slow, signal)}
+    line, signal_line = f"gap_{slow} - gap_{fast}", f"{smoothed(slow)} - {smoothed(fast)}"
+    histogram = f"({line}) - ({signal_line})"
     return [
-        *_decayed_sums(f"coalesce(change, 0) / {TICKS_PER_UNIT}", gaps),
+        *_ema_gaps(fast, slow, signal),
         {
             **{f"ema_{span}": f"ticks / {TICKS_PER_UNIT} - gap_{span}" for span in (fast, slow)},
             "macd_line": line,
             "macd_signal": signal_line,
             "macd_hist": histogram,
-            "macd_hist_prev": earlier(histogram),
+            "macd_hist_prev": _earlier(histogram),
         },
     ]
 
@@ -211,59 +244,58 @@ def adjusted_macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     The recursive EMA leaves the weight decay^bar on the first input; here it is shared among all.
     """
 
-    def leftover(span: int) -> str:
-        return f"exp(bar * {math.log(_decay(span))}D)"
-
     def gap(span: int) -> str:
-        return f"(gap_{span} - {leftover(span)} * total_change) / (1 - {leftover(span)})"
+        return f"(gap_{span} - {_decay(span, 'bar')} * total_change) / (1 - {_decay(span, 'bar')})"
 
-    change = f"coalesce(change, 0) / {TICKS_PER_UNIT}"
-    scaled, carried, gaps = _decayed_sums(change, {f"gap_{span}": span for span in (fast, slow, signal)})
-    total_change = (F.col("ticks") - F.first("ticks").over(so_far())) / TICKS_PER_UNIT
+    total_change = {"total_change": f"(ticks - first(ticks) OVER ({SO_FAR})) / {TICKS_PER_UNIT}"}
+    signal_line = f"line_sum_{signal} * 2 / {signal - 1} / (1 - {_decay(signal, 'bar')})"
     return [
-        scaled,
-        carried | {"total_change": total_change},
-        gaps,
+        *abreast(_ema_gaps(fast, slow, signal), [{}, total_change]),
         {
             **{f"ema_{span}_adj": f"ticks / {TICKS_PER_UNIT} - {gap(span)}" for span in (fast, slow)},
             "macd_line_adj": f"{gap(slow)} - {gap(fast)}",
         },
-        *_decayed_sums("macd_line_adj", {"decayed_line": signal}),
-        {"macd_hist_adj": f"macd_line_adj - decayed_line * 2 / {signal - 1} / (1 - {leftover(signal)})"},
+        *_decayed_sums("line_sum", "macd_line_adj", [signal]),
+        {"macd_hist_adj": f"macd_line_adj - {signal_line}"},
     ]
 
 
 def range_position(length: int = SESSIONS_PER_YEAR, stride: int = 21) -> Indicator:
     """The price's distance from its 52-week high and low, and its place in the day's own range.
 
-    Spark reads a sliding frame anew for every row. The extremes of the long window are therefore
-    put together from those of short ones, ``stride`` bars apart.
+    Extremes have no running total. Those of the long window are put together from short sliding
+    frames, ``stride`` bars apart.
     """
     stride = min(stride, length)
     offsets = [*range(stride, length - stride, stride), length - stride]
 
-    def extreme(combine, short: str) -> Column:
-        return F.when(F.col("bar") >= length, combine(short, *(earlier(short, n) for n in offsets)))
+    def extreme(combine: str, short: str) -> str:
+        return f"if(bar >= {length}, {combine}({short}, {', '.join(_earlier(short, n) for n in offsets)}), NULL)"
 
-    frame = last_rows(stride)
+    frame, ends = f"{IN_ORDER} ROWS {stride - 1} PRECEDING", ("high", "low")
     return [
-        {"short_high": F.max("ticks").over(frame), "short_low": F.min("ticks").over(frame)},
-        {"high_ticks": extreme(F.greatest, "short_high"), "low_ticks": extreme(F.least, "short_low")},
+        {"short_high": f"max(ticks) OVER ({frame})", "short_low": f"min(ticks) OVER ({frame})"},
+        {"high_ticks": extreme("greatest", "short_high"), "low_ticks": extreme("least", "short_low")},
         {
-            **{f"{end}_52w": f"cast({end}_ticks / {TICKS_PER_UNIT}BD AS decimal(15, 4))" for end in ("high", "low")},
-            **{f"dist_from_{end}": f"(ticks - {end}_ticks) / {end}_ticks" for end in ("high", "low")},
+            **{f"{end}_52w": f"cast({end}_ticks * {1 / TICKS_PER_UNIT} AS {PRICE.simpleString()})" for end in ends},
+            **{f"dist_from_{end}": f"(ticks - {end}_ticks) / {end}_ticks" for end in ends},
             "high_low_ratio": f"double(adj_close - low) / (double(high - low) + {EPSILON})",
         },
     ]
 
 
 def streaks() -> Indicator:
-    """``direction`` of the last change, and ``streak``: that times the bar's position in its run."""
-    turned = ~F.col("direction").eqNullSafe(F.col("direction_prev"))
+    """``direction`` of the last change, and ``streak``: that times the bar's position in its run.
+
+    A run began after the last bar that did not go its way.
+    """
     return [
-        {"direction": "int(sign(change))", "direction_prev": earlier(F.expr("int(sign(change))"))},
-        {"run_start": F.max(F.when(turned, F.col("bar"))).over(so_far())},
-        {"streak": "direction * (bar - run_start + 1)"},
+        {
+            "direction": "int(sign(change))",
+            "up_run": f"bar - max(if(change > 0, 0, bar)) OVER ({SO_FAR})",
+            "down_run": f"bar - max(if(change < 0, 0, bar)) OVER ({SO_FAR})",
+        },
+        {"streak": "direction * (up_run + down_run)"},
     ]
 
 
@@ -274,7 +306,8 @@ def forward_labels(horizon: int = 63, threshold: float = 0.05) -> Indicator:
     they are null where the future is not known yet.
     """
     return [
-        {"future_date": later("date", horizon), "future_return": (later("ticks", horizon) - F.col("ticks")) / F.col("ticks")},
+        {f"future_{column}": f"lead({column}, {horizon}) OVER ({IN_ORDER})" for column in ("date", "ticks")},
+        {"future_return": "(future_ticks - ticks) / ticks"},
         {
             "target_event": f"int(abs(future_return) > {threshold}D)",
             "target_direction": f"if(abs(future_return) <= {threshold}D, -1, int(future_return > 0))",

@@ -82,7 +82,7 @@ def trailing_windows(bars: DataFrame, at: Column, length: int | None, carry: Seq
     ``ticker``, ``date`` and ``bar``, only the columns in ``carry`` are kept.
     """
     series = bars.groupBy("ticker").agg(
-        F.sort_array(F.collect_list(F.struct("bar", "ticks")))["ticks"].alias("history"),
+        F.expr("sort_array(collect_list(struct(bar, double(ticks) AS ticks))).ticks AS history"),
         F.collect_list(F.when(at, F.struct("date", "bar", *carry))).alias("stops"),
     )
     size = "bar" if length is None else f"least(bar, {length})"
