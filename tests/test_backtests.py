@@ -73,9 +73,10 @@ def test_the_holdings_follow_the_written_scores_and_beat_a_trending_market(evalu
 
     assert values(trades, "rebal_date") == DAYS[378::63]
     assert all(None not in row.values() for row in scores)
-    assert values(scores, "composite") == pytest.approx([sum(parts) for parts in values(scores, "tech", "quant", "ts", "ml")])
+    assert values(scores, "composite") == pytest.approx(list(map(sum, values(scores, "tech", "quant", "ts", "ml"))))
     for trade in trades:
-        ranked = sorted((-row["composite"], row["ticker"]) for row in scores if row["rebal_date"] == trade["rebal_date"])
+        that_day = [row for row in scores if row["rebal_date"] == trade["rebal_date"]]
+        ranked = sorted((-row["composite"], row["ticker"]) for row in that_day)
         assert trade["long_tickers"] == [ticker for negated, ticker in ranked[:5] if negated < 0]
         assert trade["scored_count"] == len(ranked) == 10
     performance = keyed(evaluation("performance"), "series")
@@ -103,8 +104,8 @@ def test_refits_use_what_was_known_and_their_models_can_be_loaded(spark, data, o
 
     assert [schedule[day, "direction"]["model_date"] for day in DAYS[378::63]] == [DAYS[378]] * 4 + [DAYS[630]] * 3
     known = frame(spark, "stock_prices", [bar for bar in market["stock_prices"] if bar["date"] <= DAYS[630]])
-    panel = features.feature_panel(known)
-    samples = features.by_stage(features.with_split(features.labelled_samples(panel), train_percent=80))
+    labelled = features.labelled_samples(features.feature_panel(known))
+    samples = features.by_stage(features.with_split(labelled, features.split_dates(labelled, 80)))
     for stage, rows in samples.where("split = 'train'").toArrow().to_pandas().groupby("stage"):
         entry = schedule[DAYS[693], stage]
         assert (entry["train_rows"], entry["train_positives"]) == (len(rows), rows["label"].sum())

@@ -36,7 +36,8 @@ def test_arima_likelihoods_and_forecast_match_the_recursion(prices):
             shocks.append(values[-1] - expected)
         variance = np.square(shocks).sum() / 251
         if variance > 1e-9:
-            assert search.log_likelihood[index] == pytest.approx(-251 / 2 * (np.log(2 * np.pi * variance) + 1), abs=1e-4)
+            likelihood = -251 / 2 * (np.log(2 * np.pi * variance) + 1)
+            assert search.log_likelihood[index] == pytest.approx(likelihood, abs=1e-4)
         if index == search.best:
             path = prices[-1] + np.cumsum(values[-10:]) if differenced else prices[0] + np.array(values[-10:])
             np.testing.assert_allclose(search.forecast(10), path, rtol=1e-8)
@@ -106,7 +107,8 @@ def test_garch_matches_the_recursion_and_beats_a_fine_grid(seed):
     assert (fit["log_likelihood"], fit["next_variance"]) == pytest.approx(looped)
     assert fit["omega"] > 0 and min(fit["alpha"], fit["beta"]) >= 0 and fit["alpha"] + fit["beta"] <= 1
     level, persistence, share = np.meshgrid(np.geomspace(0.002, 1, 25), np.linspace(0, 1, 26), np.linspace(0, 1, 21))
-    grid, _ = garch_by_loop(returns, returns.mean(), level * returns.var(), persistence * share, persistence * (1 - share))
+    alpha = persistence * share
+    grid, _ = garch_by_loop(returns, returns.mean(), level * returns.var(), alpha, persistence - alpha)
     assert fit["log_likelihood"] >= grid.max() - 0.01
 
 
@@ -130,7 +132,8 @@ def test_dickey_fuller_has_the_right_size_and_power():
     walks = unit_root.dickey_fuller(np.cumsum(np.random.default_rng(9).standard_normal((8000, 252)), axis=1))
     reverting = unit_root.dickey_fuller(np.array([arma(seed, 252, 0.7) for seed in range(50)]))
 
-    assert [(walks["p_value"] < level).mean() for level in (0.05, 0.5, 0.9)] == pytest.approx([0.05, 0.5, 0.9], abs=0.025)
+    levels = [0.05, 0.5, 0.9]
+    assert [(walks["p_value"] < level).mean() for level in levels] == pytest.approx(levels, abs=0.025)
     assert (reverting["p_value"] < 0.05).mean() > 0.95
 
 

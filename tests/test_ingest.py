@@ -74,7 +74,8 @@ def test_landing_a_run_again_replaces_that_run_only(spark, tmp_path, out_dir):
     both_runs = [landed(row_id, "A", run, close=1.0) for row_id, run in enumerate([1, 2, 2, 2])]
     second_again = [landed(9, "A", 2, close=2.0), landed(10, "UNTRACKED", 2, close=2.0)]
 
-    ingest.land_vendor_feeds(spark, write_tables(tmp_path / "a", raw_prices=both_runs, tracked_tickers=tracked), out_dir)
+    folder = write_tables(tmp_path / "a", raw_prices=both_runs, tracked_tickers=tracked)
+    ingest.land_vendor_feeds(spark, folder, out_dir)
     folder = write_tables(tmp_path / "b", raw_prices=second_again, tracked_tickers=tracked)
     listing = rows_of(ingest.land_vendor_feeds(spark, folder, out_dir), "run_at")
 

@@ -54,7 +54,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [indicators.quant_score, reports.pe_ratio, quality.panel_balance, research.conviction_extremes, learning.chronological_split],
+    [
+        indicators.quant_score,
+        reports.pe_ratio,
+        quality.panel_balance,
+        research.conviction_extremes,
+        learning.chronological_split,
+    ],
 )
 def test_table_wide_values_arrive_without_a_cross_join(spark, sample_dir, plan_of, query):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(query(spark, sample_dir))))

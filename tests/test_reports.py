@@ -34,7 +34,8 @@ def test_half_cents_of_mean_and_deviation_are_rounded_up(spark, data):
 
     spreads = rows_of(reports.price_volatility(spark, data(stock_prices=prices)))
 
-    assert values(spreads, "avg_price", "price_volatility") == [(Decimal("1.01"), Decimal("0.01")), (3, 0), (None, None)]
+    assert values(spreads, "avg_price") == [Decimal("1.01"), 3, None]
+    assert values(spreads, "price_volatility") == [Decimal("0.01"), 0, None]
 
 
 def test_exported_files_hold_their_views_in_order(spark, awkward_dir, out_dir):

@@ -16,6 +16,7 @@ from tickerloom.sources.text_files import publish_csv, read_csv
 from tickerloom.sources.versioned import VersionedTable
 
 COUNTS = ("rows_before", "inserted", "matched", "rejected", "rows_after")
+PROFILE = '{"longName": "Fresh", "sector": "Other"}'
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def folder(data) -> str:
         stock_prices=bars("OLD", [5]) + bars("ORPHAN", [1]),
         financial_statements=[report("OLD", 2025, revenue=1, net_income=1)],
         tracked_tickers=[{"ticker": "NEW", "is_bank": False}, {"ticker": "ORPHAN", "is_bank": False}],
-        raw_profiles=[landed(n, t, payload='{"longName": "Fresh", "sector": "Other"}') for n, t in enumerate(tickers[:2])],
+        raw_profiles=[landed(n, t, payload=PROFILE) for n, t in enumerate(tickers[:2])],
         raw_prices=[landed(n, t, date=str(FIRST_DAY), close=7.00005) for n, t in enumerate(tickers)],
         raw_financials=[
             landed(n, t, date="2025-12-31", report_period="FY", total_revenue=3.0, net_income=2.0)
@@ -64,7 +65,8 @@ def test_a_load_sets_strays_aside_and_a_second_inserts_nothing(spark, folder, ou
     assert all(row["inserted"] == 0 and row["rows_after"] == first[key]["rows_after"] for key, row in second.items())
 
     loaded = Tables(spark, out_dir)
-    assert values(rows_of(loaded.read("companies"), "ticker"), "name", "sector") == [("Fresh", "Other"), ("Fresh", "Kept")]
+    companies = rows_of(loaded.read("companies"), "ticker")
+    assert values(companies, "name", "sector") == [("Fresh", "Other"), ("Fresh", "Kept")]
     assert values(rows_of(loaded.read("stock_prices"), "ticker"), "close") == [Decimal("7.0001"), 5, 1]
     restated = keyed(loaded.versioned("financial_statements").read(), "ticker")["OLD"]
     assert restated["net_margin"] == Decimal("0.6667")
@@ -82,7 +84,9 @@ def test_a_table_that_fails_to_load_does_not_stop_the_others(spark, folder, capl
     assert counts["financial_statements", "NEW"]["inserted"] == 1
 
 
-@pytest.mark.parametrize("merge", [warehouse.upsert_companies, warehouse.append_new_prices, warehouse.upsert_statements])
+@pytest.mark.parametrize(
+    "merge", [warehouse.upsert_companies, warehouse.append_new_prices, warehouse.upsert_statements]
+)
 def test_merging_in_place_a_second_time_changes_nothing(spark, folder, merge):
     once = rows_of(merge(spark, folder, out_dir=folder), "ticker")
 
@@ -103,7 +107,7 @@ def test_sync_exports_the_merged_tables_and_retiring_prunes_them(spark, folder):
 
 
 def test_csv_keeps_every_kind_of_text(spark, out_dir):
-    texts = ["a\r\nb", "a\rb", " x ", '"', '""', "\\", 'x\\"', "a,b", "#x", "\t", "null", "商会😀", "y" * 50_000]
+    texts = [None, "", "a\r\nb", "a\rb", " x ", '"', '""', "\\", 'x\\"', "a,b", "#x", "\t", "null", "商会😀", "y" * 50_000]
     companies = frame(spark, "companies", [{"ticker": text, "currency": text} for text in texts])
 
     assert rows_of(publish_csv(companies, out_dir), "ticker") == rows_of(companies, "ticker")

@@ -17,6 +17,7 @@ from tickerloom.schemas import (
     ANNUAL,
     COMPANY_KEY,
     LINE_ITEMS,
+    MONEY,
     PRICE,
     PRICE_COLUMNS,
     PROFILE_KEYS,
@@ -100,7 +101,7 @@ def map_line_items(reports: DataFrame, keep: Sequence[str] = ("row_id", "run_at"
     return reports.select(
         *keep,
         "ticker",
-        utc_day(F.col("date")).alias("report_date"),
+        _computed_once(utc_day(F.col("date"))).alias("report_date"),
         F.col("report_period").alias("period"),
         *(amount(candidates).alias(item) for item, candidates in VENDOR_COLUMNS.items()),
     ).where("ticker IS NOT NULL AND report_date IS NOT NULL")
@@ -120,7 +121,7 @@ def published_statements(statements: DataFrame) -> DataFrame:
 
 def to_stored_types(rows: DataFrame) -> DataFrame:
     """Round prices and line items half away from zero to their stored types; oversized ones become null."""
-    types = dict.fromkeys(PRICE_COLUMNS, PRICE) | LINE_ITEMS
+    types = dict.fromkeys(PRICE_COLUMNS, PRICE) | LINE_ITEMS | {"non_current_assets": MONEY}
     return rows.withColumns(
         {name: F.col(name).try_cast(types[name].simpleString()) for name in rows.columns if name in types}
     )

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,29 +29,33 @@ WARM_UP_BARS = SESSIONS_PER_YEAR
 
 def price_features(prices: DataFrame, adjusted_macd: bool = False) -> DataFrame:
     """Every bar with the 23 price features, the labels, and ``is_complete`` if no feature is null."""
+    # In one step, the final formulas would make a generated method that is too long for the JIT compiler.
     bars = indicators.with_indicators(
         price_bars(prices),
-        indicators.returns(*indicators.RETURN_LAGS),
-        indicators.trend(),
-        indicators.rsi(),
         indicators.adjusted_macd() if adjusted_macd else indicators.macd(),
-        indicators.bollinger_bands(),
+        indicators.returns(*indicators.RETURN_LAGS),
         indicators.volatility(*indicators.VOLATILITY_LENGTHS),
         indicators.volume_ratio(),
-        indicators.range_position(),
-        indicators.streaks(),
         indicators.forward_labels(),
+        indicators.delayed(
+            indicators.trend(),
+            indicators.rsi(),
+            indicators.bollinger_bands(),
+            indicators.range_position(),
+            indicators.streaks(),
+        ),
     )
     is_complete = f"bar >= {WARM_UP_BARS} AND high IS NOT NULL AND low IS NOT NULL AND has_volumes"
     return bars.withColumnRenamed("macd_hist_adj", "macd_hist").selectExpr(
-        "ticker", "date", "next_date", "price", *PRICE_FEATURES, "future_date", *LABELS, f"{is_complete} AS is_complete"
+        *("ticker", "date", "bar", "next_date", "price", *PRICE_FEATURES, "future_date", *LABELS),
+        f"{is_complete} AS is_complete",
     )
 
 
 def feature_panel(prices: DataFrame) -> DataFrame:
     """The complete bars with all 28 features. The newest have no labels yet and stay for scoring."""
-    panel = with_regimes(price_features(prices).drop("next_date", "future_date"))
-    return panel.where("is_complete").select("ticker", "date", "price", *FEATURES, *LABELS)
+    panel = with_regimes(price_features(prices), WARM_UP_BARS)
+    return panel.where("is_complete").select("ticker", "date", "price", *FEATURES, "future_date", *LABELS)
 
 
 def labelled_samples(panel: DataFrame) -> DataFrame:
@@ -69,18 +75,23 @@ def date_at_percent(percent: int) -> Column:
     return F.expr(f"get(sort_array(collect_list(date)), int({percent} * count(*) div 100))")
 
 
-def with_split(samples: DataFrame, train_percent: int = 70, val_percent: int = 85, embargo: bool = False) -> DataFrame:
-    """Add ``split``: 'train', 'val' or 'test', cut at the same two dates for all tickers.
+def split_dates(samples: DataFrame, train_percent: int = 70, val_percent: int = 85) -> DataFrame:
+    """One row with the last training and the last validation date, which all tickers share."""
+    cuts = F.struct(date_at_percent(train_percent).alias("train"), date_at_percent(val_percent).alias("val"))
+    return samples.select("date").distinct().agg(cuts.alias("cuts"))
+
+
+def with_split(samples: DataFrame, cuts: DataFrame | None = None, embargo: bool = False) -> DataFrame:
+    """Add ``split``: 'train', 'val' or 'test', by the given ``split_dates`` or else the samples' own.
 
     Labels look ahead, so the last samples of a split share prices with the next one. ``embargo``
-    leaves those out; it needs ``future_date``.
+    leaves those out.
     """
-    cuts = F.struct(date_at_percent(train_percent).alias("train"), date_at_percent(val_percent).alias("val"))
 
     def split_of(day: str) -> Column:
-        return F.expr(f"CASE WHEN {day} <= cuts.train THEN 'train' WHEN {day} <= cuts.val THEN 'val' ELSE 'test' END")
+        return F.expr(f"if({day} <= cuts.train, 'train', if({day} <= cuts.val, 'val', 'test'))")
 
-    dated = samples.withColumn("cuts", samples.select("date").distinct().agg(cuts).scalar())
+    dated = samples.withColumn("cuts", (split_dates(samples) if cuts is None else cuts).scalar())
     if embargo:
         dated = dated.where(split_of("date") == split_of("future_date"))
     return dated.withColumn("split", split_of("date")).drop("cuts")
@@ -91,13 +102,18 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column that is constant there is only centred. The statistics are one row per stage.
     """
-    statistics = (
-        F.expr(
-            f"if(min({name}) = max({name}), array(double(min({name})), 1D), array(avg({name}), stddev_pop({name})))"
-        ).alias(f"{name}_scaling")
-        for name in columns
+    summary = Summarizer.metrics("mean", "std", "count").summary(array_to_vector(F.array(*columns)))
+    summaries = rows.where("split = 'train'").groupBy("stage").agg(summary.alias("summary"))
+    scaling = summaries.select(
+        "stage",
+        vector_to_array(F.col("summary.mean")).alias("means"),
+        vector_to_array(F.col("summary.std")).alias("deviations"),
+        F.expr("sqrt(1 - 1 / summary.count) AS to_population"),
+    ).selectExpr(
+        "stage",
+        *(f"means[{i}] AS {name}_centre" for i, name in enumerate(columns)),
+        *(f"nvl(nullif(deviations[{i}] * to_population, 0), 1) AS {name}_scale" for i, name in enumerate(columns)),
     )
-    scaling = rows.where("split = 'train'").groupBy("stage").agg(*statistics)
     return rows.join(F.broadcast(scaling), "stage", "left").selectExpr(
-        *(f"({c} - {c}_scaling[0]) / {c}_scaling[1] AS {c}" if c in columns else c for c in rows.columns)
+        *(f"({c} - {c}_centre) / {c}_scale AS {c}" if c in columns else c for c in rows.columns)
     )

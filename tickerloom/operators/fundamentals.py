@@ -1,6 +1,6 @@
 """Facts from the financial statements for the market dashboard and the company summaries."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.formatting import compact, exact_change, metric_label, or_missing
@@ -24,10 +24,9 @@ SECTOR_METRICS = ["revenue", "total_assets", "net_income"]
 
 BRIEF_RATIOS = ["net_margin", "roe", "debt_to_equity", "current_ratio"]
 GROWTH_FIGURES = ["revenue", "net_income", *BRIEF_RATIOS]
-GROWTH_COLUMNS = [f"{figure}_pct" for figure in GROWTH_FIGURES]
 
 
-def _by_report_date():
+def _by_report_date() -> WindowSpec:
     return Window.partitionBy("ticker", "period").orderBy("report_date")
 
 

@@ -33,6 +33,11 @@ def abreast(*indicators: Indicator) -> Indicator:
     return [dict(ChainMap(*steps)) for steps in zip_longest(*indicators, fillvalue={})]
 
 
+def delayed(*indicators: Indicator) -> Indicator:
+    """The indicators abreast, but starting a step later than those that they are computed with."""
+    return [{}, *abreast(*indicators)]
+
+
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns, working columns included. Spark prunes those that nobody selects."""
     for step in abreast(*indicators):
@@ -250,7 +255,7 @@ def adjusted_macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     total_change = {"total_change": f"(ticks - first(ticks) OVER ({SO_FAR})) / {TICKS_PER_UNIT}"}
     signal_line = f"line_sum_{signal} * 2 / {signal - 1} / (1 - {_decay(signal, 'bar')})"
     return [
-        *abreast(_ema_gaps(fast, slow, signal), [{}, total_change]),
+        *abreast(_ema_gaps(fast, slow, signal), delayed([total_change])),
         {
             **{f"ema_{span}_adj": f"ticks / {TICKS_PER_UNIT} - {gap(span)}" for span in (fast, slow)},
             "macd_line_adj": f"{gap(slow)} - {gap(fast)}",

@@ -145,7 +145,10 @@ def _stock_caption() -> Column:
             phrase("Against them the price looks ", F.col("ma_signal")),
             phrase("and they stand in a ", F.col("cross_signal"), " cross"),
         ),
-        phrase("It sits at ", fixed(F.col("band_pct"), 0), "% of its Bollinger band, which is ", F.col("band_signal"), "."),
+        _sentence(
+            phrase("It sits at ", fixed(F.col("band_pct"), 0), "% of its Bollinger band"),
+            phrase("which is ", F.col("band_signal")),
+        ),
         F.when(
             F.col("has_conflict"),
             phrase("The signals conflict: up by ", signals_that_are(0), ", down by ", signals_that_are(1), "."),

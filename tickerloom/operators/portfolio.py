@@ -13,7 +13,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import EPSILON, RISK_FREE_RATE, SESSIONS_PER_YEAR, is_finite, relative_change, to_ticks
+from tickerloom.functions.numeric import (
+    EPSILON,
+    RISK_FREE_RATE,
+    SESSIONS_PER_YEAR,
+    is_finite,
+    relative_change,
+    to_ticks,
+)
 from tickerloom.functions.windows import later
 from tickerloom.operators.keys import last_per_key, stack
 from tickerloom.operators.series import as_of

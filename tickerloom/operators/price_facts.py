@@ -23,7 +23,7 @@ SIGNALS = {
 }
 
 
-def recent_closes(prices: DataFrame, depth: int | None = max(CHANGE_LAGS.values()) + 1) -> DataFrame:
+def recent_closes(prices: DataFrame, depth: int = max(CHANGE_LAGS.values()) + 1) -> DataFrame:
     """One row per ticker that sums up its newest ``depth`` non-null closes, exactly, in ticks.
 
     ``base_*`` is the close that a trailing change starts from: the oldest one if history is short.

@@ -23,40 +23,39 @@ SKETCH_SIZE_LOG2 = 14
 
 def profile_violations(raw_profiles: DataFrame) -> DataFrame:
     """Profile texts that are too long for their column, under the vendor's key."""
-    reasons = {
-        PROFILE_KEYS[name]: F.when(F.length(name) > limit, "too_long") for name, limit in TEXT_LIMITS.items()
-    }
-    return _violations(parse_profiles(raw_profiles), reasons)
+    excess = [F.expr(f"length({name}) - {limit} AS {PROFILE_KEYS[name]}") for name, limit in TEXT_LIMITS.items()]
+    texts = parse_profiles(raw_profiles).unpivot(["row_id", "ticker"], excess, "column_name", "excess")
+    return _violations(texts.where("excess > 0"), F.lit("too_long"))
 
 
 def price_violations(raw_prices: DataFrame) -> DataFrame:
     """Quoted prices that the stored price type cannot hold."""
-    return _violations(raw_prices, {name: _misfit(name, PRICE) for name in QUOTED_PRICES})
+    return _number_violations(raw_prices, dict.fromkeys(QUOTED_PRICES, PRICE))
 
 
 def statement_violations(feed: DataFrame) -> DataFrame:
     """Amounts in a wide statement feed that the stored types cannot hold."""
     amounts = [name for name, kind in feed.dtypes if kind == "double"]
-    return _violations(feed, {name: _misfit(name, LINE_ITEMS.get(name, MONEY)) for name in amounts})
+    return _number_violations(feed, {name: LINE_ITEMS.get(name, MONEY) for name in amounts})
 
 
-def _misfit(name: str, stored: DecimalType) -> Column:
-    """Why a double does not fit a decimal type after rounding; null if it does."""
-    value = F.col(f"`{name}`")
-    smallest_too_large = Decimal(10) ** (stored.precision - stored.scale) - Decimal("0.5").scaleb(-stored.scale)
-    reason = F.when(is_finite(value), "overflow").when(F.isnan(value), "nan").otherwise("infinite")
-    return F.when(F.abs(value) >= float(smallest_too_large), reason)
+def _number_violations(feed: DataFrame, types: Mapping[str, DecimalType]) -> DataFrame:
+    def smallest_overflow(stored: DecimalType) -> Decimal:
+        return 10 ** (stored.precision - stored.scale) - Decimal("0.5").scaleb(-stored.scale)
 
-
-def _violations(feed: DataFrame, reasons: Mapping[str, Column]) -> DataFrame:
-    found = F.map_from_arrays(F.lit(list(reasons)), F.array(*reasons.values())).cast("map<string, string>")
-    return (
-        feed.where(F.coalesce(*reasons.values(), F.lit(None)).isNotNull())
-        .select("row_id", "ticker", F.explode(found).alias("column_name", "reason"))
-        .where("reason IS NOT NULL")
-        .select("row_id", "column_name", "ticker", "reason")
-        .distinct()
+    numbers = ", ".join(f"`{name}`" for name in types)
+    limits = ", ".join(f"{smallest_overflow(stored)}D" for stored in types.values())
+    misfits = (
+        feed.selectExpr("row_id", "ticker", f"posexplode(cast(array({numbers}) AS array<double>)) AS (place, x)")
+        .where(f"abs(x) >= array({limits})[place]")
+        .withColumn("column_name", F.lit(list(types)).cast("array<string>")[F.col("place")])
     )
+    reason = F.when(is_finite(F.col("x")), "overflow").when(F.isnan("x"), "nan").otherwise("infinite")
+    return _violations(misfits, reason)
+
+
+def _violations(values: DataFrame, reason: Column) -> DataFrame:
+    return values.select("row_id", "column_name", "ticker", reason.alias("reason")).distinct()
 
 
 def row_keys(table_name: str, rows: DataFrame) -> DataFrame:

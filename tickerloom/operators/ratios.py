@@ -47,5 +47,5 @@ def stored_ratio(name: str) -> Column:
 
 def with_derived_figures(statements: DataFrame, ratio: Callable[[str], Column]) -> DataFrame:
     """Add ``non_current_assets`` and all ratios, in one of the three forms above."""
-    derived = {"non_current_assets": F.expr("total_assets - current_assets")}
+    derived = {"non_current_assets": finite(F.expr("total_assets - current_assets"))}
     return statements.withColumns(derived | {name: ratio(name) for name in RATIOS})

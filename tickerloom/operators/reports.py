@@ -29,10 +29,9 @@ def on_latest_date(rows: DataFrame, calendar: DataFrame | None = None) -> DataFr
     return rows.where(F.col("date") == newest.scalar())
 
 
-def newest_rows(prices: DataFrame, count: int | None) -> DataFrame:
-    """Each ticker's newest rows (all for None), numbered by ``recency``. Spark cuts before the shuffle."""
-    numbered = prices.withColumn("recency", F.row_number().over(newest_first()))
-    return numbered if count is None else numbered.where(F.col("recency") <= count)
+def newest_rows(prices: DataFrame, count: int) -> DataFrame:
+    """Each ticker's newest rows, numbered by ``recency`` from 1. Spark cuts them before the shuffle."""
+    return prices.withColumn("recency", F.row_number().over(newest_first())).where(F.col("recency") <= count)
 
 
 def _ratio_percent(name: str) -> Column:

@@ -91,7 +91,8 @@ def walk_forward_backtest(
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_and_read(rows, f"{out_dir}/{name}")
 
-    scores = write("scores", walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits))
+    history = walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits)
+    scores = write("scores", history)
     trades = write("trades", backtest.trades(backtest.holdings(scores.withColumnRenamed("composite", "score"))))
     if trades.isEmpty():
         log.warning("The price history is too short for any holding period; the outputs are empty.")

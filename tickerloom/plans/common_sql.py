@@ -28,7 +28,8 @@ def divided(numerator: str, denominator: str) -> str:
 def rounded(numerator: str, denominator: str, precision: int = 10, scale: int = 4) -> str:
     """A quotient of decimals, rounded half away from zero in whole-number arithmetic."""
     top, bottom = (f"(({part})::DECIMAL(32, 4) * 10000)::HUGEINT" for part in (numerator, denominator))
-    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) * {10**scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
+    size = f"(2 * abs({top}) * {10**scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = f"sign({top}) * sign({bottom}) * ({size})"
     return f"try_cast(({units})::DECIMAL(32, 0) * {10**-scale:.{scale}f} AS DECIMAL({precision}, {scale}))"
 
 

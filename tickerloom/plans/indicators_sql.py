@@ -2,7 +2,9 @@
 
 from tickerloom.plans.common_sql import BARS, IN_ORDER, last
 
-_SUMS = ", ".join(f"if(n >= {k}, sum(t) {last(k)}, NULL) AS s{k}, s{k} / {k * 10000} AS sma_{k}" for k in (10, 20, 50, 200))
+_SUMS = ", ".join(
+    f"if(n >= {k}, sum(t) {last(k)}, NULL) AS s{k}, s{k} / {k * 10000} AS sma_{k}" for k in (10, 20, 50, 200)
+)
 _RETURNS = ", ".join(f"c / lag(c, {k}) {IN_ORDER} - 1 AS returns_{k}d" for k in (1, 5, 10, 21))
 _VOLATILITIES = ", ".join(
     f"if(n > {k}, stddev_samp(r) {last(k)} * sqrt(252), NULL) AS volatility_{k}d" for k in (10, 21, 63)

@@ -41,7 +41,7 @@ def land_vendor_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = stack(labelled(rows.select(RUN_FOLDER, "ticker"), file_name=name) for name, rows in landed.items())
     counts = records.groupBy(RUN_FOLDER, "file_name", "ticker").agg(F.count("*").alias("record_count"))
     run_at = from_utc_stamp(F.col(RUN_FOLDER)).alias("run_at")
-    return counts.select(run_at, "file_name", "ticker", "record_count").fillna("", "ticker")
+    return counts.select(run_at, "file_name", "ticker", "record_count")
 
 
 def tracked_reports(tables: Tables) -> DataFrame:

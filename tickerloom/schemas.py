@@ -104,6 +104,9 @@ FEEDS = {
     "raw_financials_quarterly": _feed(date=StringType()),
 }
 
+# Further columns of the price feed, which are read where its files have them.
+OPTIONAL_PRICE_COLUMNS = ["adj_close", "dividends", "stock_splits"]
+
 # Feeds with one column per vendor label. On equal row ids the later one outranks the earlier.
 STATEMENT_FEEDS = ["raw_financials", "raw_financials_quarterly"]
 

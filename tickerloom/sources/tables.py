@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickerloom.schemas import FEEDS, STATEMENT_FEEDS, TABLES
+from tickerloom.schemas import FEEDS, OPTIONAL_PRICE_COLUMNS, STATEMENT_FEEDS, TABLES
 from tickerloom.sources.filesystem import matching_paths
 from tickerloom.sources.versioned import VersionedTable
 from tickerloom.workspace import output_folder
@@ -83,8 +83,8 @@ class Tables:
         if name in STATEMENT_FEEDS:
             return self.spark.read.option("mergeSchema", True).parquet(path).schema
         if name == "raw_prices":
-            adjusted = [field for field in self.spark.read.parquet(path).schema if field.name == "adj_close"]
-            return StructType([*FEEDS[name], *adjusted])
+            found = self.spark.read.parquet(path).schema
+            return StructType([*FEEDS[name], *(f for f in found if f.name in OPTIONAL_PRICE_COLUMNS)])
         return FEEDS[name]
 
 

@@ -9,7 +9,6 @@ CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -19,6 +18,9 @@ CSV_DIALECT = {
 # A CSV file whose values may hold line breaks cannot be split, so none may grow too large for one task.
 RECORDS_PER_FILE = 2_000_000
 
+# A Unicode non-character. Spark reads an unquoted empty field as null whatever the null marker is.
+_NEVER_WRITTEN = "\ufdd0"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite a headed CSV output, with nulls as empty fields.
@@ -27,19 +29,23 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> No
     """
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "DYNAMIC")
     writer.csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV output. Empty fields, and values that do not fit their type, become null."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="PERMISSIVE").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, empty_as_null: bool = True) -> DataFrame:
+    """Read a headed CSV output. Empty fields, and values that do not fit their type, become null.
+
+    Empty text is written as a pair of quotes; unless ``empty_as_null``, it is told apart from null.
+    """
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="PERMISSIVE")
+    return reader.csv(path, nullValue="" if empty_as_null else _NEVER_WRITTEN)
 
 
 def publish_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a CSV output and return what a reader of the files gets."""
+    """Write a CSV output and return exactly what its files hold."""
     write_csv(rows, path, partition_by)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, empty_as_null=False)
 
 
 def position_in_output() -> Column:

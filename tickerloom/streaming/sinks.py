@@ -70,7 +70,10 @@ def refresh_price_facts(warehouse: Tables, bars: DataFrame) -> None:
 
 
 def _facts(prices: DataFrame) -> DataFrame:
-    return price_facts.price_facts(price_facts.recent_closes(prices, depth=None)).select(*FACT_COLUMNS)
+    """Only each ticker's newest 50 closes and a count are shuffled, not its history."""
+    counts = prices.groupBy("ticker").agg(F.count("close").alias("bar_count"))
+    facts = price_facts.price_facts(price_facts.recent_closes(prices, depth=50))
+    return facts.drop("bar_count").join(counts, "ticker").select(*FACT_COLUMNS)
 
 
 def merge_reports(warehouse: Tables, reports: DataFrame, batch_id: int) -> None:
@@ -82,18 +85,17 @@ def merge_reports(warehouse: Tables, reports: DataFrame, batch_id: int) -> None:
     held = _traced_statements(table.read())
     if not held.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    incoming = to_stored_types(with_derived_figures(merges.last_reports(reports), feed_ratio)).withColumns(
-        {"batch_id": F.lit(batch_id), "non_current_assets": F.expr("total_assets - current_assets")}
-    )
-    merged = last_per_key(
-        stack([held, incoming]),
+    delivered = to_stored_types(with_derived_figures(merges.last_reports(reports), feed_ratio))
+    incoming = checkpoint(delivered.withColumn("batch_id", F.lit(batch_id)))
+    touched = last_per_key(
+        stack([held.join(incoming, STATEMENT_KEY, "left_semi"), incoming]),
         STATEMENT_KEY,
         merges.landing_order(),
         deliveries=F.sum("deliveries"),
         was_stored=F.count_if("was_stored") > 0,
         batch_id=F.max("batch_id"),
     )
-    table.replace(merged.select(*held.columns))
+    table.replace(merges.unseen(held, incoming, STATEMENT_KEY).unionByName(touched.select(*held.columns)))
 
 
 def _traced_statements(statements: DataFrame) -> DataFrame:
