@@ -121,7 +121,7 @@ def test_the_default_candidates_are_full_sized(spark):
 def test_the_logistic_model_is_at_the_minimum_of_its_objective(contest):
     key = ["ticker", "date"]
     samples = contest.samples.where("stage = 'event' AND split = 'train'").toArrow().to_pandas().sort_values(key)
-    predicted = contest.predictions([("event", "logistic")], ["train"]).toArrow().to_pandas().sort_values(key)
+    predicted = contest.predictions("event", "logistic", ["train"]).toArrow().to_pandas().sort_values(key)
     x, y = samples[FEATURES].to_numpy(float), samples["label"].to_numpy()
     design = np.column_stack([np.ones(len(y)), (x - x.mean(0)) / np.where(np.ptp(x, axis=0), x.std(0), 1)])
     weights, penalty = len(y) / 2 / np.bincount(y)[y], np.diag([0] + [2] * len(FEATURES))
@@ -137,7 +137,7 @@ def test_the_logistic_model_is_at_the_minimum_of_its_objective(contest):
 
 def test_every_kind_of_model_finds_the_planted_trends_on_held_out_dates(contest):
     comparison = keyed(contest.comparison(), "stage", "model")
-    predictions = contest.predictions(contest.models, ["val", "test"]).toArrow().to_pandas()
+    predictions = pd.concat(contest.predictions(*key, ["val", "test"]).toArrow().to_pandas() for key in contest.models)
 
     for (stage, model, split), rows in predictions.groupby(["stage", "model", "split"]):
         entry = comparison[stage, model]
@@ -166,8 +166,8 @@ def test_trees_do_not_depend_on_how_the_samples_were_partitioned(contest):
 
     again = Contest.train(contest.panel.repartition(7).sortWithinPartitions("rsi"), trees)
 
-    key = ("model", "ticker", "date")
-    assert keyed(again.predictions(again.models), *key) == keyed(contest.predictions(again.models), *key)
+    for key in again.models:
+        assert keyed(again.predictions(*key), "ticker", "date") == keyed(contest.predictions(*key), "ticker", "date")
 
 
 def test_without_both_labels_there_is_no_model_and_the_score_is_neutral(spark, data, out_dir):
