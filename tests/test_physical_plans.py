@@ -52,6 +52,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(period,FY)" in plan_of(reports.top_revenue(spark, sample_dir))
 
 
+@pytest.mark.parametrize("lookup", [reports.recent_prices, reports.statement_history, reports.moving_average_30])
+def test_a_lookup_passes_its_ticker_to_the_scan_as_a_plain_value(spark, sample_dir, plan_of, lookup):
+    assert "EqualTo(ticker,D'D)" in plan_of(lookup(spark, sample_dir, ticker="D'D"))
+
+
 @pytest.mark.parametrize(
     "query",
     [

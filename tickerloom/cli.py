@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,14 @@ MODULES = (
     *(indicators, forecasts, learning, research, backtests),
 )
 
+# The job parameters that can be set from the command line, for the jobs that have them.
+JOB_OPTIONS = {
+    "out_dir": {"required": True, "help": "the folder for what the job writes"},
+    "ticker": {"help": "look up this ticker only"},
+    "files_per_batch": {"type": int, "help": "merge at most this many landed files at a time"},
+    "generated_at": {"type": datetime.fromisoformat, "help": "the ISO time to stamp documents with; default: now"},
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a session and a data folder, by name."""
@@ -60,8 +69,8 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder with the feeds and the stored tables")
-        if "out_dir" in inspect.signature(job).parameters:
-            command.add_argument("--out-dir", required=True, help="the folder for what the job writes")
+        for option in filter(JOB_OPTIONS.get, inspect.signature(job).parameters):
+            command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
         command.add_argument("--save", metavar="PATH", help="write the returned rows to a new Parquet folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="else print N of them")
     return parser
@@ -74,8 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     failed = _FailedSteps()
     logging.getLogger("tickerloom").addHandler(failed)
 
-    destination = {"out_dir": options.out_dir} if "out_dir" in options else {}
-    result = jobs()[options.job](build_session(), options.data_dir, **destination)
+    parameters = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
+    result = jobs()[options.job](build_session(), options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -40,12 +40,14 @@ def money_ratio(numerator: Column, denominator: Column) -> Column:
 def rounded_quotient(numerator: Column, denominator: Column, result: DecimalType) -> Column:
     """The quotient of two decimals, rounded half away from zero; null for a zero divisor or overflow.
 
-    Spark's own division rounds too, which can lift a value onto the half. So the quotient is first
-    cut off, not rounded, one place beyond the result's scale.
+    Spark's own division rounds too, which can lift a quotient from just under a half onto it.
+    Multiplying back is exact and shows where that happened.
     """
-    shifted = numerator * 10 ** (result.scale + 1)
-    whole = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator).cast(DecimalType(31, 0))
-    return (whole * F.lit(Decimal(1).scaleb(-result.scale - 1))).try_cast(result)
+    last_place = Decimal(1).scaleb(-result.scale)
+    rounded = F.try_divide(numerator, denominator).try_cast(result.simpleString())
+    was_lifted = (F.abs(rounded) - last_place / 2) * F.abs(denominator) > F.abs(numerator)
+    excess = F.when(was_lifted, F.when(rounded > 0, last_place).otherwise(-last_place)).otherwise(0)
+    return (rounded - excess).cast(result.simpleString())
 
 
 def relative_change(new: Column, old: Column) -> Column:

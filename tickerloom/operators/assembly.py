@@ -37,21 +37,20 @@ def assemble_reports(raw_cells: DataFrame) -> DataFrame:
         .selectExpr(*REPORT, "sheet", "replace(lower(label), ' ', '_') AS name", "row_id", "amount")
     )
     matrices = last_per_key(cells, [*REPORT, "sheet", "name"], "row_id").repartition(*DOWNLOAD)
-    sheet_count = F.size(F.collect_set("sheet").over(Window.partitionBy(*DOWNLOAD)))
-    complete = _with_unique_names(matrices).withColumn("sheet_count", sheet_count)
     named = (
-        complete.where(F.col("sheet_count") == len(SHEET_SUFFIXES))
+        _with_unique_names(matrices)
         .groupBy(*REPORT, "name")
         .agg(
             finite(F.max_by("amount", "row_id")).alias("amount"),
-            F.bool_or(F.col("sheet") == "income").alias("on_income"),
+            *(F.bool_or(F.col("sheet") == sheet).alias(sheet) for sheet in SHEET_SUFFIXES),
         )
     )
-    reports = named.groupBy(*REPORT).agg(
+    dates = named.groupBy(*REPORT).agg(
         F.map_from_entries(F.collect_list(F.struct("name", "amount"))).alias("amounts"),
-        F.bool_or("on_income").alias("on_income"),
+        *(F.bool_or(sheet).alias(sheet) for sheet in SHEET_SUFFIXES),
     )
-    return reports.where("on_income").drop("on_income")
+    has_all_sheets = F.least(*(F.bool_or(sheet).over(Window.partitionBy(*DOWNLOAD)) for sheet in SHEET_SUFFIXES))
+    return dates.withColumn("is_complete", has_all_sheets).where("is_complete AND income").select(*REPORT, "amounts")
 
 
 def _with_unique_names(cells: DataFrame) -> DataFrame:

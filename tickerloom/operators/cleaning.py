@@ -29,7 +29,7 @@ from tickerloom.schemas import (
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _computed_once(value: Column) -> Column:
+def computed_once(value: Column) -> Column:
     """The value behind a generator, below which Spark cannot push a filter and so compute it twice."""
     return F.explode(F.array(value))
 
@@ -40,7 +40,7 @@ def parse_profiles(raw_profiles: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"profiles":['), "payload", F.lit("]}"))
     fields = ", ".join(f"{key} string" for key in PROFILE_KEYS.values())
     parsed = F.from_json(wrapped, f"profiles array<struct<{fields}>>", STRICT_JSON)
-    rows = raw_profiles.select("row_id", "run_at", "ticker", _computed_once(parsed["profiles"]).alias("profiles"))
+    rows = raw_profiles.select("row_id", "run_at", "ticker", computed_once(parsed["profiles"]).alias("profiles"))
     return rows.where("array_size(profiles) = 1 AND get(profiles, 0) IS NOT NULL").selectExpr(
         "row_id", "run_at", "ticker", *(f"profiles[0].{key} AS {name}" for name, key in PROFILE_KEYS.items())
     )
@@ -73,7 +73,7 @@ def clean_prices(raw_prices: DataFrame) -> DataFrame:
         "row_id",
         "run_at",
         "ticker",
-        _computed_once(usable_bar_day()).alias("date"),
+        computed_once(usable_bar_day()).alias("date"),
         *(finite(F.col(name)).alias(name) for name in QUOTED_PRICES),
         finite(F.col(adjusted).cast("double")).alias("adj_close"),
         "volume",
@@ -101,7 +101,7 @@ def map_line_items(reports: DataFrame, keep: Sequence[str] = ("row_id", "run_at"
     return reports.select(
         *keep,
         "ticker",
-        _computed_once(utc_day(F.col("date"))).alias("report_date"),
+        computed_once(utc_day(F.col("date"))).alias("report_date"),
         F.col("report_period").alias("period"),
         *(amount(candidates).alias(item) for item, candidates in VENDOR_COLUMNS.items()),
     ).where("ticker IS NOT NULL AND report_date IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numeric import is_finite
 from tickerloom.functions.windows import so_far, whole_series
-from tickerloom.operators.cleaning import parse_profiles, stack_statement_feeds, usable_bar_day
+from tickerloom.operators.cleaning import computed_once, parse_profiles, stack_statement_feeds, usable_bar_day
 from tickerloom.operators.keys import labelled, stack
 from tickerloom.schemas import LINE_ITEMS, MONEY, PRICE, PROFILE_KEYS, QUOTED_PRICES
 
@@ -60,7 +60,7 @@ def _violations(values: DataFrame, reason: Column) -> DataFrame:
 
 def row_keys(table_name: str, rows: DataFrame) -> DataFrame:
     """Ticker, day and period of every row whose key is complete, as far as its table is keyed by them."""
-    day = utc_day(F.col("date")).alias("day")
+    day = computed_once(utc_day(F.col("date"))).alias("day")
     if table_name == "raw_profiles":
         keys = rows.select("ticker")
     elif table_name == "raw_prices":

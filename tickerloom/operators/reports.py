@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from tickerloom.functions.formatting import grouped
 from tickerloom.functions.numeric import TICKS_PER_UNIT, rounded_quotient, to_ticks
 from tickerloom.functions.windows import newest_first
-from tickerloom.operators.keys import keep_tickers, last_per_key
+from tickerloom.operators.keys import last_per_key
 from tickerloom.operators.ratios import stored_ratio
 from tickerloom.schemas import ANNUAL, COMPANY_KEY, LINE_ITEMS, STATEMENT_KEY
 
@@ -140,12 +140,7 @@ def recent_moving_average(prices: DataFrame, length: int = 30, days: int = 100)
     )
 
 
-def recent_prices(prices: DataFrame, tickers: DataFrame, days: int = 100) -> DataFrame:
-    """The newest bars of every ticker asked for."""
-    return newest_rows(keep_tickers(prices, tickers), days)
-
-
-def statement_history(statements: DataFrame, tickers: DataFrame) -> DataFrame:
-    """All reports of every ticker asked for, numbered from the newest."""
+def statement_history(statements: DataFrame) -> DataFrame:
+    """All reports, numbered by ``recency`` from each ticker's newest."""
     recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("report_date"), "period"))
-    return keep_tickers(statements, tickers).select(*STATEMENT_KEY, recency.alias("recency"), *LINE_ITEMS)
+    return statements.select(*STATEMENT_KEY, recency.alias("recency"), *LINE_ITEMS)

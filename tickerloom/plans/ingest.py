@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import from_utc_stamp, utc_stamp
 from tickerloom.operators import assembly, cleaning
 from tickerloom.operators.keys import keep_feed_tickers, keep_tickers, labelled, stack
-from tickerloom.schemas import ANNUAL, QUARTERLY
+from tickerloom.schemas import ANNUAL, QUARTERLY, RUN_FOLDER
 from tickerloom.sources.tables import Tables
 from tickerloom.sources.text_files import publish_csv, write_csv
 from tickerloom.steps import run_together
@@ -17,9 +17,6 @@ from tickerloom.workspace import checkpoint, output_folder
 
 STATEMENT_FILES = {ANNUAL: "raw_financials.csv", QUARTERLY: "raw_financials_quarterly.csv"}
 
-# The raw outputs have a subfolder per value of this column.
-RUN_FOLDER = "nightly_run"
-
 
 def assemble_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join each download's three statement sheets into wide reports, and write them as CSV.

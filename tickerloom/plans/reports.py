@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import reports
-from tickerloom.operators.keys import labelled, stack
+from tickerloom.operators.keys import keep_tickers, labelled, stack
 from tickerloom.operators.ratios import RATIOS, stored_ratio, with_derived_figures
 from tickerloom.schemas import STATEMENT_KEY
 from tickerloom.sources.tables import Tables, read_table, read_tables
@@ -79,19 +79,26 @@ def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD_REPORTS["price_volatility"].over(Tables(spark, data_dir))
 
 
-def moving_average_30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's newest 100 closes with their 30-day moving average."""
-    return STANDARD_REPORTS["moving_average_30"].over(Tables(spark, data_dir))
+def moving_average_30(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    """The newest 100 closes with their 30-day moving average, of every ticker or of one."""
+    report = STANDARD_REPORTS["moving_average_30"].over(Tables(spark, data_dir))
+    return report if ticker is None else report.where(F.col("ticker") == ticker)
 
 
-def recent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest 100 bars of every tracked ticker."""
-    return reports.recent_prices(*read_tables(spark, data_dir, "stock_prices", "tracked_tickers"))
+def recent_prices(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    """The newest 100 bars of every tracked ticker, or of the one asked for."""
+    return reports.newest_rows(_looked_up(Tables(spark, data_dir), "stock_prices", ticker), 100)
 
 
-def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All annual and quarterly reports of every tracked ticker, numbered from the newest."""
-    return reports.statement_history(*read_tables(spark, data_dir, "financial_statements", "tracked_tickers"))
+def statement_history(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    """All annual and quarterly reports of every tracked ticker, or of the one asked for."""
+    return reports.statement_history(_looked_up(Tables(spark, data_dir), "financial_statements", ticker))
+
+
+def _looked_up(tables: Tables, name: str, ticker: str | None) -> DataFrame:
+    if ticker is None:
+        return keep_tickers(tables.read(name), tables.read("tracked_tickers"))
+    return tables.read(name).where(F.col("ticker") == ticker)
 
 
 def statement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

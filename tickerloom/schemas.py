@@ -107,6 +107,9 @@ FEEDS = {
 # Further columns of the price feed, which are read where its files have them.
 OPTIONAL_PRICE_COLUMNS = ["adj_close", "dividends", "stock_splits"]
 
+# Raw CSV outputs have a subfolder per value of this column, which stands for ``run_at``.
+RUN_FOLDER = "nightly_run"
+
 # Feeds with one column per vendor label. On equal row ids the later one outranks the earlier.
 STATEMENT_FEEDS = ["raw_financials", "raw_financials_quarterly"]
 

@@ -1,10 +1,20 @@
 """Looking at folders through Hadoop's file system API, which knows every store that Spark can read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing files and folders that a path or glob pattern names."""
+    """The existing files and folders that a glob pattern names."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than markers such as ``_SUCCESS``."""
+    return any(status.isFile() or len(_glob(spark, f"{path}/[^_.]*")) > 0 for status in _glob(spark, path))
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()

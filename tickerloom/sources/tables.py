@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import FEEDS, OPTIONAL_PRICE_COLUMNS, STATEMENT_FEEDS, TABLES
-from tickerloom.sources.filesystem import matching_paths
+from tickerloom.sources.csv_inputs import csv_file_name, read_csv_feed, read_csv_table
+from tickerloom.sources.filesystem import has_data
 from tickerloom.sources.versioned import VersionedTable
 from tickerloom.workspace import output_folder
 
@@ -18,8 +19,9 @@ log = logging.getLogger(__name__)
 class Tables:
     """Named tables under ``folder``.
 
-    A table is ``<name>.parquet``, a file or a folder, until a job writes it here; from then on it is
-    the versioned table ``<name>``. With a ``base``, tables not yet written here are read from there.
+    A table is ``<name>.parquet``, a file or a folder, or failing that its CSV form. Once a job has
+    written it here, it is the versioned table ``<name>``. With a ``base``, tables not yet written here
+    are read from there.
     """
 
     spark: SparkSession
@@ -41,6 +43,8 @@ class Tables:
             return table.read(TABLES[name])
         if self.base is not None:
             return self.base.read(name)
+        if path := self._only_as_csv(name):
+            return read_csv_table(self.spark, path, name)
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -54,6 +58,8 @@ class Tables:
 
     def feed(self, name: str) -> DataFrame:
         """All landed rows of a feed. A missing feed is logged and reads as empty."""
+        if path := self._only_as_csv(name):
+            return read_csv_feed(self.spark, path, name)
         schema = self._landed_schema(name)
         if schema is None:
             return self.spark.createDataFrame([], FEEDS[name]).limit(0)
@@ -64,7 +70,7 @@ class Tables:
         return [self.feed(name) for name in STATEMENT_FEEDS]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a stream of its landed files."""
+        """A feed as a stream of its landed Parquet files."""
         reader = self.spark.readStream.schema(self._landed_schema(name) or FEEDS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -74,10 +80,15 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _only_as_csv(self, name: str) -> str | None:
+        """The path of a table's CSV form, if that is there and its Parquet form is not."""
+        path = f"{self.folder}/{csv_file_name(name)}"
+        return path if has_data(self.spark, path) and not has_data(self.spark, self._path(name)) else None
+
     def _landed_schema(self, name: str) -> StructType | None:
         """A feed's declared columns, plus the optional ones that its files have."""
         path = self._path(name)
-        if not matching_paths(self.spark, path):
+        if not has_data(self.spark, path):
             log.warning("Skipping the feed %s: there is nothing at %s.", name, path)
             return None
         if name in STATEMENT_FEEDS:

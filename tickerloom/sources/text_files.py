@@ -42,6 +42,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, empty_as_null:
     return reader.csv(path, nullValue="" if empty_as_null else _NEVER_WRITTEN)
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with any line ending into one text column per name in their header."""
+    dialect = {option: value for option, value in CSV_DIALECT.items() if option != "lineSep"}
+    return spark.read.options(**dialect, multiLine=True, nullValue=_NEVER_WRITTEN).csv(path)
+
+
 def publish_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a CSV output and return exactly what its files hold."""
     write_csv(rows, path, partition_by)
