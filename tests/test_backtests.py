@@ -16,8 +16,9 @@ from tests.helpers import (
     weekdays,
     write_tables,
 )
-from tickerloom.operators import classifiers, features, portfolio
+from tickerloom.operators import classifiers, features
 from tickerloom.operators.classifiers import Boosted, Logistic
+from tickerloom.operators.performance import performance_stats, rolling_sharpe
 from tickerloom.operators.portfolio import Backtest, Strategy
 from tickerloom.operators.walk_forward import RefitSettings, RollingModels
 from tickerloom.plans import backtests
@@ -57,7 +58,7 @@ def test_daily_values_by_hand(small_backtest):
     assert values(gross, "strat_nav") == pytest.approx([20.5 / 20, 13.5 / 20, 12 / 20, 0.3, 0.3, 0.3, 0.3])
     assert values(gross, "strat_drawdown")[:2] == pytest.approx([0, 13.5 / 20.5 - 1])
     assert values(net, "strat_nav") == pytest.approx([0.95, 0.75, 0.75, 0.5625, 0.50625, 0.50625, 0.455625])
-    assert values(rows_of(portfolio.performance_stats(daily)), "n_obs", "sharpe") == [(7, None)] * 2
+    assert values(rows_of(performance_stats(daily)), "n_obs", "sharpe") == [(7, None)] * 2
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +135,7 @@ def test_the_sharpe_window_grows_with_the_number_of_periods(spark, period_count,
     days = [date(2000 + number, 1, 1) for number in range(period_count)]
     trades = spark.createDataFrame(pd.DataFrame({"rebal_date": days, "strat_ret": range(period_count), "bm_ret": 0.0}))
 
-    ratios = rows_of(portfolio.rolling_sharpe(trades))
+    ratios = rows_of(rolling_sharpe(trades))
 
     assert values(ratios, "window_size") == ([window_size] * period_count if window_size else [])
     assert sum(row["strat_sharpe"] is not None for row in ratios) == filled

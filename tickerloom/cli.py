@@ -25,8 +25,8 @@ from tickerloom.session import build_session
 from tickerloom.streaming import refresh
 
 MODULES = (
-    *(nightly, ingest, warehouse, refresh, quality, reports, dashboards),
-    *(indicators, forecasts, learning, research, backtests),
+    nightly, ingest, warehouse, refresh, quality, reports, dashboards,
+    indicators, forecasts, learning, research, backtests,
 )
 
 # The job parameters that can be set from the command line, for the jobs that have them.

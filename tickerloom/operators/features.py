@@ -47,7 +47,7 @@ def price_features(prices: DataFrame, adjusted_macd: bool = False) -> DataFrame:
     )
     is_complete = f"bar >= {WARM_UP_BARS} AND high IS NOT NULL AND low IS NOT NULL AND has_volumes"
     return bars.withColumnRenamed("macd_hist_adj", "macd_hist").selectExpr(
-        *("ticker", "date", "bar", "next_date", "price", *PRICE_FEATURES, "future_date", *LABELS),
+        "ticker", "date", "bar", "next_date", "price", *PRICE_FEATURES, "future_date", *LABELS,
         f"{is_complete} AS is_complete",
     )
 

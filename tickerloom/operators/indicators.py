@@ -159,11 +159,13 @@ def bollinger_bands(length: int = 20, deviations: float = 2, width_lag: int = 5)
     The variance comes from exact sums, so flat windows have width 0 and equal windows equal widths.
     """
     mean, total = f"sma_{length}", f"sum_{length}"
-    spread = f"double({length} * squares_{length} - cast({total} AS decimal(18, 0)) * {total})"
+    scatter = f"double({length} * squares_{length} - cast({total} AS decimal(18, 0)) * {total})"
+    deviation = f"sqrt({scatter} / {length * (length - 1)}) / {TICKS_PER_UNIT}"
     half_band = [
         *_window_sums("squares", ["cast(ticks AS decimal(15, 0)) * ticks"], [length]),
-        {"half_band": f"{deviations} * sqrt({spread} / {length * (length - 1)}) / {TICKS_PER_UNIT}"},
+        {"half_band": f"if(bar >= {length}, {deviations} * {deviation}, NULL)"},
     ]
+    above_mean = f"({length} * ticks - {total}) / {length * TICKS_PER_UNIT}"
     to_population, width = f"sqrt({length - 1} / {length})", f"2 * half_band / ({mean} + {EPSILON})"
     return [
         *abreast(moving_averages(length), half_band),
@@ -173,7 +175,7 @@ def bollinger_bands(length: int = 20, deviations: float = 2, width_lag: int = 5)
             "bb_lower": f"{mean} - half_band",
             "pop_upper": f"{mean} + half_band * {to_population}",
             "pop_lower": f"{mean} - half_band * {to_population}",
-            "bb_pct": f"(price - {mean} + half_band) / (2 * half_band + {EPSILON})",
+            "bb_pct": f"({above_mean} + half_band) / (2 * half_band + {EPSILON})",
             "bb_width": width,
             "bb_width_prev": _earlier(width, width_lag),
         },

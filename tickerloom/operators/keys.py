@@ -45,7 +45,7 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: str | Column, pick,
 
 def keep_tickers(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose ticker is in ``listed``, for tables in which the calendar bounds a ticker's rows."""
-    return rows.join(listed.select("ticker"), "ticker", "left_semi").select(*rows.columns)
+    return rows.join(listed.select("ticker").distinct(), "ticker", "left_semi").select(*rows.columns)
 
 
 def keep_feed_tickers(feed: DataFrame, listed: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def keep_feed_tickers(feed: DataFrame, listed: DataFrame) -> DataFrame:
 
     The join key is salted by row id; adaptive execution splits whatever is still too large.
     """
-    salts = listed.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salts = listed.select("ticker").distinct().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = feed.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(SALTS)))
     return salted.join(salts, ["ticker", "salt"], "left_semi").select(*feed.columns)
 

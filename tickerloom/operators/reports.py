@@ -110,10 +110,10 @@ def pe_ratio(prices: DataFrame, statements: DataFrame) -> DataFrame:
     )
 
 
-def price_volatility(prices: DataFrame) -> DataFrame:
-    """Mean, population deviation and range of each ticker's closes, widest spread first."""
+def price_volatility(prices: DataFrame, sample: bool = False) -> DataFrame:
+    """Mean, population (or sample) deviation and range of each ticker's closes, widest spread first."""
     cents = DecimalType(15, 2)
-    deviation = F.stddev_pop(to_ticks(F.col("close")))
+    deviation = (F.stddev_samp if sample else F.stddev_pop)(to_ticks(F.col("close")))
     # Shedding floating-point noise first lets a deviation of exactly half a cent be rounded up.
     settled = deviation.cast(DecimalType(22, 6)) / TICKS_PER_UNIT
     return (

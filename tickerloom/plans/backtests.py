@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import forecasting, portfolio, risk, technical, walk_forward
+from tickerloom.operators import forecasting, performance, risk, technical, walk_forward
 from tickerloom.operators.portfolio import Backtest, Strategy
 from tickerloom.operators.walk_forward import RefitSettings, RollingModels
 from tickerloom.sources.tables import read_table
@@ -98,8 +98,8 @@ def walk_forward_backtest(
         log.warning("The price history is too short for any holding period; the outputs are empty.")
     daily = write("daily_values", backtest.daily_values(trades))
     summaries = {
-        "performance": portfolio.performance_stats(daily, strategy),
-        "period_summary": portfolio.period_summary(trades),
+        "performance": performance.performance_stats(daily, strategy),
+        "period_summary": performance.period_summary(trades),
     }
     run_together(spark, {name: partial(write, name, rows) for name, rows in summaries.items()})
     return trades
@@ -113,7 +113,7 @@ def select_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the outside scores put each ticker into the portfolio."""
-    return portfolio.selection_frequency(select_holdings(spark, data_dir))
+    return performance.selection_frequency(select_holdings(spark, data_dir))
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +124,12 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rates, mean and extreme returns, excess return, turnover and cost over all those periods."""
-    return portfolio.period_summary(period_returns(spark, data_dir))
+    return performance.period_summary(period_returns(spark, data_dir))
 
 
 def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the Sharpe ratios of strategy and benchmark moved over those periods."""
-    return portfolio.rolling_sharpe(period_returns(spark, data_dir))
+    return performance.rolling_sharpe(period_returns(spark, data_dir))
 
 
 def daily_nav(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +146,4 @@ def daily_nav_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual return, volatility, risk-adjusted ratios, worst drawdown and final equity of ``daily_nav``."""
-    return portfolio.performance_stats(daily_nav(spark, data_dir))
+    return performance.performance_stats(daily_nav(spark, data_dir))

@@ -63,8 +63,8 @@ def price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's moving-average, cross and band signals, and whether they contradict each other."""
     closes = price_facts.recent_closes(read_table(spark, data_dir, "stock_prices"), depth=50)
     return price_facts.price_facts(closes).select(
-        *("ticker", "date", "close", "ma20", "ma50", "gap20_pct", "gap50_pct", "ma_signal", "cross_signal"),
-        *("band_pct", "band_signal", "bullish_count", "bearish_count", "has_conflict"),
+        "ticker", "date", "close", "ma20", "ma50", "gap20_pct", "gap50_pct", "ma_signal", "cross_signal",
+        "band_pct", "band_signal", "bullish_count", "bearish_count", "has_conflict",
     )
 
 
@@ -74,8 +74,8 @@ def company_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = price_facts.recent_closes(prices, depth=price_facts.CHANGE_LAGS["1m"] + 1)
     briefs = fundamentals.company_briefs(fundamentals.tracked_companies(tracked, companies), statements, closes)
     return briefs.select(
-        *("ticker", "period", "name", "sector", "has_data", "report_date", *fundamentals.GROWTH_FIGURES),
-        *("revenue_pct", "net_income_pct", "last_close", "close_1m_pct"),
+        "ticker", "period", "name", "sector", "has_data", "report_date", *fundamentals.GROWTH_FIGURES,
+        "revenue_pct", "net_income_pct", "last_close", "close_1m_pct",
     )
 
 

@@ -1,7 +1,7 @@
 """Landing and cleaning the vendor feeds."""
 
-from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,40 +33,43 @@ def assemble_statements(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def land_vendor_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tracked tickers' downloads as four raw CSV outputs per run, and count their records."""
-    tables = Tables(spark, data_dir)
-    landed = land_feeds(tables, tracked_reports(tables), output_folder(spark, "raw", out_dir))
-    records = stack(labelled(rows.select(RUN_FOLDER, "ticker"), file_name=name) for name, rows in landed.items())
+    outputs = land_feeds(Tables(spark, data_dir), output_folder(spark, "raw", out_dir)).outputs
+    records = stack(labelled(rows.select(RUN_FOLDER, "ticker"), file_name=name) for name, rows in outputs.items())
     counts = records.groupBy(RUN_FOLDER, "file_name", "ticker").agg(F.count("*").alias("record_count"))
-    run_at = from_utc_stamp(F.col(RUN_FOLDER)).alias("run_at")
-    return counts.select(run_at, "file_name", "ticker", "record_count")
+    return counts.select(from_utc_stamp(F.col(RUN_FOLDER)).alias("run_at"), "file_name", "ticker", "record_count")
 
 
-def tracked_reports(tables: Tables) -> DataFrame:
-    """The assembled reports of the tracked tickers, computed once."""
-    reports = assembly.assemble_reports(tables.feed("raw_statement_cells"))
-    return checkpoint(keep_tickers(reports, tables.read("tracked_tickers")))
+class Landed(NamedTuple):
+    """The records of each raw output by its name, and the assembled reports that went into two of them."""
 
+    outputs: dict[str, DataFrame]
+    reports: DataFrame
 
-def land_feeds(tables: Tables, reports: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the four raw outputs and return their records by output name.
 
-    Each has a subfolder per nightly run. Landing a run again replaces its subfolders and no others.
-    """
-    tracked = tables.read("tracked_tickers")
-    files = {
+def land_feeds(tables: Tables, out_dir: str) -> Landed:
+    """Write the four raw outputs. Each has a subfolder per run; landing a run again replaces only those."""
+    spark, tracked = tables.spark, tables.read("tracked_tickers")
+
+    def land(name: str, rows: DataFrame) -> DataFrame:
+        by_run = rows.withColumn(RUN_FOLDER, utc_stamp(F.col("run_at"))).drop("run_at")
+        return publish_csv(by_run, f"{out_dir}/{name}", partition_by=RUN_FOLDER)
+
+    def land_statements() -> Landed:
+        reports = checkpoint(keep_tickers(assembly.assemble_reports(tables.feed("raw_statement_cells")), tracked))
+        files = _statement_files(reports)
+        return Landed(run_together(spark, {name: partial(land, name, rows) for name, rows in files.items()}), reports)
+
+    downloads = {
         "raw_companies.csv": cleaning.parse_profiles(keep_feed_tickers(tables.feed("raw_profiles"), tracked)),
         "raw_prices.csv": cleaning.priced_bars(keep_feed_tickers(tables.feed("raw_prices"), tracked)),
-        **_statement_files(reports),
     }
-
-    def land(name: str) -> DataFrame:
-        rows = files[name].withColumn(RUN_FOLDER, utc_stamp(F.col("run_at"))).drop("run_at")
-        return publish_csv(rows, f"{out_dir}/{name}", partition_by=RUN_FOLDER)
-
-    return run_together(tables.spark, {name: partial(land, name) for name in files})
+    steps = {name: partial(land, name, rows) for name, rows in downloads.items()}
+    outputs = run_together(spark, {**steps, "statements": land_statements})
+    statements = outputs.pop("statements")
+    return Landed(outputs | statements.outputs, statements.reports)
 
 
-def _statement_files(reports: DataFrame) -> Mapping[str, DataFrame]:
+def _statement_files(reports: DataFrame) -> dict[str, DataFrame]:
     wide = assembly.widen(reports, assembly.occurring_names(reports))
     return {name: wide.where(F.col("report_period") == period) for period, name in STATEMENT_FILES.items()}
 

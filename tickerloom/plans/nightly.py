@@ -1,6 +1,7 @@
 """The two nightly jobs, each from the landed feeds to everything that it publishes."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +28,10 @@ def refresh_dashboard_data(
     published about each tracked ticker.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, "dashboards", out_dir)
-    cleaned_dir, generated_at = f"{out_dir}/cleaned", generated_at or datetime.now(UTC)
-    tracked = tables.read("tracked_tickers")
-
-    assembled = ingest.tracked_reports(tables)
-    ingest.land_feeds(tables, assembled, f"{out_dir}/raw")
-
-    cleaned = _publish_cleaned(tables, assembled, cleaned_dir)
-
-    stored = [cleaning.to_stored_types(rows) for rows in cleaned]
-    documents = {
-        "market": lambda: dashboards.publish_market_insights(
-            dashboards.market_captions(*stored), cleaned_dir, generated_at
-        ),
-        "company": lambda: dashboards.publish_company_insights(
-            dashboards.company_captions(*stored, tracked), cleaned_dir, generated_at
-        ),
-    }
-    run_together(spark, documents)
-    return _published_per_ticker(*cleaned, tracked)
+    landed = ingest.land_feeds(tables, f"{out_dir}/raw")
+    cleaned = _publish_cleaned(tables, landed.reports, f"{out_dir}/cleaned")
+    _publish_insights(tables, cleaned, f"{out_dir}/cleaned", generated_at or datetime.now(UTC))
+    return _published_per_ticker(*cleaned, tables.read("tracked_tickers"))
 
 
 def _publish_cleaned(tables: Tables, assembled: DataFrame, out_dir: str) -> list[DataFrame]:
@@ -56,17 +42,27 @@ def _publish_cleaned(tables: Tables, assembled: DataFrame, out_dir: str) -> list
         write_csv(kept, f"{out_dir}/{name}.csv")
         return kept
 
-    def companies() -> DataFrame:
-        return publish("companies", cleaning.clean_companies(tables.feed("raw_profiles")))
+    bars = merges.first_bars(cleaning.clean_prices(tables.feed("raw_prices")))
+    cleaned = {
+        "companies": cleaning.clean_companies(tables.feed("raw_profiles")),
+        "stock_prices": bars.select(*TABLES["stock_prices"].names),
+        "financial_statements": cleaning.published_statements(_newest_reports(tables, assembled)),
+    }
+    steps = {name: partial(publish, name, rows) for name, rows in cleaned.items()}
+    return list(run_together(tables.spark, steps).values())
+
+
+def _publish_insights(tables: Tables, cleaned: list[DataFrame], out_dir: str, generated_at: datetime) -> None:
+    stored = [cleaning.to_stored_types(rows) for rows in cleaned]
 
-    def prices() -> DataFrame:
-        bars = merges.first_bars(cleaning.clean_prices(tables.feed("raw_prices")))
-        return publish("stock_prices", bars.select(*TABLES["stock_prices"].names))
+    def market() -> None:
+        dashboards.publish_market_insights(dashboards.market_captions(*stored), out_dir, generated_at)
 
-    def statements() -> DataFrame:
-        return publish("financial_statements", cleaning.published_statements(_newest_reports(tables, assembled)))
+    def companies() -> None:
+        captions = dashboards.company_captions(*stored, tables.read("tracked_tickers"))
+        dashboards.publish_company_insights(captions, out_dir, generated_at)
 
-    return list(run_together(tables.spark, {step: step for step in (companies, prices, statements)}).values())
+    run_together(tables.spark, {"market": market, "companies": companies})
 
 
 def _newest_reports(tables: Tables, assembled: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def stream_statement_upserts(
     statements = streams.warehouse.versioned("financial_statements").read()
     return statements.where("deliveries > 0").select(
         *STATEMENT_KEY,
-        *("row_id", "deliveries", "was_stored", "revenue", "net_income", "total_equity", "net_margin", "roe"),
+        "row_id", "deliveries", "was_stored", "revenue", "net_income", "total_equity", "net_margin", "roe",
     )
 
 
