@@ -86,6 +86,22 @@ def test_the_holdings_follow_the_written_scores_and_beat_a_trending_market(evalu
     assert evaluation("period_summary").first()["avg_excess_ret"] > 0
 
 
+@pytest.mark.parametrize(
+    "part, query, column",
+    [
+        ("tech", backtests.technical_score_wf, "tech_score"),
+        ("quant", backtests.quant_score_wf, "quant_score"),
+        ("ts", backtests.forecast_score_wf, "ts_score"),
+    ],
+)
+def test_the_score_history_holds_the_scores_of_the_single_queries(spark, data, evaluation, part, query, column):
+    key = ["rebal_date", "ticker", "bar_date"]
+
+    alone = query(spark, data(**trending_market())).selectExpr(*key, f"{column} AS {part}")
+
+    assert rows_of(alone, *key) == rows_of(evaluation("scores").select(*key, part), *key)
+
+
 def test_later_prices_never_change_a_score(spark, data, evaluation):
     market, last_known = trending_market(), DAYS[630]
     past = [bar for bar in market["stock_prices"] if bar["date"] <= last_known]

@@ -1,12 +1,15 @@
 """The properties of the physical plans that the jobs' behaviour at scale rests on."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.helpers import rows_of, values
+from tickerloom.operators import scoring, walk_forward
 from tickerloom.operators.keys import first_per_key, keep_feed_tickers
 from tickerloom.plans import dashboards, forecasts, indicators, learning, quality, reports, research
+from tickerloom.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -44,6 +47,14 @@ def test_per_ticker_work_shuffles_once_and_enters_python_only_to_fit(spark, samp
     assert sum("Arrow" in name for name in operators(plan)) == uses_python
 
 
+def test_technical_risk_and_forecast_scores_share_one_shuffle_of_the_prices(spark, sample_dir, plan_of):
+    prices, draws = read_tables(spark, sample_dir, "stock_prices", "scenario_draws")
+    latest = scoring.series_scores(prices, draws)
+    as_of = walk_forward.series_scores(prices, draws, [date(2024, 1, 2)], with_forecasts=True)
+
+    assert [plan_of(scores).count("hashpartitioning(ticker") for scores in (latest, as_of)] == [1, 1]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(indicators.rsi(spark, sample_dir))
 

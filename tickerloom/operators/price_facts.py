@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import TICKS_PER_UNIT, percent_change, to_ticks
 from tickerloom.operators.keys import keep_tickers
 from tickerloom.operators.ranking import highest, lowest
-from tickerloom.operators.reports import newest_rows
+from tickerloom.operators.series import newest_rows
 
 # How many bars back each trailing change looks.
 CHANGE_LAGS = {"1d": 1, "1m": 20, "3m": 62, "12m": 251}

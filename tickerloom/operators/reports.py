@@ -12,6 +12,7 @@ from tickerloom.functions.numeric import TICKS_PER_UNIT, rounded_quotient, to_ti
 from tickerloom.functions.windows import newest_first
 from tickerloom.operators.keys import last_per_key
 from tickerloom.operators.ratios import stored_ratio
+from tickerloom.operators.series import newest_rows, on_latest_date
 from tickerloom.schemas import ANNUAL, COMPANY_KEY, LINE_ITEMS, STATEMENT_KEY
 
 PERCENT = DecimalType(12, 2)
@@ -23,17 +24,6 @@ def latest_annual(statements: DataFrame, qualifies: Column, *figures: str) -> Da
     return last_per_key(annual.select("ticker", "report_date", *figures), COMPANY_KEY, "report_date")
 
 
-def on_latest_date(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """The rows on the newest date of the whole table, or of ``calendar``; stale tickers drop out."""
-    newest = (rows if calendar is None else calendar).agg(F.max("date"))
-    return rows.where(F.col("date") == newest.scalar())
-
-
-def newest_rows(prices: DataFrame, count: int) -> DataFrame:
-    """Each ticker's newest rows, numbered by ``recency`` from 1. Spark cuts them before the shuffle."""
-    return prices.withColumn("recency", F.row_number().over(newest_first())).where(F.col("recency") <= count)
-
-
 def _ratio_percent(name: str) -> Column:
     return (stored_ratio(name) * 100).cast(PERCENT).alias(f"{name}_percent")
 

@@ -10,12 +10,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import to_ticks
-from tickerloom.functions.windows import earlier, later, oldest_first
+from tickerloom.functions.numeric import SESSIONS_PER_YEAR, to_ticks
+from tickerloom.functions.windows import earlier, later, newest_first, oldest_first
 
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
+def on_latest_date(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """The rows on the newest date of the whole table, or of ``calendar``; stale tickers drop out."""
+    newest = (rows if calendar is None else calendar).agg(F.max("date"))
+    return rows.where(F.col("date") == newest.scalar())
+
+
+def newest_rows(prices: DataFrame, count: int) -> DataFrame:
+    """Each ticker's newest rows, numbered by ``recency`` from 1. Spark cuts them before the shuffle."""
+    return prices.withColumn("recency", F.row_number().over(newest_first())).where(F.col("recency") <= count)
+
+
 def spread_by_ticker(rows: DataFrame) -> DataFrame:
     """Partition by ticker into as many tasks as are configured, and at least one per core.
 
@@ -91,19 +102,24 @@ def trailing_windows(bars: DataFrame, at: Column, length: int | None, carry: Seq
     )
 
 
-def newest_windows(prices: DataFrame, length: int | None, min_bars: int = 1) -> DataFrame:
+def last_of_window(length: int) -> Column:
+    """The end of a longer trailing ``window``, so that several models can share one."""
+    return F.expr(f"slice(window, greatest(size(window) - {length}, 0) + 1, {length})")
+
+
+def newest_windows(bars: DataFrame, length: int | None, min_bars: int = 1, carry: Sequence[str] = ()) -> DataFrame:
     """``trailing_windows`` at the last bar of each ticker that has enough of them."""
-    return trailing_windows(price_bars(prices), is_newest() & (F.col("bar") >= min_bars), length)
+    return trailing_windows(bars, is_newest() & (F.col("bar") >= min_bars), length, carry)
 
 
-def windows_as_of(prices: DataFrame, dates: Sequence[date], length: int, min_bars: int) -> DataFrame:
+def windows_as_of(bars: DataFrame, dates: Sequence[date], length: int, carry: Sequence[str] = ()) -> DataFrame:
     """``trailing_windows`` at each bar that is the newest on some of ``dates``, its ``rebal_dates``.
 
-    A ticker that has stopped trading has one window for all later dates, so it is scored only once.
+    Tickers need a year of bars by then. One that has stopped trading has a single window for all
+    later dates, so it is scored only once.
     """
-    bars = price_bars(prices).withColumn("rebal_dates", dates_served(dates))
-    at = F.expr(f"bar >= {min_bars} AND array_size(rebal_dates) > 0")
-    return trailing_windows(bars, at, length, carry=["rebal_dates"])
+    at = F.expr(f"bar >= {SESSIONS_PER_YEAR} AND array_size(rebal_dates) > 0")
+    return trailing_windows(bars.withColumn("rebal_dates", dates_served(dates)), at, length, ["rebal_dates", *carry])
 
 
 def per_rebalance(scored: DataFrame, *columns: str) -> DataFrame:

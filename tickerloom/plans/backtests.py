@@ -69,7 +69,7 @@ def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's holdings and returns when technical and risk scores alone choose the portfolio."""
     backtest = _backtest(spark, data_dir)
     draws = read_table(spark, data_dir, "scenario_draws")
-    scores = walk_forward.rule_scores(backtest.prices, draws, backtest.rebalance_dates)
+    scores = walk_forward.series_scores(backtest.prices, draws, backtest.rebalance_dates, with_forecasts=False)
     return backtest.trades(backtest.holdings(scores.selectExpr("rebal_date", "ticker", "tech + quant AS score")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators import reports
 from tickerloom.operators.keys import keep_tickers, labelled, stack
 from tickerloom.operators.ratios import RATIOS, stored_ratio, with_derived_figures
+from tickerloom.operators.series import newest_rows, on_latest_date
 from tickerloom.schemas import STATEMENT_KEY
 from tickerloom.sources.tables import Tables, read_table, read_tables
 from tickerloom.sources.text_files import position_in_output, publish_csv
@@ -87,7 +88,7 @@ def moving_average_30(spark: SparkSession, data_dir: str, ticker: str | None = N
 
 def recent_prices(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
     """The newest 100 bars of every tracked ticker, or of the one asked for."""
-    return reports.newest_rows(_looked_up(Tables(spark, data_dir), "stock_prices", ticker), 100)
+    return newest_rows(_looked_up(Tables(spark, data_dir), "stock_prices", ticker), 100)
 
 
 def statement_history(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def statement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market on its latest date: every bar of that day with its company's name and sector."""
     prices, companies = read_tables(spark, data_dir, "stock_prices", "companies")
-    return reports.on_latest_date(prices).join(companies.select("ticker", "name", "sector"), "ticker", "left")
+    return on_latest_date(prices).join(companies.select("ticker", "name", "sector"), "ticker", "left")
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

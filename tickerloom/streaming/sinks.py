@@ -56,7 +56,7 @@ def merge_bars(warehouse: Tables, bars: DataFrame) -> None:
     accepted = bars.join(held, PRICE_KEY, "left").where("is_held IS NULL OR row_id < held_row_id")
     changes = checkpoint(to_stored_types(accepted))
     if changes.where("is_held").isEmpty():
-        table.append(changes.select(*TRACED_BARS.names))
+        table.append(changes.select(*TRACED_BARS.names).sortWithinPartitions(*PRICE_KEY))
     else:
         table.revise_appended(lambda added: merges.replace_by_key(added, changes, PRICE_KEY), TRACED_BARS)
 
