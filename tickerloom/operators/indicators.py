@@ -41,7 +41,8 @@ def delayed(*indicators: Indicator) -> Indicator:
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns, working columns included. Spark prunes those that nobody selects."""
     for step in abreast(*indicators):
-        bars = bars.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
+        redefined = step.keys() & set(bars.columns)
+        bars = bars.drop(*redefined).selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
     return bars
 
 
@@ -125,6 +126,7 @@ def rsi(length: int = 14, early_length: int = 7) -> Indicator:
     ``gains`` and ``losses`` are their exact sums in ticks. ``strength``, the ratio of the means, moves
     with the index and still tells values apart near 100.
     """
+    early_length = min(early_length, length)
 
     def mean(total: str) -> str:
         return f"if(bar >= {early_length}, {total}_{length} / (least(bar, {length}) * {TICKS_PER_UNIT}), NULL)"
@@ -187,30 +189,25 @@ def _decay(span: int, bars: str | int = 1) -> str:
     return f"exp(({bars}) * {math.log((span - 1) / (span + 1))}D)"
 
 
-def _decayed_sums(name: str, source: str, spans: Sequence[int]) -> Indicator:
-    """``<name>_N`` for each span N: y = decay * (previous y + ``source``), starting from 0.
+def _decayed_sum(name: str, source: str, span: int) -> Indicator:
+    """The column ``name``: y = decay * (previous y + ``source``), starting from 0.
 
     Dividing by decay^position turns the recursion into a running sum. That factor would overflow in
     a long series, so the sum restarts in blocks and each block carries on from the end of the one
-    before. What lies further back than a whole block has decayed below the precision of a double.
+    before. Over a block an input fades by 25 to 250 digits: within a double's range, but beyond its
+    precision, so nothing needs carrying further. Similar spans get equal blocks and share a sort.
     """
-    digits_per_bar = [math.log10((span + 1) / (span - 1)) for span in spans]
-    block = int(250 / max(digits_per_bar))
-    if block * min(digits_per_bar) < 20:
-        raise ValueError(f"The spans {spans} are too far apart to be smoothed together.")
-    position = f"(bar - 1) % {block}"
+    longest_block = 250 / math.log10((span + 1) / (span - 1))
+    block = 2 * 10 ** math.floor(math.log10(longest_block / 2))
+    weight = _decay(span, f"(bar - 1) % {block}")
     in_block = f"PARTITION BY ticker, (bar - 1) div {block} ORDER BY date ROWS UNBOUNDED PRECEDING"
     before = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def steps(y: str, span: int) -> Indicator:
-        block_end = f"last(if(bar % {block} = 0, {y}_scaled, NULL), true) OVER ({before})"
-        return [
-            {f"{y}_scaled": f"sum({source} / {_decay(span, position)}) OVER ({in_block})"},
-            {f"{y}_carry": f"coalesce({block_end}, 0) * {_decay(span, block)}"},
-            {y: f"({y}_scaled + {y}_carry) * {_decay(span, position)} * {_decay(span)}"},
-        ]
-
-    return abreast(*(steps(f"{name}_{span}", span) for span in spans))
+    block_end = f"last(if(bar % {block} = 0, {name}_scaled, NULL), true) OVER ({before})"
+    return [
+        {f"{name}_scaled": f"sum(({source}) / {weight}) OVER ({in_block})"},
+        {f"{name}_carry": f"coalesce({block_end}, 0) * {_decay(span, block)}"},
+        {name: f"({name}_scaled + {name}_carry) * {weight} * {_decay(span)}"},
+    ]
 
 
 def _ema_gaps(*spans: int) -> Indicator:
@@ -219,30 +216,29 @@ def _ema_gaps(*spans: int) -> Indicator:
     It is a decayed sum of price changes, so no precision is lost to the price level and a constant
     series gives exactly 0.
     """
-    return _decayed_sums("gap", f"coalesce(change, 0) / {TICKS_PER_UNIT}", spans)
+    return abreast(*(_decayed_sum(f"gap_{span}", f"coalesce(change, 0) / {TICKS_PER_UNIT}", span) for span in spans))
+
+
+def ema(*spans: int) -> Indicator:
+    """``ema_N``: starts at the first price and gives each new one the weight 2 / (N + 1)."""
+    return [*_ema_gaps(*spans), {f"ema_{span}": f"ticks / {TICKS_PER_UNIT} - gap_{span}" for span in spans}]
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
-    """Recursive EMAs of the price over its whole history, with the MACD line, signal and histogram."""
-    if signal in (fast, slow):
-        raise ValueError("The signal span must differ from the fast and the slow span.")
+    """The fast and slow ``ema``, with the MACD line, its signal line and the histogram between them."""
 
     def smoothed(span: int) -> str:
-        """The EMA(signal) of gap_span, by partial fractions."""
+        """The EMA(signal) of gap_span by partial fractions, which saves a second pass if the spans differ."""
         return f"{span - 1} / {span - signal} * (gap_{span} - gap_{signal})"
 
-    line, signal_line = f"gap_{slow} - gap_{fast}", f"{smoothed(slow)} - {smoothed(fast)}"
+    steps, line = abreast(ema(fast, slow), _ema_gaps(signal)), f"gap_{slow} - gap_{fast}"
+    if signal in (fast, slow):
+        steps, signal_line = [*steps, *_decayed_sum("line_sum", line, signal)], f"line_sum * 2 / {signal - 1}"
+    else:
+        signal_line = f"{smoothed(slow)} - {smoothed(fast)}"
     histogram = f"({line}) - ({signal_line})"
-    return [
-        *_ema_gaps(fast, slow, signal),
-        {
-            **{f"ema_{span}": f"ticks / {TICKS_PER_UNIT} - gap_{span}" for span in (fast, slow)},
-            "macd_line": line,
-            "macd_signal": signal_line,
-            "macd_hist": histogram,
-            "macd_hist_prev": _earlier(histogram),
-        },
-    ]
+    columns = {"macd_line": line, "macd_signal": signal_line, "macd_hist": histogram}
+    return [*steps, columns | {"macd_hist_prev": _earlier(histogram)}]
 
 
 def adjusted_macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -255,14 +251,14 @@ def adjusted_macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
         return f"(gap_{span} - {_decay(span, 'bar')} * total_change) / (1 - {_decay(span, 'bar')})"
 
     total_change = {"total_change": f"(ticks - first(ticks) OVER ({SO_FAR})) / {TICKS_PER_UNIT}"}
-    signal_line = f"line_sum_{signal} * 2 / {signal - 1} / (1 - {_decay(signal, 'bar')})"
+    signal_line = f"line_sum_adj * 2 / {signal - 1} / (1 - {_decay(signal, 'bar')})"
     return [
-        *abreast(_ema_gaps(fast, slow, signal), delayed([total_change])),
+        *abreast(_ema_gaps(fast, slow), delayed([total_change])),
         {
             **{f"ema_{span}_adj": f"ticks / {TICKS_PER_UNIT} - {gap(span)}" for span in (fast, slow)},
             "macd_line_adj": f"{gap(slow)} - {gap(fast)}",
         },
-        *_decayed_sums("line_sum", "macd_line_adj", [signal]),
+        *_decayed_sum("line_sum_adj", "macd_line_adj", signal),
         {"macd_hist_adj": f"macd_line_adj - {signal_line}"},
     ]
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import fundamentals, insights, price_facts
-from tickerloom.operators.keys import labelled
+from tickerloom.operators.keys import labelled, stack
 from tickerloom.sources.language_model import PLACEHOLDER, CaptionWriter, configured_writer
 from tickerloom.sources.tables import read_table, read_tables
 from tickerloom.sources.text_files import write_json
@@ -17,6 +17,7 @@ from tickerloom.workspace import checkpoint, output_folder, write_and_read
 log = logging.getLogger(__name__)
 
 STORED = ("companies", "stock_prices", "financial_statements")
+MARKET_DOCUMENT, COMPANY_DOCUMENTS = "insights_global.json", "insights_company.json"
 
 
 def latest_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,26 +102,42 @@ def company_insight_documents(
 
 
 def model_written_captions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, writer: CaptionWriter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    generated_at: datetime | None = None,
+    writer: CaptionWriter | None = None,
 ) -> DataFrame:
-    """Have a hosted language model reword every caption of both dashboards.
+    """Have a hosted language model reword every caption, and write both insight documents with its words.
 
     The answers are written to ``model_captions`` at once, so that reading them again costs no
     further requests. Where the model fails, or none is configured, a placeholder stands in.
     """
-    *stored, tracked = read_tables(spark, data_dir, *STORED, "tracked_tickers")
-    drafts = run_together(
-        spark, {"global": lambda: market_captions(*stored), "company": lambda: company_captions(*stored, tracked)}
-    )
-    market = drafts["global"].selectExpr("section", "metric AS topic", "caption AS facts")
-    company = drafts["company"].selectExpr("section", "ticker AS topic", "caption AS facts")
-    facts = labelled(market, dashboard="global").unionByName(labelled(company, dashboard="company"))
+    out_dir, generated_at = output_folder(spark, "insights", out_dir), generated_at or datetime.now(UTC)
+    facts = _facts_to_word(*read_tables(spark, data_dir, *STORED, "tracked_tickers"))
     if writer := writer or configured_writer(spark):
-        captions = writer.caption(facts)
+        answers = writer.caption(facts)
     else:
         log.warning("No language model is set in spark.tickerloom.captions.url; writing placeholders.")
-        captions = facts.withColumns({"caption": F.lit(PLACEHOLDER), "is_placeholder": F.lit(True)})
-    return write_and_read(captions, f"{output_folder(spark, 'insights', out_dir)}/model_captions")
+        answers = facts.withColumns({"caption": F.lit(PLACEHOLDER), "is_placeholder": F.lit(True)})
+    captions = write_and_read(answers, f"{out_dir}/model_captions")
+    market = captions.where("dashboard = 'global'").withColumnRenamed("topic", "metric")
+    company = captions.where("dashboard = 'company'").withColumnRenamed("topic", "ticker")
+    write_json(insights.market_document(market, generated_at), f"{out_dir}/{MARKET_DOCUMENT}")
+    write_json(insights.company_documents(company, generated_at), f"{out_dir}/{COMPANY_DOCUMENTS}")
+    return captions
+
+
+def _facts_to_word(companies: DataFrame, prices: DataFrame, statements: DataFrame, tracked: DataFrame) -> DataFrame:
+    stored = (companies, prices, statements)
+    drafts = {
+        "global": lambda: market_captions(*stored).withColumnRenamed("metric", "topic"),
+        "company": lambda: company_captions(*stored, tracked).withColumnRenamed("ticker", "topic"),
+    }
+    return stack(
+        labelled(captions.selectExpr("section", "topic", "caption AS facts"), dashboard=dashboard)
+        for dashboard, captions in run_together(prices.sparkSession, drafts).items()
+    )
 
 
 def market_captions(companies: DataFrame, prices: DataFrame, statements: DataFrame) -> DataFrame:
@@ -148,7 +165,7 @@ def publish_market_insights(captions: DataFrame, out_dir: str, generated_at: dat
     """Write the market document, stamped with the given time or else now, and return its captions."""
     captions = checkpoint(captions)
     document = insights.market_document(captions, generated_at or datetime.now(UTC))
-    write_json(document, f"{out_dir}/insights_global.json")
+    write_json(document, f"{out_dir}/{MARKET_DOCUMENT}")
     return captions
 
 
@@ -156,5 +173,5 @@ def publish_company_insights(captions: DataFrame, out_dir: str, generated_at: da
     """Write the company documents, stamped with the given time or else now, and return their captions."""
     captions = checkpoint(captions)
     documents = insights.company_documents(captions, generated_at or datetime.now(UTC))
-    write_json(documents, f"{out_dir}/insights_company.json")
+    write_json(documents, f"{out_dir}/{COMPANY_DOCUMENTS}")
     return captions
