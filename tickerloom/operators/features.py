@@ -36,14 +36,10 @@ def price_features(prices: DataFrame, adjusted_macd: bool = False) -> DataFrame:
         indicators.returns(*indicators.RETURN_LAGS),
         indicators.volatility(*indicators.VOLATILITY_LENGTHS),
         indicators.volume_ratio(),
-        indicators.range_position(),
+        indicators.rsi(),
+        indicators.streaks(),
         indicators.forward_labels(),
-        indicators.delayed(
-            indicators.trend(),
-            indicators.rsi(),
-            indicators.bollinger_bands(),
-            indicators.streaks(),
-        ),
+        indicators.delayed(indicators.trend(), indicators.bollinger_bands(), indicators.range_position()),
     )
     is_complete = f"bar >= {WARM_UP_BARS} AND high IS NOT NULL AND low IS NOT NULL AND has_volumes"
     return bars.withColumnRenamed("macd_hist_adj", "macd_hist").selectExpr(

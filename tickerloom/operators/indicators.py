@@ -41,8 +41,9 @@ def delayed(*indicators: Indicator) -> Indicator:
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns, working columns included. Spark prunes those that nobody selects."""
     for step in abreast(*indicators):
-        redefined = step.keys() & set(bars.columns)
-        bars = bars.drop(*redefined).selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
+        redefined = [name for name in bars.columns if name in step]
+        kept = f"* EXCEPT ({', '.join(redefined)})" if redefined else "*"
+        bars = bars.selectExpr(kept, *(f"{formula} AS {name}" for name, formula in step.items()))
     return bars
 
 
