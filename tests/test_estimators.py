@@ -1,5 +1,6 @@
 """The fits against plain loops and against series whose true parameters are known."""
 
+from datetime import date
 from functools import partial
 from itertools import product
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import random_walk
-from tickerloom.estimators import arima, garch, hmm, unit_root
+from tickerloom.estimators import arima, garch, hmm, regime_views, unit_root
 from tickerloom.estimators.batches import estimate_windows
 
 
@@ -218,3 +219,23 @@ def test_regimes_do_not_depend_on_the_series_decoded_with_them():
     for index in (0, 2, 3):
         (alone,) = hmm.decode([series[index]], ["diagonal"], 60, 0.01)
         np.testing.assert_array_equal(alone.probabilities, together[index].probabilities)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 97, 150])
+def test_regimes_do_not_depend_on_where_batches_cut_through_the_series(monkeypatch, batch_rows):
+    lengths = [150, 1, 300, 40, 200]
+    _, observations = three_regimes(17)
+    observations[[0, 160, 161, 690], 1] = np.nan
+    whole_series = [{"as_of": date(2026, 1, 1), "first_bar": 1}]
+    positions = [(bar, whole_series if bar == length else None) for length in lengths for bar in range(1, length + 1)]
+    bars = pa.table([*zip(*positions), *observations[:691].T], names=["bar", "views", *regime_views.OBSERVATIONS])
+
+    def labelled(batches: list) -> pa.Table:
+        result = pa.Table.from_batches(regime_views.label_views(iter(batches), regime_views.RegimeSettings()))
+        return result.drop_columns(regime_views.OBSERVATIONS)
+
+    at_once = labelled(bars.to_batches())
+    monkeypatch.setattr(regime_views, "BARS_PER_PASS", 100)
+
+    assert at_once["bar"] == bars["bar"]
+    assert labelled(bars.to_batches(batch_rows)) == at_once

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -23,6 +25,7 @@ from tickerloom.operators.features import FEATURES, LABELS, PRICE_FEATURES, STAG
 from tickerloom.operators.model_selection import Contest
 from tickerloom.plans import learning, research
 from tickerloom.plans.indicators_sql import PANEL
+from tickerloom.plans.learning_sql import CHRONOLOGICAL_SPLIT_SQL
 
 # The same three kinds of model with few trees, which is enough for the strong signal planted here.
 QUICK = {
@@ -83,6 +86,18 @@ def test_the_feature_panel_holds_the_complete_bars_with_their_indicators(spark,
     assert_same_rows(panel.select(columns).to_pylist(), expected)
 
 
+def test_the_regime_features_and_profile_are_those_of_the_regime_query(spark, awkward_dir):
+    columns = ["ticker", "date", *regimes.REGIME_FEATURES]
+    labelled = keyed(learning.market_regimes(spark, awkward_dir), "ticker", "date")
+
+    in_panel = values(rows_of(learning.feature_panel(spark, awkward_dir)), *columns)
+    profile = rows_of(learning.regime_profile(spark, awkward_dir))
+
+    assert set(in_panel) < set(values(labelled.values(), *columns))
+    fitted = Counter((row["ticker"], row["hmm_state"]) for row in labelled.values() if row["enough_data"])
+    assert {(row["ticker"], row["hmm_state"]): row["bar_count"] for row in profile} == fitted
+
+
 def test_an_embargo_drops_samples_whose_label_reaches_into_the_next_split(spark):
     samples = spark.range(100).selectExpr("date_from_unix_date(id) AS date").selectExpr("*", "date + 5 AS future_date")
 
@@ -151,8 +166,44 @@ def test_every_kind_of_model_finds_the_planted_trends_on_held_out_dates(contest)
         assert min(values(entries, "val_auc")) > 0.8
 
 
-def test_importances_are_shares_of_the_fifteen_weightiest_features(contest):
-    importance = contest.importance().toArrow().sort_by("rank").to_pandas()
+@pytest.mark.parametrize("query", [learning.logistic_model, learning.forest_model, learning.boosted_model])
+def test_each_model_query_predicts_every_sample_and_separates_its_training_labels(spark, awkward_dir, query):
+    predictions = query(spark, awkward_dir, QUICK).toArrow()
+
+    samples = predictions.drop_columns(["probability", "prediction"]).to_pylist()
+    assert_same_rows(samples, sql_rows(CHRONOLOGICAL_SPLIT_SQL, awkward_dir))
+    rows = predictions.to_pandas()
+    assert rows["probability"].between(0, 1).all() and (rows["prediction"] == (rows["probability"] > 0.5)).all()
+    means = rows[rows["split"] == "train"].pivot_table("probability", "stage", "label")
+    assert (means[1] > means[0]).all()
+    np.testing.assert_allclose(means.mean(axis=1), 0.5, atol=0.02)
+
+
+def test_every_trial_of_the_selection_is_reported(spark, folder, out_dir, contest):
+    comparison = learning.select_model(spark, folder, out_dir, QUICK)
+
+    assert_same_rows(rows_of(comparison), rows_of(contest.comparison()))
+    trials = [record for record in csv_records(f"{out_dir}/model_metrics.csv") if record["positive_class"] == "1"]
+    assert Counter(values(trials, "split")) == {"val": 6, "test": 2}
+    for trial in trials:
+        counted = sum(int(trial[cell]) for cell in ("tp", "fp", "fn", "tn"))
+        assert counted == contest.sizes[trial["stage"], trial["split"]]
+
+
+def test_the_classifier_score_favours_rising_over_calm_over_falling_tickers(spark, folder):
+    scores = rows_of(learning.ml_score(spark, folder, QUICK), "rank")
+
+    assert values(scores, "ml_score") == pytest.approx([6 * row["p_event"] * (row["p_up"] - 0.5) for row in scores])
+    assert scores == sorted(scores, key=lambda row: (-row["ml_score"], row["ticker"]))
+    assert values(scores, "rank") == list(range(1, 10))
+    rows = pd.DataFrame(scores)
+    means = rows.groupby(rows["ticker"].str[:-1])[["ml_score", "p_event"]].mean()
+    assert means["ml_score"].sort_values().index.tolist() == ["DOWN", "CALM", "UP"]
+    assert means["p_event"]["CALM"] < 0.5 < means["p_event"].drop("CALM").min()
+
+
+def test_importances_are_shares_of_the_fifteen_weightiest_features(spark, folder, contest):
+    importance = learning.feature_importance(spark, folder, QUICK).toArrow().sort_by("rank").to_pandas()
 
     assert set(importance["stage"]) == set(STAGES)
     for stage, rows in importance.groupby("stage"):

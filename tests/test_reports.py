@@ -1,8 +1,9 @@
 from decimal import Decimal
 from pathlib import Path
 
-from tests.helpers import bars, csv_records, keyed, report, rows_of, values
+from tests.helpers import bars, csv_records, frame, keyed, report, rows_of, values
 from tickerloom.cli import jobs, main
+from tickerloom.operators.reports import price_volatility
 from tickerloom.plans import reports
 
 
@@ -38,6 +39,12 @@ def test_half_cents_of_mean_and_deviation_are_rounded_up(spark, data):
     assert values(spreads, "price_volatility") == [Decimal("0.01"), 0, None]
 
 
+def test_the_price_deviation_can_be_that_of_a_sample(spark):
+    spreads = price_volatility(frame(spark, "stock_prices", bars("A", [1, 3, 5]) + bars("B", [1])), sample=True)
+
+    assert values(rows_of(spreads), "price_volatility") == [2, None]
+
+
 def test_exported_files_hold_their_views_in_order(spark, awkward_dir, out_dir):
     reports.export_reports(spark, awkward_dir, out_dir)
     listing = rows_of(reports.export_reports(spark, awkward_dir, out_dir), "file_name")
