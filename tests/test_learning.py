@@ -19,7 +19,7 @@ from tests.helpers import (
     write_tables,
 )
 from tickerloom.operators import features, forecasting, regimes, risk, scoring, technical
-from tickerloom.operators.classifiers import CANDIDATES, Boosted, Forest, Logistic
+from tickerloom.operators.classifiers import CANDIDATES, Boosted, Forest, Logistic, feature_weights
 from tickerloom.operators.evaluation import classifier_metrics
 from tickerloom.operators.features import FEATURES, LABELS, PRICE_FEATURES, STAGES
 from tickerloom.operators.model_selection import Contest
@@ -212,6 +212,14 @@ def test_importances_are_shares_of_the_fifteen_weightiest_features(spark, folder
         assert rows["importance_pct"].is_monotonic_decreasing and rows["importance_pct"].sum() == pytest.approx(100)
 
 
+@pytest.mark.parametrize("model", ["logistic", "forest", "boosted"])
+def test_every_kind_of_model_weighs_a_trend_feature_most_for_the_direction(contest, model):
+    weights = feature_weights(contest.models["direction", model])
+
+    assert list(weights) == FEATURES and min(weights.values()) >= 0
+    assert max(weights, key=weights.get) in {"ratio_sma200", "sma_50_200_cross", "dist_from_high", "dist_from_low"}
+
+
 def test_trees_do_not_depend_on_how_the_samples_were_partitioned(contest):
     trees = {"event": {name: QUICK["event"][name] for name in ("forest", "boosted")}}
 
