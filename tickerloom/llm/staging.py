@@ -1,9 +1,15 @@
 """Intermediate tables of the corpus operators, which can be as large as the corpus."""
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.workspace import output_folder
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -14,8 +20,22 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     is told to release the step's shuffle files at once. Staging an aggregate also lets Spark split the hot keys
     of a join against it, which it does only where both sides are plain shuffles.
     """
+    return _write_and_read(rows, output_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``staged`` whose tables go to a new folder, which is removed at the end of the block."""
+    folder, numbers = output_folder(spark, "scratch"), itertools.count()
+    try:
+        yield lambda rows, purpose: _write_and_read(rows, f"{folder}/{next(numbers)}-{purpose}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = output_folder(spark, purpose)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
