@@ -6,8 +6,9 @@ Where an operator gives ids, texts or spans, the rows here carry their checksums
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import exact_dedup, language_id, packing, pii, sharding
+from tickerloom.llm import bpe, exact_dedup, jaccard_join, language_id, licenses, packing, pii, sharding, suffix_tree
 from tickerloom.llm.documents import doc_id, in_fold, read_documents, text
+from tickerloom.llm.license_templates import CORE_NAMES, TEMPLATES
 
 SHARDS = 16
 
@@ -19,6 +20,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their 3-word shingles have a similarity of 0.9 or more."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model that has not seen the seventh that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
+    return suffix_tree.score_documents(docs, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards, and its shard once there are 17. Its size includes one separator byte."""
     entries = read_documents(spark, data_dir).select(
@@ -30,6 +46,36 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(entries, SHARDS).withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the four core licenses are named, the labels of all it mentions, and its best match."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    core = F.filter("spans", lambda span: span["template"].isin([TEMPLATES.index(name) for name in CORE_NAMES]))
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(core).cast("long").alias("n_base"),
+        F.array_min(core["start"]).alias("first_word"),
+        F.array_max(core["start"]).alias("last_word"),
+        listed(core).alias("base_labels"),
+        listed(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens, and the SHA-256 of its ids and of the text decoded from them."""
+    return bpe.encode_documents(read_documents(spark, data_dir), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "shared_bytes",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that equal it but for white space."""
     return exact_dedup.label_exact_duplicates(read_documents(spark, data_dir))

@@ -38,9 +38,10 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        texts = texts.cast(pa.string())
         if not self._by_word:
             return pa.array(map(self._encode_one, texts.to_pylist()), ID_LISTS)
-        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
@@ -48,10 +49,11 @@ class BatchTokenizer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Ids outside the vocabulary are left out."""
         flat = ids.flatten().to_numpy()
-        if self._tokenizer.decoder is not None or self._tokens.null_count or flat.max(initial=0) >= len(self._tokens):
-            decoded = (self._tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in ids)
-            return pa.array(decoded, pa.string())
-        return pc.binary_join(as_lists(self._tokens.take(flat), ids.value_lengths().to_numpy()), " ")
+        in_range = (flat >= 0) & (flat < len(self._tokens))
+        if self._tokenizer.decoder is None and not self._tokens.null_count and in_range.all():
+            return pc.binary_join(as_lists(self._tokens.take(flat), ids.value_lengths().to_numpy()), " ")
+        rows = ([token for token in row.as_py() if token >= 0] for row in ids)
+        return pa.array((self._tokenizer.decode(row, skip_special_tokens=False) for row in rows), pa.string())
 
     def _encode_one(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
