@@ -66,16 +66,19 @@ def cut_pieces(
 
 
 def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Rows with ``doc_id, start, length``, with their ``sequence_id`` and ``offset`` there, both gapless from 0."""
-    pieces = staged(pieces, "pieces")
+    """Rows with ``doc_id, start, length``, with their ``sequence_id`` and ``offset`` there, both gapless from 0.
+
+    Only those three columns are sorted. All others, such as the ids, are shuffled once, to meet their place.
+    """
+    numbered = pieces.select(whole_row(), "doc_id", "start", "length", F.monotonically_increasing_id().alias("piece"))
+    pieces = staged(numbered, "pieces")
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {sequence_length}.")
     places = pieces.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, sequence_length)))
 
-    keyed = pieces.select(whole_row(), "length", F.xxhash64("doc_id", "start").alias("order"))
-    ranked = with_rank(keyed, "rank", F.col("length"), ["order", "row.doc_id", "row.start"])
+    ranked = with_rank(pieces.drop("row"), "rank", F.col("length"), [F.xxhash64("doc_id", "start"), "doc_id", "start"])
     placed = (
         ranked.join(F.broadcast(places), "length")
         .withColumn("nth", F.col("rank") - F.col("first_rank"))
@@ -83,8 +86,9 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     )
     sequence_id = F.col("first_sequence") + F.expr("nth div per_sequence")
     offset = F.col("first_offset") + F.col("nth") % F.col("per_sequence") * F.col("length")
-    located = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(located.alias("row")).select("row.*")
+    placed = placed.select("piece", sequence_id.alias("sequence_id"), offset.alias("offset"))
+    located = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return pieces.join(placed, "piece").select(located.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
