@@ -37,6 +37,9 @@ _NUMBER_BEFORE = re.compile(rf"(?:[0-9][ ().-]{{0,2}}|\+|plus |{_DOT})\Z")
 _NUMBER_AFTER = re.compile(rf"[ ().-]{{0,2}}[0-9]|{_DOT}")
 # A bare "at" is also an ordinary word, unless the domain after it has a disguised dot.
 _SIGNS = re.compile(rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}| @ | at (?={_LABEL}(?:\.{_LABEL})*+{_DOT}))|{_DOT}")
+# The blank between a number and a complete card number or IP address, which would be read as one invalid number.
+_COMPLETE = r"(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])"
+_RUN_ON = re.compile(rf" (?=[0-9])(?:(?<=[0-9.)] )(?={_COMPLETE})|(?<=[0-9]{{14}} )|(?<=(?:-[0-9]{{4}}){{3}} ))")
 
 
 class Edit(NamedTuple):
@@ -62,11 +65,12 @@ class Deobfuscated(NamedTuple):
 
 
 def deobfuscate(source: str) -> Deobfuscated:
-    """Replace look-alikes and drop invisible characters, then write out digits, then "@" and "."."""
+    """Replace look-alikes, drop invisible characters, write out digits, "@" and ".", and part run-on numbers."""
     unmasked, glyph_edits = _transduce(source, source, _NOT_ASCII, _plain_glyph)
     numbered, digit_edits = _transduce(unmasked, _folded(unmasked), _SPELLED, _digits)
     signed, sign_edits = _transduce(numbered, _folded(numbered), _SIGNS, lambda match: "@" if match["at"] else ".")
-    return Deobfuscated(signed, [glyph_edits, digit_edits, sign_edits])
+    parted, blank_edits = _transduce(signed, signed, _RUN_ON, lambda match: ",")
+    return Deobfuscated(parted, [glyph_edits, digit_edits, sign_edits, blank_edits])
 
 
 def _transduce(
