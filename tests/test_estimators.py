@@ -9,10 +9,17 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import random_walk
-from tickerloom.estimators import arima, garch, hmm, regime_views, unit_root
+from tickerloom.estimators import arima, descent, garch, hmm, regime_views, unit_root
 from tickerloom.estimators.batches import estimate_windows
 
 
+@pytest.fixture(autouse=True)
+def quiet_trial_steps():
+    """Steps that a fit tries and rejects may overflow. Tasks do not warn of that either."""
+    with np.errstate(all="ignore"):
+        yield
+
+
 def arma(seed: int, count: int, ar: float, ma: float = 0) -> np.ndarray:
     shocks, series = np.random.default_rng(seed).standard_normal(count), np.zeros(count)
     for t in range(1, count):
@@ -24,53 +31,91 @@ def order_index(*order: int) -> int:
     return arima.ORDERS.tolist().index(list(order))
 
 
-@pytest.mark.parametrize("prices", [random_walk(1, 252), 50 + arma(2, 252, 0.6), 50 + np.arange(252.0) % 2])
-def test_arima_likelihoods_and_forecast_match_the_recursion(prices):
-    search = arima.OrderSearch(prices)
+def covariance_matrix(row: np.ndarray, size: int) -> np.ndarray:
+    """Of a fitted model with unit shocks, from its response to one shock."""
+    (ar, ma), _ = arima.lag_coefficients(row[:-1].reshape(2, 3))
+    shifts = np.exp(-2j * np.pi * np.fft.rfftfreq(1 << 18))
+    response = np.polyval([*-ma[::-1], 1], shifts) / np.polyval([*-ar[::-1], 1], shifts)
+    return np.fft.irfft(np.abs(response) ** 2)[np.abs(np.arange(size)[:, None] - np.arange(size))]
+
+
+@pytest.mark.parametrize("prices", [random_walk(1, 252), 50 + arma(2, 252, 0.6)])
+def test_arima_likelihoods_and_forecast_are_those_of_the_joint_normal_distribution(prices):
+    search = arima.OrderSearch(prices[None])
+    first_price = -(np.log(2 * np.pi * prices.var()) + (prices[0] - prices.mean()) ** 2 / prices.var()) / 2
+
+    for index, (row, differenced) in enumerate(zip(search.parameters[0], arima.D)):
+        mean = prices.mean() + row[-1] * search.scale.item()
+        values = np.diff(prices) if differenced else prices - mean
+        count, joint = len(values), covariance_matrix(row, len(values) + 10)
+        weights = np.linalg.solve(joint[:count, :count], values)
+        spread = count * (np.log(2 * np.pi * values @ weights / count) + 1) + np.linalg.slogdet(joint[:count, :count])[1]
+        assert search.log_likelihood[0, index] == pytest.approx(-spread / 2 - (not differenced) * first_price, abs=1e-4)
+        if index == search.best[0]:
+            ahead = joint[count:, :count] @ weights
+            path = prices[-1] + np.cumsum(ahead) if differenced else mean + ahead
+            np.testing.assert_allclose(search.forecast(10)[0], path, rtol=1e-8)
+
+
+def test_arima_carries_on_a_series_that_it_can_fit_perfectly():
+    search = arima.OrderSearch(50 + np.arange(252.0)[None] % 2)
+
+    np.testing.assert_allclose(search.forecast(4), [[50, 51, 50, 51]], atol=0.01)
+
 
-    for index, (row, differenced) in enumerate(zip(search.parameters, arima.D)):
-        (ar, ma), _ = arima.lag_coefficients(row[:-1].reshape(2, 3))
-        values, shocks = [0, 0, 0], [0, 0, 0]
-        for value in [*(np.diff(prices) if differenced else prices[1:] - prices[0]), *[None] * 10]:
-            expected = row[-1] * search.scale + ar @ values[:-4:-1] - ma @ shocks[:-4:-1]
-            values.append(expected if value is None else value)
-            shocks.append(values[-1] - expected)
-        variance = np.square(shocks).sum() / 251
-        if variance > 1e-9:
-            likelihood = -251 / 2 * (np.log(2 * np.pi * variance) + 1)
-            assert search.log_likelihood[index] == pytest.approx(likelihood, abs=1e-4)
-        if index == search.best:
-            path = prices[-1] + np.cumsum(values[-10:]) if differenced else prices[0] + np.array(values[-10:])
-            np.testing.assert_allclose(search.forecast(10), path, rtol=1e-8)
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_no_arima_order_is_less_likely_than_one_that_it_contains(seed):
-    likelihood = arima.OrderSearch(random_walk(seed, 252)).log_likelihood
+def test_no_arima_order_is_less_likely_than_one_that_it_contains():
+    likelihood = arima.OrderSearch(np.array([random_walk(seed, 252) for seed in range(5)])).log_likelihood.T
 
     for (p, d, q), (inner_p, inner_d, inner_q) in product(arima.ORDERS, repeat=2):
         if d == inner_d and p >= inner_p and q >= inner_q:
-            assert likelihood[order_index(p, d, q)] >= likelihood[order_index(inner_p, d, inner_q)]
+            assert (likelihood[order_index(p, d, q)] >= likelihood[order_index(inner_p, d, inner_q)]).all()
+
+
+@pytest.mark.parametrize("ar, ma, margin", [(0.7, 0.4, 0.04), (0, 0.98, 0.01), (0, -0.98, 0.01)])
+def test_arima_recovers_known_coefficients_up_to_the_unit_circle(ar, ma, margin):
+    search, index = arima.OrderSearch(500 + np.cumsum(arma(3, 5000, ar, ma))[None]), order_index(int(ar != 0), 1, 1)
+
+    (found_ar, found_ma), _ = arima.lag_coefficients(search.parameters[0, index, :-1].reshape(2, 3))
+
+    assert [*found_ar, *-found_ma] == pytest.approx([ar, 0, 0, ma, 0, 0], abs=margin)
+    assert search.aic[0, index] < search.aic.min() + 6
+
+
+def test_arima_fits_end_at_their_maximum_long_before_the_steps_run_out(monkeypatch):
+    prices = np.array([random_walk(seed, 252) for seed in range(12)])
+    search = arima.OrderSearch(prices)
+
+    monkeypatch.setattr(descent, "MOST_STEPS", 10 * descent.MOST_STEPS)
+    longer = arima.OrderSearch(prices)
+
+    assert np.isfinite(search.aic).all() and (longer.aic == search.aic).all()
+    rows, fits = search.parameters.reshape(-1, 7), np.arange(search.aic.size)
+    bounds = arima._BOUNDS[fits % len(arima.ORDERS)]
+    for nudge in np.vstack([np.eye(7), -np.eye(7)]) * 1e-3:
+        nudged = search._evaluate(np.clip(rows + nudge, -bounds, bounds), fits)
+        assert (nudged.loss > search._evaluate(rows, fits).loss - 1e-3).all()
 
 
-def test_arima_recovers_known_coefficients():
-    search = arima.OrderSearch(500 + np.cumsum(arma(3, 5000, ar=0.7, ma=0.4)))
+def test_a_fit_that_runs_out_of_steps_fails_alone(monkeypatch):
+    monkeypatch.setattr(descent, "MOST_STEPS", 4)
+    result = pa.struct({"aics": pa.list_(pa.float64()), "p": pa.int32()})
 
-    (ar, ma), _ = arima.lag_coefficients(search.parameters[order_index(1, 1, 1), :-1].reshape(2, 3))
+    (found,) = estimate_windows(pa.array([random_walk(1, 252)]), partial(arima.search_orders, horizon=0), result)
 
-    assert [*ar, *-ma] == pytest.approx([0.7, 0, 0, 0.4, 0, 0], abs=0.04)
-    assert search.aic[order_index(1, 1, 1)] < search.aic.min() + 6
+    aics = found["aics"].as_py()
+    assert aics[order_index(0, 0, 3)] is None and aics[order_index(1, 1, 0)] is not None
 
 
 def test_arima_pulls_a_reverting_series_back_to_its_mean_at_any_price_level():
     prices = 50 + arma(4, 252, ar=0.7)
     prices[-1] = 54
 
-    search, rescaled = arima.OrderSearch(prices), arima.OrderSearch(prices * 1024)
+    search = arima.OrderSearch(np.array([prices, prices * 1024]))
+    forecast, rescaled = search.forecast(63)
 
-    assert arima.D[search.best] == 0
-    assert search.forecast(63)[-1] == pytest.approx(50, abs=0.6)
-    np.testing.assert_allclose(rescaled.forecast(63), search.forecast(63) * 1024)
+    assert arima.D[search.best].tolist() == [0, 0]
+    assert forecast[-1] == pytest.approx(50, abs=0.6)
+    np.testing.assert_allclose(rescaled, forecast * 1024)
 
 
 def garch_prices(seed: int, count: int, omega: float, alpha: float, beta: float) -> np.ndarray:
