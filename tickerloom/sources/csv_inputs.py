@@ -1,16 +1,23 @@
 """CSV files in the place of Parquet tables: this library's own outputs, or those of other tools.
 
 Columns are found by their header, in any order and spelled like 'Total Revenue' or 'total_revenue'.
-Values that do not fit their type become null, as do columns that the header lacks.
+The files of one table may differ in that. Values that do not fit their type become null, as do columns
+that a header lacks.
 """
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tickerloom.functions.dates import from_utc_stamp
 from tickerloom.schemas import FEEDS, OPTIONAL_PRICE_COLUMNS, PROFILE_KEYS, RUN_FOLDER, STATEMENT_FEEDS, TABLES
-from tickerloom.sources.text_files import read_csv_as_text
+from tickerloom.sources.text_files import csv_headers, read_csv_as_text
+
+# Spark counts the rows of a task in this many bits of a generated id.
+_POSITION_BITS = 33
 
 
 def csv_file_name(name: str) -> str:
@@ -20,29 +27,62 @@ def csv_file_name(name: str) -> str:
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stored or settings table in its declared types."""
-    return _conformed(_read_with_plain_names(spark, path), TABLES[name])
+    parts = _read_by_header(spark, path, csv_headers(spark, path))
+    return _stacked(spark, TABLES[name], [_conformed(rows, TABLES[name]) for rows in parts])
 
 
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A feed. Where the files do not say, rows landed in file order, when the file was last changed."""
-    rows = _read_with_plain_names(spark, path)
-    extras = [column for column in rows.columns if column not in (*FEEDS[name].names, RUN_FOLDER)]
-    if name not in STATEMENT_FEEDS:
-        extras = [column for column in extras if column in OPTIONAL_PRICE_COLUMNS]
-    defaults = {"row_id": F.monotonically_increasing_id(), "run_at": F.col("_metadata.file_modification_time")}
+    """A feed. Where the files do not say, a row landed when its file was last changed.
+
+    Rows of one moment landed in the order of their files' paths, and then as they stand in the file.
+    """
+    headers = csv_headers(spark, path)
+    arrivals = pa.table({"landed_file": pa.array(list(headers), pa.string()), "arrival": range(len(headers))})
+    parts = _read_by_header(spark, path, headers)
+    return _stacked(spark, FEEDS[name], [_as_feed(rows, name, arrivals, parts) for rows in parts])
+
+
+def _as_feed(rows: DataFrame, name: str, arrivals: pa.Table, all_parts: list[DataFrame]) -> DataFrame:
+    defaults = {"run_at": F.col("_metadata.file_modification_time"), "landed_file": F.col("_metadata.file_path")}
     if RUN_FOLDER in rows.columns:
         defaults["run_at"] = from_utc_stamp(F.col(RUN_FOLDER))
     if name == "raw_profiles":
         fields = (F.col(column).alias(key) for column, key in PROFILE_KEYS.items() if column in rows.columns)
         defaults["payload"] = F.to_json(F.struct(*fields))
+    if name == "raw_prices" and "close" in rows.columns and any("adj_close" in part.columns for part in all_parts):
+        defaults["adj_close"] = F.col("close")
     completed = rows.withColumns({column: value for column, value in defaults.items() if column not in rows.columns})
+    if "row_id" not in rows.columns:
+        completed = (
+            completed.withColumn("row_id", F.monotonically_increasing_id() % (1 << _POSITION_BITS))
+            .join(F.broadcast(rows.sparkSession.createDataFrame(arrivals)), "landed_file", "left")
+            .withColumn("row_id", F.shiftleft("arrival", _POSITION_BITS) + F.col("row_id"))
+        )
+    if name in STATEMENT_FEEDS:
+        extras = [column for column in rows.columns if column not in (*FEEDS[name].names, RUN_FOLDER)]
+    else:
+        extras = [column for column in OPTIONAL_PRICE_COLUMNS if column in completed.columns]
     optional = (StructField(column, StringType() if column == "report_period" else DoubleType()) for column in extras)
     return _conformed(completed, StructType([*FEEDS[name], *optional]))
 
 
-def _read_with_plain_names(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_csv_as_text(spark, path)
-    return rows.toDF(*(column.lower().replace(" ", "_") for column in rows.columns))
+def _read_by_header(spark: SparkSession, path: str, headers: dict[str, tuple[str, ...]]) -> list[DataFrame]:
+    """One frame per distinct header. Spark would apply one header to all files, by position."""
+    files: dict[tuple[str, ...], list[str]] = {}
+    for uri, header in headers.items():
+        files.setdefault(header, []).append(uri)
+    return [read_csv_as_text(spark, path, uris, _plain_names(header)) for header, uris in files.items()]
+
+
+def _plain_names(header: tuple[str, ...]) -> list[str]:
+    """A name that is empty, or that an earlier column has, gets its column's number."""
+    names = [name.lower().replace(" ", "_") for name in header]
+    return [name if name and names.index(name) == n else f"{name}_{n}" for n, name in enumerate(names)]
+
+
+def _stacked(spark: SparkSession, schema: StructType, parts: list[DataFrame]) -> DataFrame:
+    nothing = spark.createDataFrame([], schema).limit(0)
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts, nothing)
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,8 +1,15 @@
 """CSV and JSON outputs for dashboards and spreadsheets. Each output is a folder of part files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tickerloom.sources.filesystem import matching_paths
 
 # Quotes are doubled rather than backslash-escaped, and blanks and line breaks inside values are kept.
 CSV_DIALECT = {
@@ -22,15 +29,22 @@ RECORDS_PER_FILE = 2_000_000
 _NEVER_WRITTEN = "\ufdd0"
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, values: Collection[str] = ()) -> None:
     """Overwrite a headed CSV output, with nulls as empty fields.
 
-    With ``partition_by`` there is a subfolder per value, and only those that get rows are replaced.
+    With ``partition_by`` there is a subfolder per value. Only those that get rows are replaced, and those of
+    the given ``values``, which hold just the header if they get none.
     """
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "DYNAMIC")
+    folders = [f"{path}/{partition_by}={value}" for value in values]
+    files_before = {folder: matching_paths(rows.sparkSession, f"{folder}/part-*") for folder in folders}
     writer.csv(path, mode="overwrite")
+    for folder, files in files_before.items():
+        # Every write names its files anew.
+        if matching_paths(rows.sparkSession, f"{folder}/part-*") == files:
+            write_csv(rows.limit(0), folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, empty_as_null: bool = True) -> DataFrame:
@@ -42,15 +56,46 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, empty_as_null:
     return reader.csv(path, nullValue="" if empty_as_null else _NEVER_WRITTEN)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with any line ending into one text column per name in their header."""
+def csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """The names in the header of each CSV file at ``path`` by its URI, the longest unchanged file first."""
+
+    def names_in(uri: str, first_line: str) -> tuple[str, ...]:
+        if first_line.count('"') % 2:
+            # A quoted line break: the header goes on beyond its first line.
+            return tuple(_text_reader(spark).csv(_as_pattern(uri)).columns)
+        return tuple(next(csv.reader([first_line])))
+
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    files = (
+        lines.select("value", "_metadata.*", F.monotonically_increasing_id().alias("line"))
+        .groupBy(F.unix_micros("file_modification_time"), "file_path")
+        .agg(F.min_by("value", F.when(F.trim("value") != "", F.col("line"))).alias("first_line"))
+        .where("first_line IS NOT NULL")
+    )
+    return {uri: names_in(uri, first_line) for _, uri, first_line in sorted(files.collect())}
+
+
+def read_csv_as_text(spark: SparkSession, path: str, uris: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Read some headed files at ``path``, with any line ending, into text columns of the given names."""
+    reader = _text_reader(spark).schema(StructType([StructField(name, StringType()) for name in names]))
+    if matching_paths(spark, f"{path}/*=*"):
+        reader = reader.option("basePath", path)
+    return reader.csv(list(map(_as_pattern, uris)))
+
+
+def _text_reader(spark: SparkSession) -> DataFrameReader:
     dialect = {option: value for option, value in CSV_DIALECT.items() if option != "lineSep"}
-    return spark.read.options(**dialect, multiLine=True, nullValue=_NEVER_WRITTEN).csv(path)
+    return spark.read.options(**dialect, multiLine=True, nullValue=_NEVER_WRITTEN)
+
+
+def _as_pattern(uri: str) -> str:
+    """The glob that matches just this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def publish_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish_csv(rows: DataFrame, path: str, partition_by: str | None = None, values: Collection[str] = ()) -> DataFrame:
     """Write a CSV output and return exactly what its files hold."""
-    write_csv(rows, path, partition_by)
+    write_csv(rows, path, partition_by, values)
     return read_csv(rows.sparkSession, path, rows.schema, empty_as_null=False)
 
 
