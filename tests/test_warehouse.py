@@ -3,6 +3,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
@@ -38,7 +39,7 @@ def folder(data) -> str:
 
 
 def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "with blank"))
+    table = VersionedTable(spark, str(tmp_path / "with blank"), spark.range(0).schema, part="id % 2")
     table.replace(spark.range(2))
     table.append(spark.range(2, 4))
 
@@ -47,8 +48,8 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path):
     assert values(rows_of(table.read(), "id"), "id") == [0, 1, 2, 3]
 
     table.append(spark.range(4, 5))
-    table.revise_appended(lambda rows: rows.selectExpr("id * 10 AS id"), spark.range(0).schema)
-    assert values(rows_of(table.read(), "id"), "id") == [0, 1, 20, 30, 40]
+    table.replace_parts(table.read(parts=[0]).selectExpr("id * 10 AS id"))
+    assert values(rows_of(table.read(), "id"), "id") == [0, 1, 3, 20, 40]
 
     table.replace(table.read().where("id > 30"))
     assert values(rows_of(table.read()), "id") == [40]
@@ -106,6 +107,16 @@ def test_sync_exports_the_merged_tables_and_retiring_prunes_them(spark, folder):
     assert values(again, "ticker", "rows_before", "rows_after") == [("NEW", 1, 1)] * 3
 
 
+def test_retiring_keeps_every_written_column(spark, folder, out_dir):
+    warehouse.load_warehouse(spark, folder, out_dir)
+    before = keyed(Tables(spark, out_dir).read("financial_statements", as_written=True), "ticker")
+
+    warehouse.retire_tickers(spark, folder, out_dir)
+
+    assert len(before["NEW"]) == 41
+    assert rows_of(Tables(spark, out_dir).read("financial_statements", as_written=True)) == [before["NEW"]]
+
+
 def test_csv_keeps_every_kind_of_text(spark, out_dir):
     texts = [None, "", "a\r\nb", "a\rb", " x ", '"', '""', "\\", 'x\\"', "a,b", "#x", "\t", "null", "商会😀", "y" * 50_000]
     companies = frame(spark, "companies", [{"ticker": text, "currency": text} for text in texts])
@@ -130,20 +141,36 @@ def test_mirroring_twice_adds_no_rows(spark, folder):
     assert values(once, "row_count") == [1] * 4
 
 
-def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch):
+def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch, caplog):
     save = DataFrameWriter.save
 
     def save_twice(writer, **options):
-        monkeypatch.undo()
         save(writer, **options)
-        save(writer.mode("append"))
-        writer.mode("overwrite")
+        if not writer._df.isEmpty():
+            monkeypatch.undo()
+            save(writer, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice)
     database = configured_database(spark)
-    database.overwrite("stock_prices", frame(spark, "stock_prices", bars("A", [1, 2, 3])))
+    database.mirror({"stock_prices": frame(spark, "stock_prices", bars("A", [1, 2, 3]))})
+
+    assert "holds 6 rows of stock_prices" in caplog.text
+    assert values(rows_of(database.read(spark, "stock_prices", "date"), "date"), "close") == [1, 2, 3]
+
+
+def test_mirroring_keeps_the_columns_and_keys_of_existing_tables(spark, data):
+    folder, database = data(companies=[{"ticker": "A"}], stock_prices=bars("A", range(9))), configured_database(spark)
+    warehouse.database_mirror(spark, folder, database)
+    database.execute(spark, 'ALTER TABLE companies ADD UNIQUE ("ticker")')
+    database.execute(spark, 'ALTER TABLE stock_prices ADD FOREIGN KEY ("ticker") REFERENCES companies ("ticker")')
+
+    warehouse.database_mirror(spark, folder, database)
 
-    assert values(rows_of(database.read(spark, "stock_prices"), "date"), "close") == [1, 2, 3]
+    prices = database.read(spark, "stock_prices", split_by="date")
+    assert prices.columns == TABLES["stock_prices"].names
+    assert (prices.count(), prices.rdd.getNumPartitions()) == (9, database.connections)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute(spark, "DELETE FROM companies")
 
 
 def test_a_table_that_others_wrote_is_read_in_ranges_of_its_own_id(spark):

@@ -115,3 +115,8 @@ STATEMENT_FEEDS = ["raw_financials", "raw_financials_quarterly"]
 
 # The warehouse, parents before the facts that point to them.
 STORED_KEYS = {"companies": COMPANY_KEY, "stock_prices": PRICE_KEY, "financial_statements": STATEMENT_KEY}
+
+# How written tables are cut into parts, as SQL. A night's bars fall into one or two months, and a night's
+# reports and profiles belong to few tickers.
+BY_MONTH = "100 * year(date) + month(date)"
+BY_TICKER = "pmod(hash(ticker), 16)"

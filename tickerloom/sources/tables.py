@@ -1,12 +1,15 @@
 """The data folder: landed vendor feeds, the stored tables and the settings tables."""
 
 import logging
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickerloom.schemas import FEEDS, OPTIONAL_PRICE_COLUMNS, STATEMENT_FEEDS, TABLES
+from tickerloom.schemas import BY_MONTH, BY_TICKER, FEEDS, OPTIONAL_PRICE_COLUMNS, STATEMENT_FEEDS, STORED_KEYS, TABLES
 from tickerloom.sources.csv_inputs import csv_file_name, read_csv_feed, read_csv_table
 from tickerloom.sources.filesystem import has_data
 from tickerloom.sources.versioned import VersionedTable
@@ -14,6 +17,10 @@ from tickerloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+# Spark reads a column's existence default from files that lack the column. That tells them from a vendor's nulls.
+_NOT_IN_FILE = -sys.float_info.max
+_ADJUSTED_CLOSE = StructField("adj_close", DoubleType(), metadata={"EXISTS_DEFAULT": f"{_NOT_IN_FILE}D"})
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -34,15 +41,19 @@ class Tables:
 
     def versioned(self, name: str) -> VersionedTable:
         """The place where jobs write a table."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+        part = BY_MONTH if name == "stock_prices" else BY_TICKER
+        return VersionedTable(self.spark, f"{self.folder}/{name}", TABLES[name], part, STORED_KEYS.get(name, ()))
+
+    def read(self, name: str, beside: DataFrame | None = None, as_written: bool = False) -> DataFrame:
+        """A stored or settings table with its declared columns, or ``as_written`` with all that it has.
 
-    def read(self, name: str) -> DataFrame:
-        """A stored or settings table with its declared columns."""
+        Given rows to go ``beside``, parts of a written table that cannot hold any of their keys are left out.
+        """
         table = self.versioned(name)
         if table.exists():
-            return table.read(TABLES[name])
+            return table.read(None if as_written else TABLES[name], None if beside is None else table.parts_of(beside))
         if self.base is not None:
-            return self.base.read(name)
+            return self.base.read(name, beside, as_written)
         if path := self._only_as_csv(name):
             return read_csv_table(self.spark, path, name)
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
@@ -51,6 +62,14 @@ class Tables:
         """Make ``rows`` the table's new content."""
         self.versioned(name).replace(rows)
 
+    def revise(self, name: str, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the parts that ``incoming`` touches as ``merge`` makes them from their rows.
+
+        The first write to this folder has to cover the whole table.
+        """
+        table = self.versioned(name)
+        table.replace_parts(merge(self.read(name, beside=incoming if table.exists() else None)))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Only the first write to this folder copies the earlier ones."""
         table = self.versioned(name)
@@ -63,7 +82,7 @@ class Tables:
         schema = self._landed_schema(name)
         if schema is None:
             return self.spark.createDataFrame([], FEEDS[name]).limit(0)
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return _with_adjusted_close(self.spark.read.schema(schema).parquet(self._path(name)), schema)
 
     def statement_feeds(self) -> list[DataFrame]:
         """The annual and the quarterly statement feed."""
@@ -71,11 +90,12 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of its landed Parquet files."""
-        reader = self.spark.readStream.schema(self._landed_schema(name) or FEEDS[name])
+        schema = self._landed_schema(name) or FEEDS[name]
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file, or a folder that is still to come, only as a glob.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return _with_adjusted_close(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), schema)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -86,7 +106,7 @@ class Tables:
         return path if has_data(self.spark, path) and not has_data(self.spark, self._path(name)) else None
 
     def _landed_schema(self, name: str) -> StructType | None:
-        """A feed's declared columns, plus the optional ones that its files have."""
+        """A feed's declared columns, plus the optional ones that any of its files has."""
         path = self._path(name)
         if not has_data(self.spark, path):
             log.warning("Skipping the feed %s: there is nothing at %s.", name, path)
@@ -94,11 +114,20 @@ class Tables:
         if name in STATEMENT_FEEDS:
             return self.spark.read.option("mergeSchema", True).parquet(path).schema
         if name == "raw_prices":
-            found = self.spark.read.parquet(path).schema
-            return StructType([*FEEDS[name], *(f for f in found if f.name in OPTIONAL_PRICE_COLUMNS)])
+            found = self.spark.read.option("mergeSchema", True).parquet(path).schema
+            optional = (found[column] for column in OPTIONAL_PRICE_COLUMNS if column in found.names)
+            return StructType([*FEEDS[name], *(_ADJUSTED_CLOSE if f.name == "adj_close" else f for f in optional)])
         return FEEDS[name]
 
 
+def _with_adjusted_close(feed: DataFrame, schema: StructType) -> DataFrame:
+    """In rows from files without an adjusted close, the close stands in."""
+    if _ADJUSTED_CLOSE not in schema.fields:
+        return feed
+    adjusted = F.col("adj_close")
+    return feed.withColumn("adj_close", F.when(adjusted == _NOT_IN_FILE, F.col("close")).otherwise(adjusted))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored or settings table of a data folder."""
     return Tables(spark, folder).read(name)

@@ -1,75 +1,89 @@
-"""Parquet tables that a stopped job cannot leave half changed.
+"""Partitioned Parquet tables that a stopped job cannot leave half changed.
 
-Every write goes to a new subfolder named ``<first>-<last>``: it is write number ``last`` and stands
-in for all writes from ``first`` on. It counts only once Spark has marked it with ``_SUCCESS``, so
-readers see the table before a write or after it, never in between. Superseded folders are left
-for the storage's retention rules, because running queries may still be reading them.
+Every write goes to a new subfolder named ``<number>-<kind>``, with a folder for each part that it has rows for.
+It counts only once Spark has marked it with ``_SUCCESS``, so readers see the table before a write or after it,
+never in between. Superseded folders are left for the storage's retention rules, because running queries may
+still be reading them.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.sources.filesystem import matching_paths
 
-
-class Write(NamedTuple):
-    """A finished write. Sorting puts the newest last."""
-
-    last: int
-    first: int
-    path: str
+# What a write supersedes: the whole table, the parts that it has rows for, or nothing.
+WHOLE, PARTS, ADDED = "whole", "parts", "added"
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """A table under ``folder`` with one writer at a time."""
+    """A table under ``folder`` with one writer at a time.
+
+    ``part`` is SQL for the whole number that files a row. Files are sorted by ``order``, so lookups can skip most
+    of each. ``declared`` has the columns of the table while it has no rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    folder: str
+    declared: StructType
+    part: str = "0"
+    order: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_writes())
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows."""
-        return self._read(self._live_writes(), schema)
+        return bool(self._finished_writes())
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which some rows belong."""
+        return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
+
+    def read(self, schema: StructType | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the given parts, or of all. Without a schema, with every column that was written."""
+        folders = self._live_folders()
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], schema or self.declared).limit(0)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        return reader.parquet(*folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of the whole table."""
-        self._write(rows, superseded=self._live_writes())
+        self._write(rows, WHOLE)
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of the parts to which they belong, and leave all others alone."""
+        self._write(rows, PARTS)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
-        self._write(rows, superseded=[])
-
-    def revise_appended(self, revise: Callable[[DataFrame], DataFrame], schema: StructType) -> None:
-        """Rewrite all that was appended since the last ``replace`` as one write, changed by ``revise``."""
-        appended = self._live_writes()[:-1]
-        self._write(revise(self._read(appended, schema)), superseded=appended)
-
-    def _read(self, writes: list[Write], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(write.path for write in writes))
-
-    def _write(self, rows: DataFrame, superseded: list[Write]) -> None:
-        last = max((write.last + 1 for write in self._live_writes()), default=0)
-        first = min((write.first for write in superseded), default=last)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{first:08d}-{last:08d}", mode="overwrite")
-
-    def _live_writes(self) -> list[Write]:
-        """The finished writes that nothing has superseded, newest first."""
-        finished = []
-        for marker in matching_paths(self.spark, f"{self.folder}/[0-9]*-[0-9]*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            first, last = path.rpartition("/")[2].split("-")
-            finished.append(Write(int(last), int(first), path))
-        live = []
-        for write in sorted(finished, reverse=True):
-            if not live or write.last < live[-1].first:
-                live.append(write)
+        self._write(rows, ADDED)
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        number = max((int(name.split("-")[0]) + 1 for name in self._finished_writes()), default=0)
+        filed = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        writer = filed.sortWithinPartitions("part", *self.order).write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "STATIC").parquet(f"{self.folder}/{number:08d}-{kind}", "overwrite")
+
+    def _finished_writes(self) -> list[str]:
+        """Their folder names, newest first."""
+        markers = matching_paths(self.spark, f"{self.folder}/[0-9]*-*/_SUCCESS")
+        return sorted((marker.split("/")[-2] for marker in markers), reverse=True)
+
+    def _live_folders(self) -> list[str]:
+        """The part folders that nothing has superseded."""
+        live, replaced = [], set()
+        for name in self._finished_writes():
+            folders = {path.rpartition("/")[2]: path for path in matching_paths(self.spark, f"{self.folder}/{name}/*=*")}
+            live += [path for part, path in folders.items() if part not in replaced]
+            if name.endswith(WHOLE):
+                break
+            if name.endswith(PARTS):
+                replaced.update(folders)
         return live

@@ -90,10 +90,10 @@ def stream_statement_upserts(
     """Keep statements and ratios current as reports land; returns the reports that the feeds touched."""
     streams = FeedStreams(spark, data_dir, out_dir, files_per_batch)
     streams.merge_statements()
-    statements = streams.warehouse.versioned("financial_statements").read()
-    return statements.where("deliveries > 0").select(
+    return sinks.streamed_reports(streams.warehouse).selectExpr(
         *STATEMENT_KEY,
-        "row_id", "deliveries", "was_stored", "revenue", "net_income", "total_equity", "net_margin", "roe",
+        "row_id", "deliveries", "was_stored", "revenue", "net_income", "total_equity",
+        "feed_net_margin AS net_margin", "feed_roe AS roe",
     )
 
 
@@ -103,4 +103,4 @@ def stream_price_facts(
     """Keep each ticker's newest close, daily change, averages and signal current; returns them."""
     streams = FeedStreams(spark, data_dir, out_dir, files_per_batch)
     streams.merge_prices(with_facts=True)
-    return streams.warehouse.versioned(sinks.PRICE_FACTS).read()
+    return sinks.current_price_facts(streams.warehouse)

@@ -2,19 +2,21 @@
 
 There is no watermark and no state store: the tables themselves hold what a later batch needs to
 know, so no row is ever too late. Every sink gives the same table however the feed is cut into
-batches, in whatever order they come, and if a batch is run again after a stop.
+batches, in whatever order they come, and if a batch is run again after a stop. A batch reads and
+writes only the parts of a table that it touches: months of the prices, and buckets of tickers elsewhere.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tickerloom.operators import merges, price_facts
 from tickerloom.operators.cleaning import to_stored_types
 from tickerloom.operators.keys import keep_tickers, last_per_key, stack
-from tickerloom.operators.ratios import feed_ratio, unrounded_ratio, with_derived_figures
-from tickerloom.schemas import COMPANY_KEY, PRICE_KEY, STATEMENT_KEY, TABLES
+from tickerloom.operators.ratios import feed_ratio, stored_ratio, with_derived_figures
+from tickerloom.schemas import BY_MONTH, BY_TICKER, COMPANY_KEY, PRICE_KEY, STATEMENT_KEY, TABLES
 from tickerloom.sources.tables import Tables
+from tickerloom.sources.versioned import VersionedTable
 from tickerloom.workspace import checkpoint
 
 # Bars from the feed keep their place in it. In bars that were stored before, both columns are null.
@@ -22,71 +24,113 @@ TRACED_BARS = StructType(
     [*TABLES["stock_prices"], StructField("row_id", LongType()), StructField("run_at", TimestampType())]
 )
 
+# What streamed reports have besides the stored columns. It is all null in reports that no stream has touched.
+REPORT_TRACES = (
+    "row_id long, feed_rank int, batch_id long, deliveries long, was_stored boolean, "
+    "feed_net_margin double, feed_roe double"
+)
+
 PRICE_FACTS = "price_facts"
 FACT_COLUMNS = ["ticker", "bar_count", "date", "close", "change_1d_pct", "ma20", "ma50", "ma_signal"]
+FACT_DEPTH = 50
+
+_FACT_STATE = (
+    "ticker string, bar_count long, date date, close decimal(15, 4), change_1d_pct double, ma20 double, ma50 double, "
+    "ma_signal string, months array<struct<month: int, closes: long>>"
+)
 
 
 def start_table(warehouse: Tables, name: str) -> None:
     """Write the table that a stream starts from, unless an earlier run left one."""
-    if warehouse.versioned(name).exists():
+    table = _facts_table(warehouse) if name == PRICE_FACTS else warehouse.versioned(name)
+    if table.exists():
         return
     if name == PRICE_FACTS:
-        warehouse.replace(name, _facts(warehouse.read("stock_prices")))
+        prices = warehouse.read("stock_prices")
+        table.replace(_facts(prices, _monthly_counts(prices)))
     elif name == "financial_statements":
-        warehouse.replace(name, _traced_statements(warehouse.read(name)))
+        table.replace(with_derived_figures(warehouse.read(name), stored_ratio))
     else:
-        warehouse.replace(name, warehouse.read(name))
+        table.replace(warehouse.read(name))
 
 
 def merge_profiles(warehouse: Tables, profiles: DataFrame) -> None:
     """Insert new companies and refresh known ones."""
-    table = warehouse.versioned("companies")
-    table.replace(merges.upsert_companies(table.read(), profiles))
+    table, profiles = warehouse.versioned("companies"), checkpoint(profiles)
+    table.replace_parts(merges.upsert_companies(table.read(parts=table.parts_of(profiles)), profiles))
 
 
 def merge_bars(warehouse: Tables, bars: DataFrame) -> None:
     """Add unseen bars, from a batch that ``merges.first_bars`` has reduced to one per key.
 
     Normally this only appends. When a bar that landed earlier than an added one arrives after it,
-    the appended bars are rewritten; the bulk of the table is still left alone.
+    the months that change are rewritten.
     """
     table = warehouse.versioned("stock_prices")
-    in_range = table.read(TRACED_BARS).where(F.col("date") >= bars.agg(F.min("date")).scalar())
-    held = in_range.selectExpr(*PRICE_KEY, "true AS is_held", "row_id AS held_row_id")
+    stored = table.read(TRACED_BARS, table.parts_of(bars))
+    held = stored.selectExpr(*PRICE_KEY, "true AS is_held", "row_id AS held_row_id")
     accepted = bars.join(held, PRICE_KEY, "left").where("is_held IS NULL OR row_id < held_row_id")
     changes = checkpoint(to_stored_types(accepted))
     if changes.where("is_held").isEmpty():
-        table.append(changes.select(*TRACED_BARS.names).sortWithinPartitions(*PRICE_KEY))
+        table.append(changes.select(*TRACED_BARS.names))
     else:
-        table.revise_appended(lambda added: merges.replace_by_key(added, changes, PRICE_KEY), TRACED_BARS)
+        table.replace_parts(merges.replace_by_key(table.read(TRACED_BARS, table.parts_of(changes)), changes, PRICE_KEY))
 
 
 def refresh_price_facts(warehouse: Tables, bars: DataFrame) -> None:
-    """Recompute the facts of the tickers in a merged batch, and carry the others over."""
-    table = warehouse.versioned(PRICE_FACTS)
-    touched = bars.select("ticker").distinct()
-    fresh = _facts(keep_tickers(warehouse.read("stock_prices"), touched))
-    table.replace(merges.unseen(table.read(fresh.schema), touched, COMPANY_KEY).unionByName(fresh))
+    """Recompute the facts of the tickers in a merged batch.
+
+    The table keeps each ticker's number of closes by month. The batch's months are counted again, and the counts
+    then say which few months hold the newest closes. No other month is read.
+    """
+    table, prices = _facts_table(warehouse), warehouse.versioned("stock_prices")
+    held, months = table.read(table.declared, table.parts_of(bars)), prices.parts_of(bars)
+    unchanged = keep_tickers(held, bars).select("ticker", F.inline("months")).where(~F.col("month").isin(months))
+    recounted = _monthly_counts(keep_tickers(prices.read(prices.declared, months), bars))
+    counts = checkpoint(unchanged.unionByName(recounted))
+
+    newer = F.sum("closes").over(Window.partitionBy("ticker").orderBy(F.desc("month"))) - F.col("closes")
+    needed = counts.withColumn("newer", newer).where(F.col("newer") < FACT_DEPTH).select("month").distinct()
+    recent = prices.read(prices.declared, [month for (month,) in needed.collect()])
+    fresh = _facts(keep_tickers(recent, bars), counts)
+    table.replace_parts(merges.unseen(held, bars.select("ticker").distinct(), COMPANY_KEY).unionByName(fresh))
+
+
+def current_price_facts(warehouse: Tables) -> DataFrame:
+    """The facts of the tickers that have enough bars for any."""
+    table = _facts_table(warehouse)
+    return table.read(table.declared).where(F.col("bar_count") > price_facts.TOO_FEW_BARS).select(*FACT_COLUMNS)
 
 
-def _facts(prices: DataFrame) -> DataFrame:
-    """Only each ticker's newest 50 closes and a count are shuffled, not its history."""
-    counts = prices.groupBy("ticker").agg(F.count("close").alias("bar_count"))
-    facts = price_facts.price_facts(price_facts.recent_closes(prices, depth=50))
-    return facts.drop("bar_count").join(counts, "ticker").select(*FACT_COLUMNS)
+def _facts_table(warehouse: Tables) -> VersionedTable:
+    folder = f"{warehouse.folder}/{PRICE_FACTS}"
+    return VersionedTable(warehouse.spark, folder, StructType.fromDDL(_FACT_STATE), BY_TICKER, COMPANY_KEY)
+
+
+def _monthly_counts(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("ticker", F.expr(BY_MONTH).alias("month")).agg(F.count("close").alias("closes"))
+
+
+def _facts(recent: DataFrame, counts: DataFrame) -> DataFrame:
+    """A row for every ticker with monthly counts. Only its newest closes are shuffled, not its history."""
+    months = F.sort_array(F.collect_list(F.struct("month", "closes"))).alias("months")
+    totals = counts.groupBy("ticker").agg(F.sum("closes").alias("bar_count"), months)
+    facts = price_facts.price_facts(price_facts.recent_closes(recent, FACT_DEPTH))
+    return totals.join(facts.drop("bar_count"), "ticker", "left").select(*FACT_COLUMNS, "months")
 
 
 def merge_reports(warehouse: Tables, reports: DataFrame, batch_id: int) -> None:
     """Let the last-landed report of each key stand, and count how often the key was delivered.
 
-    Rows remember the last batch that touched them, so a batch that is run again is not counted twice.
+    Ratios are stored as the batch load stores them. Rows remember the last batch that touched them, so a batch
+    that is run again is not counted twice.
     """
     table = warehouse.versioned("financial_statements")
-    held = _traced_statements(table.read())
+    traces = {"batch_id": F.lit(batch_id), **{f"feed_{name}": feed_ratio(name) for name in ("net_margin", "roe")}}
+    incoming = checkpoint(to_stored_types(merges.last_reports(reports).withColumns(traces)))
+    held = table.read(_traced_reports(), table.parts_of(incoming)).fillna({"deliveries": 0, "was_stored": True})
     if not held.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    delivered = to_stored_types(with_derived_figures(merges.last_reports(reports), feed_ratio))
-    incoming = checkpoint(delivered.withColumn("batch_id", F.lit(batch_id)))
     touched = last_per_key(
         stack([held.join(incoming, STATEMENT_KEY, "left_semi"), incoming]),
         STATEMENT_KEY,
@@ -95,18 +139,14 @@ def merge_reports(warehouse: Tables, reports: DataFrame, batch_id: int) -> None:
         was_stored=F.count_if("was_stored") > 0,
         batch_id=F.max("batch_id"),
     )
-    table.replace(merges.unseen(held, incoming, STATEMENT_KEY).unionByName(touched.select(*held.columns)))
-
-
-def _traced_statements(statements: DataFrame) -> DataFrame:
-    """Stored statements with ratios and the stream's bookkeeping columns, if they lack them."""
-    if "deliveries" in statements.columns:
-        return statements
-    return with_derived_figures(statements, unrounded_ratio).selectExpr(
-        "*",
-        "bigint(NULL) AS row_id",
-        "int(NULL) AS feed_rank",
-        "bigint(NULL) AS batch_id",
-        "0L AS deliveries",
-        "true AS was_stored",
-    )
+    merged = merges.unseen(held, incoming, STATEMENT_KEY).unionByName(touched.select(*held.columns))
+    table.replace_parts(with_derived_figures(merged, stored_ratio))
+
+
+def streamed_reports(warehouse: Tables) -> DataFrame:
+    """The reports that a stream has delivered, with its traces."""
+    return warehouse.versioned("financial_statements").read(_traced_reports()).where("deliveries > 0")
+
+
+def _traced_reports() -> StructType:
+    return StructType([*TABLES["financial_statements"], *StructType.fromDDL(REPORT_TRACES)])
