@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import csv_records, keyed, landed, night, rows_of, values, write_tables
+from tests.helpers import csv_records, keyed, land, landed, night, rows_of, values, write_tables
 from tickerloom.plans import ingest, quality
+from tickerloom.streaming import refresh
 
 DAY = "2025-12-31"
 
@@ -19,6 +20,7 @@ def cells(ticker: str, *entries: tuple[str, str, float | None], run: int = 1) ->
 def test_the_first_valid_profile_wins_and_broken_ones_are_passed_over(spark, data, out_dir):
     # The damaged payloads are made up for the test.
     broken = ['{"longName": "Cut', "{'longName': 'x'}", '{"longName": "x"}]', "{},{}", '{"a": NaN}', "[{}]", None]
+    broken += [f'{{"longName": "x"}}{rest}' for rest in ("]} junk", '],"k":[1', ',"is_whole":true}', ',"k":1')]
     payloads = [*broken, '{"sector": "Caf\\u00e9, \\"Bar\\"\\n", "longname": "x"}', '{"longName": "Fuller"}']
     folder = data(raw_profiles=[landed(row_id, "A", payload=text) for row_id, text in enumerate(payloads)])
 
@@ -40,6 +42,17 @@ def test_a_feed_keeps_its_own_adjusted_close(spark, data, out_dir):
     assert values(csv_records(f"{out_dir}/stock_prices.csv"), "adj_close") == ["9.5", ""]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_close_stands_in_only_for_files_without_an_adjusted_close(spark, data, out_dir, order):
+    adjusted = [landed(1, "A", date=DAY, close=10.0, adj_close=5.0), landed(2, "B", date=DAY, close=7.0, adj_close=None)]
+    first, second = [adjusted, [landed(3, "C", date=DAY, close=8.0)]][::order]
+    folder = data(raw_prices=first)
+    land(folder, "raw_prices", second)
+
+    for job in (ingest.clean_prices, refresh.stream_price_merge):
+        assert values(rows_of(job(spark, folder, out_dir), "ticker"), "adj_close") == [5, None, 8]
+
+
 def test_an_absent_feed_is_skipped_and_absent_columns_get_defaults(spark, data, out_dir, caplog):
     feed = [landed(1, "A", date=DAY, total_revenue=50.0, net_receivables=None, receivables=5.0, operating_income=9.0)]
 
@@ -84,6 +97,35 @@ def test_landing_a_run_again_replaces_that_run_only(spark, tmp_path, out_dir):
     assert values(csv_records(second), "close") == ["2.0"]
 
 
+def test_every_run_gets_four_outputs_and_a_rerun_leaves_nothing_stale(spark, tmp_path, out_dir):
+    tracked, profile = [{"ticker": "A", "is_bank": False}], landed(1, "A", payload="{}")
+    first = write_tables(tmp_path / "a", raw_prices=[landed(1, "A", close=1.0)], tracked_tickers=tracked)
+    again = write_tables(tmp_path / "b", raw_profiles=[profile, profile], tracked_tickers=tracked)
+
+    ingest.land_vendor_feeds(spark, first, out_dir)
+    listing = rows_of(ingest.land_vendor_feeds(spark, again, out_dir))
+
+    assert values(listing, "file_name", "record_count") == [("raw_companies.csv", 1)]
+    files = list(Path(out_dir).glob("*/nightly_run=20260301T220000.000000Z/part-*.csv"))
+    assert len({file.parent for file in files}) == 4 and all("ticker" in file.read_text() for file in files)
+
+
+def test_one_tickers_flood_of_labels_stops_nobody_and_loses_nothing(spark, data, out_dir, caplog):
+    sheets = [("income", "Total Revenue", 5), ("balance", "Goodwill", 6), ("cashflow", "Operating Cash Flow", 7)]
+    # The bad download is made up for the test.
+    feed = cells("A", *sheets) + cells("Z", *sheets, *(("income", f"Junk {n}", n) for n in range(10_002)))
+    folder = data(raw_statement_cells=feed, tracked_tickers=[{"ticker": t, "is_bank": False} for t in "AZ"])
+
+    listing = rows_of(ingest.land_vendor_feeds(spark, folder, out_dir), "ticker")
+
+    assert values(listing, "file_name", "ticker") == [("raw_financials.csv", "A"), ("raw_financials.csv", "Z")]
+    records = csv_records(f"{out_dir}/raw_financials.csv")
+    assert values(records, "total_revenue", "goodwill") == [("5.0", "6.0")] * 2 and "junk_1" not in records[0]
+    surplus = values(csv_records(f"{out_dir}/{ingest.SURPLUS_FILE}"), "ticker", "name", "amount")
+    assert sorted(surplus) == sorted(("Z", f"junk_{n}", f"{n}.0") for n in range(10_002))
+    assert "'Z': 10002" in caplog.text
+
+
 def test_feed_profile_is_close_to_the_exact_counts_and_ignores_repeats(spark, data, tmp_path):
     days = [f"2025-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 26)]
     feed = [landed(n, f"T{n // len(days)}", date=days[n % len(days)], close=1.0) for n in range(45_000)]

@@ -24,6 +24,9 @@ STANDARD_NAMES = """
     minority_interest_bal net_income_cf inventory_cf
 """.split()
 
+# A company's three sheets have a few hundred distinct labels at the very most.
+PLAUSIBLE_NAMES = 1000
+
 
 def assemble_reports(raw_cells: DataFrame) -> DataFrame:
     """One row per download and date text on its income sheet, with ``amounts`` as a map by name.
@@ -69,13 +72,30 @@ def _with_unique_names(cells: DataFrame) -> DataFrame:
     return cells.withColumn("name", suffixed_where(shared)).withColumn("name", suffixed_where(taken))
 
 
-def occurring_names(reports: DataFrame) -> list[str]:
-    """The standard names followed by all others that occur, within Spark's limit for pivoted columns."""
+def occurring_names(reports: DataFrame) -> tuple[list[str], bool]:
+    """The names that get a column, standard ones first, and whether those are all that occur.
+
+    A ticker with far more names than any statement has is a bad download and adds no columns. Beyond Spark's
+    limit for pivoted columns, the names that the fewest tickers use get none either.
+    """
     limit = int(reports.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = reports.select(F.explode(F.map_keys("amounts"))).distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"The statements use over {limit} labels; raise spark.sql.pivotMaxValues.")
-    return STANDARD_NAMES + sorted({name for (name,) in found}.difference(STANDARD_NAMES))
+    found = (
+        reports.select("ticker", F.explode(F.map_keys("amounts")).alias("name"))
+        .where(~F.col("name").isin(STANDARD_NAMES))
+        .distinct()
+        .withColumn("is_plausible", F.count("*").over(Window.partitionBy("ticker")) <= PLAUSIBLE_NAMES)
+        .groupBy("name")
+        .agg(F.count_if("is_plausible").alias("users"))
+        .orderBy(F.desc("users"), "name")
+        .take(limit + 1)
+    )
+    others = sorted(name for name, users in found[:limit] if users)
+    return STANDARD_NAMES + others, len(others) == len(found)
+
+
+def amounts_beyond(reports: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row for each amount that ``widen`` would leave out with these names."""
+    return reports.select(*REPORT, F.explode("amounts").alias("name", "amount")).where(~F.col("name").isin(*names))
 
 
 def widen(reports: DataFrame, names: Sequence[str] = STANDARD_NAMES) -> DataFrame:

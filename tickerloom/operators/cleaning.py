@@ -36,11 +36,17 @@ def computed_once(value: Column) -> Column:
 
 def parse_profiles(raw_profiles: DataFrame) -> DataFrame:
     """The feed rows whose payload is a valid JSON object, with its seven company fields as columns."""
-    # Spark's parser overlooks text that follows a complete value. Inside an array that is an error too.
-    wrapped = F.concat(F.lit('{"profiles":['), "payload", F.lit("]}"))
+
+    def parsed(before: str, after: str, schema: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), "payload", F.lit(after)), schema, STRICT_JSON)
+
+    # Spark's parser overlooks text that follows a complete value. Inside a wrapper that is an error, unless the
+    # text closes the wrapper itself, which no text can do to both an array and an object.
     fields = ", ".join(f"{key} string" for key in PROFILE_KEYS.values())
-    parsed = F.from_json(wrapped, f"profiles array<struct<{fields}>>", STRICT_JSON)
-    rows = raw_profiles.select("row_id", "run_at", "ticker", computed_once(parsed["profiles"]).alias("profiles"))
+    in_array = parsed('{"profiles":[', "]}", f"profiles array<struct<{fields}>>")
+    in_object = parsed('{"profile":', ',"is_whole":true}', "is_whole boolean")
+    profiles = F.when(in_object["is_whole"], in_array["profiles"])
+    rows = raw_profiles.select("row_id", "run_at", "ticker", computed_once(profiles).alias("profiles"))
     return rows.where("array_size(profiles) = 1 AND get(profiles, 0) IS NOT NULL").selectExpr(
         "row_id", "run_at", "ticker", *(f"profiles[0].{key} AS {name}" for name, key in PROFILE_KEYS.items())
     )

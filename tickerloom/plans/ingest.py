@@ -1,5 +1,6 @@
 """Landing and cleaning the vendor feeds."""
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -10,23 +11,28 @@ from tickerloom.functions.dates import from_utc_stamp, utc_stamp
 from tickerloom.operators import assembly, cleaning
 from tickerloom.operators.keys import keep_feed_tickers, keep_tickers, labelled, stack
 from tickerloom.schemas import ANNUAL, QUARTERLY, RUN_FOLDER
+from tickerloom.sources.filesystem import has_data
 from tickerloom.sources.tables import Tables
 from tickerloom.sources.text_files import publish_csv, write_csv
 from tickerloom.steps import run_together
 from tickerloom.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 STATEMENT_FILES = {ANNUAL: "raw_financials.csv", QUARTERLY: "raw_financials_quarterly.csv"}
+SURPLUS_FILE = "raw_financials_surplus.csv"
 
 
 def assemble_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join each download's three statement sheets into wide reports, and write them as CSV.
 
     The annual and the quarterly output have a column for every label that occurs; the returned rows
-    have the standard columns only.
+    have the standard columns only. The amounts of a download with a flood of labels are kept, one per
+    record, in ``raw_financials_surplus.csv``.
     """
     out_dir = output_folder(spark, "statements", out_dir)
     reports = checkpoint(assembly.assemble_reports(Tables(spark, data_dir).feed("raw_statement_cells")))
-    files = _statement_files(reports)
+    files = _statement_files(reports, out_dir)
     run_together(spark, {name: partial(write_csv, rows, f"{out_dir}/{name}") for name, rows in files.items()})
     return assembly.widen(reports)
 
@@ -40,38 +46,56 @@ def land_vendor_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 class Landed(NamedTuple):
-    """The records of each raw output by its name, and the assembled reports that went into two of them."""
+    """All records of each raw output by its name, the reports that were just assembled, and the runs just landed."""
 
     outputs: dict[str, DataFrame]
     reports: DataFrame
+    runs: list[str]
+
+    def fresh(self, name: str) -> DataFrame:
+        """The records of one output that were just landed, as feed rows."""
+        run = F.col(RUN_FOLDER)
+        return self.outputs[name].where(run.isin(self.runs) | run.isNull()).withColumn("run_at", from_utc_stamp(run))
 
 
 def land_feeds(tables: Tables, out_dir: str) -> Landed:
-    """Write the four raw outputs. Each has a subfolder per run; landing a run again replaces only those."""
+    """Write the four raw outputs. Each has a subfolder for every run; landing a run again replaces all of its own."""
     spark, tracked = tables.spark, tables.read("tracked_tickers")
+    profiles, prices, cells = map(tables.feed, ("raw_profiles", "raw_prices", "raw_statement_cells"))
+    moments = stack(feed.select("run_at") for feed in (profiles, prices, cells)).dropna().distinct()
+    runs = [run for (run,) in moments.select(utc_stamp(F.col("run_at"))).collect()]
 
     def land(name: str, rows: DataFrame) -> DataFrame:
         by_run = rows.withColumn(RUN_FOLDER, utc_stamp(F.col("run_at"))).drop("run_at")
-        return publish_csv(by_run, f"{out_dir}/{name}", partition_by=RUN_FOLDER)
+        return publish_csv(by_run, f"{out_dir}/{name}", RUN_FOLDER, runs)
 
-    def land_statements() -> Landed:
-        reports = checkpoint(keep_tickers(assembly.assemble_reports(tables.feed("raw_statement_cells")), tracked))
-        files = _statement_files(reports)
-        return Landed(run_together(spark, {name: partial(land, name, rows) for name, rows in files.items()}), reports)
+    def land_statements() -> tuple[dict[str, DataFrame], DataFrame]:
+        reports = checkpoint(keep_tickers(assembly.assemble_reports(cells), tracked))
+        files = _statement_files(reports, out_dir)
+        written = run_together(spark, {name: partial(land, name, rows) for name, rows in files.items()})
+        return {name: written[name] for name in STATEMENT_FILES.values()}, reports
 
     downloads = {
-        "raw_companies.csv": cleaning.parse_profiles(keep_feed_tickers(tables.feed("raw_profiles"), tracked)),
-        "raw_prices.csv": cleaning.priced_bars(keep_feed_tickers(tables.feed("raw_prices"), tracked)),
+        "raw_companies.csv": cleaning.parse_profiles(keep_feed_tickers(profiles, tracked)).distinct(),
+        "raw_prices.csv": cleaning.priced_bars(keep_feed_tickers(prices, tracked)),
     }
     steps = {name: partial(land, name, rows) for name, rows in downloads.items()}
     outputs = run_together(spark, {**steps, "statements": land_statements})
-    statements = outputs.pop("statements")
-    return Landed(outputs | statements.outputs, statements.reports)
-
-
-def _statement_files(reports: DataFrame) -> dict[str, DataFrame]:
-    wide = assembly.widen(reports, assembly.occurring_names(reports))
-    return {name: wide.where(F.col("report_period") == period) for period, name in STATEMENT_FILES.items()}
+    statements, reports = outputs.pop("statements")
+    return Landed(outputs | statements, reports, runs)
+
+
+def _statement_files(reports: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The rows of each statement output. That of surplus amounts exists only once there have been any."""
+    names, are_all = assembly.occurring_names(reports)
+    wide = assembly.widen(reports, names)
+    files = {name: wide.where(F.col("report_period") == period) for period, name in STATEMENT_FILES.items()}
+    if not are_all or has_data(reports.sparkSession, f"{out_dir}/{SURPLUS_FILE}"):
+        files[SURPLUS_FILE] = assembly.amounts_beyond(reports, names)
+    if not are_all:
+        worst = dict(files[SURPLUS_FILE].groupBy("ticker").count().orderBy(F.desc("count"), "ticker").take(10))
+        log.warning("Too many labels for columns; see %s. The most amounts there: %s.", SURPLUS_FILE, worst)
+    return files
 
 
 def clean_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,24 +29,29 @@ def refresh_dashboard_data(
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, "dashboards", out_dir)
     landed = ingest.land_feeds(tables, f"{out_dir}/raw")
-    cleaned = _publish_cleaned(tables, landed.reports, f"{out_dir}/cleaned")
+    cleaned = _publish_cleaned(tables, landed, f"{out_dir}/cleaned")
     _publish_insights(tables, cleaned, f"{out_dir}/cleaned", generated_at or datetime.now(UTC))
     return _published_per_ticker(*cleaned, tables.read("tracked_tickers"))
 
 
-def _publish_cleaned(tables: Tables, assembled: DataFrame, out_dir: str) -> list[DataFrame]:
-    """Write and return the tracked tickers' companies, prices and statements, one row per key."""
+def _publish_cleaned(tables: Tables, landed: ingest.Landed, out_dir: str) -> list[DataFrame]:
+    """Write and return the tracked tickers' companies, prices and statements, one row per key.
+
+    Prices come from the landed records, which are already free of copies and untracked tickers. The insights
+    read a few columns of each table several times, so they get it as Parquet and not from the CSV.
+    """
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        kept = staged(keep_tickers(rows, tables.read("tracked_tickers")), name)
+        kept = staged(rows, name)
         write_csv(kept, f"{out_dir}/{name}.csv")
         return kept
 
-    bars = merges.first_bars(cleaning.clean_prices(tables.feed("raw_prices")))
+    tracked, bars = tables.read("tracked_tickers"), cleaning.clean_prices(landed.fresh("raw_prices.csv"))
+    reports = keep_tickers(_newest_reports(tables, landed.reports), tracked)
     cleaned = {
-        "companies": cleaning.clean_companies(tables.feed("raw_profiles")),
-        "stock_prices": bars.select(*TABLES["stock_prices"].names),
-        "financial_statements": cleaning.published_statements(_newest_reports(tables, assembled)),
+        "companies": keep_tickers(cleaning.clean_companies(tables.feed("raw_profiles")), tracked),
+        "stock_prices": merges.first_bars(bars).select(*TABLES["stock_prices"].names),
+        "financial_statements": cleaning.published_statements(reports),
     }
     steps = {name: partial(publish, name, rows) for name, rows in cleaned.items()}
     return list(run_together(tables.spark, steps).values())
