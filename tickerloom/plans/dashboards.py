@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import fundamentals, insights, price_facts
 from tickerloom.operators.keys import labelled, stack
-from tickerloom.sources.language_model import PLACEHOLDER, CaptionWriter, configured_writer
+from tickerloom.sources.language_model import CaptionWriter, configured_writer, with_answers
 from tickerloom.sources.tables import read_table, read_tables
 from tickerloom.sources.text_files import write_json
 from tickerloom.steps import run_together
@@ -110,17 +110,17 @@ def model_written_captions(
 ) -> DataFrame:
     """Have a hosted language model reword every caption, and write both insight documents with its words.
 
-    The answers are written to ``model_captions`` at once, so that reading them again costs no
-    further requests. Where the model fails, or none is configured, a placeholder stands in.
+    Its answers are kept under ``model_answers``, so a later run with the same ``out_dir`` asks only about facts
+    that have changed. Where the model fails, or none is configured, the fixed wording stands in as a placeholder.
     """
     out_dir, generated_at = output_folder(spark, "insights", out_dir), generated_at or datetime.now(UTC)
-    facts = _facts_to_word(*read_tables(spark, data_dir, *STORED, "tracked_tickers"))
-    if writer := writer or configured_writer(spark):
-        answers = writer.caption(facts)
-    else:
-        log.warning("No language model is set in spark.tickerloom.captions.url; writing placeholders.")
-        answers = facts.withColumns({"caption": F.lit(PLACEHOLDER), "is_placeholder": F.lit(True)})
-    captions = write_and_read(answers, f"{out_dir}/model_captions")
+    facts = checkpoint(_facts_to_word(*read_tables(spark, data_dir, *STORED, "tracked_tickers")))
+    if not (writer := writer or configured_writer(spark)):
+        log.warning("No language model is set in spark.tickerloom.captions.url; new facts keep their fixed wording.")
+    worded = with_answers(facts, writer, f"{out_dir}/model_answers").selectExpr(
+        *facts.columns, "coalesce(answer, facts) AS caption", "answer IS NULL AS is_placeholder"
+    )
+    captions = write_and_read(worded, f"{out_dir}/model_captions")
     market = captions.where("dashboard = 'global'").withColumnRenamed("topic", "metric")
     company = captions.where("dashboard = 'company'").withColumnRenamed("topic", "ticker")
     write_json(insights.market_document(market, generated_at), f"{out_dir}/{MARKET_DOCUMENT}")

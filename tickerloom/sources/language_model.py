@@ -14,18 +14,23 @@ from http.client import HTTPException
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tickerloom.sources.versioned import VersionedTable
+from tickerloom.workspace import staged
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PLACEHOLDER = "No caption is available at the moment."
 INSTRUCTIONS = (
     "Reword these verified facts as a caption for an investor dashboard. Keep every ticker, figure and "
     "direction as given and add nothing. Answer in plain text, no longer than the facts."
 )
 RETRIED_STATUSES = {408, 429, 500, 502, 503, 504}
 
+ANSWERS = StructType([StructField("facts_sha256", StringType()), StructField("answer", StringType())])
+
 
 @dataclass(frozen=True)
 class ChatEndpoint:
@@ -49,11 +54,15 @@ class ChatEndpoint:
 
 @dataclass(frozen=True)
 class CaptionWriter:
-    """Calls ``ask`` from ``connections`` tasks, each of which keeps to its share of the rate limit."""
+    """Calls ``ask`` from ``connections`` tasks, each of which keeps to its share of the rate limit.
+
+    Answers are stored after about every ``requests_per_commit``, so a lost task or a stopped job repeats no more.
+    """
 
     ask: Callable[[str], str]
     requests_per_minute: float = 45
     connections: int = 4
+    requests_per_commit: int = 500
     attempts: int = 4
     backoff_seconds: float = 2
     sleep: Callable[[float], None] = time.sleep
@@ -78,20 +87,30 @@ class CaptionWriter:
             self.sleep(wait)
         return None
 
-    def caption(self, rows: DataFrame) -> DataFrame:
-        """Add ``caption`` and ``is_placeholder`` to rows that have their ``facts`` as text."""
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The answers to rows of ``facts_sha256`` and ``facts``. Where the model fails there is no row."""
 
-        def caption_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def answer_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                captions = [self.write(facts) for facts in batch["facts"]]
-                yield batch.assign(
-                    caption=[text or PLACEHOLDER for text in captions],
-                    is_placeholder=[text is None for text in captions],
-                )
-
-        added = [StructField("caption", StringType()), StructField("is_placeholder", BooleanType())]
-        lanes = rows.repartition(self.connections, *rows.columns)
-        return lanes.mapInPandas(caption_batches, StructType([*rows.schema, *added]))
+                yield batch.assign(answer=batch["facts"].map(self.write))[ANSWERS.names].dropna()
+
+        return questions.repartition(self.connections, "facts_sha256").mapInPandas(answer_batches, ANSWERS)
+
+
+def with_answers(rows: DataFrame, writer: CaptionWriter | None, folder: str) -> DataFrame:
+    """Add the model's ``answer`` to rows that have their ``facts`` as text; null where there is none.
+
+    Answers are kept in ``folder`` under a hash of the facts, and only facts that have none yet are sent.
+    """
+    store = VersionedTable(rows.sparkSession, folder, ANSWERS)
+    keyed = rows.withColumn("facts_sha256", F.sha2("facts", 256))
+    if writer:
+        new = keyed.select("facts_sha256", "facts").distinct().join(store.read(ANSWERS), "facts_sha256", "left_anti")
+        if commits := -(-new.count() // writer.requests_per_commit):
+            queue = staged(new.withColumn("commit", F.pmod(F.xxhash64("facts"), F.lit(commits))), "questions", "commit")
+            for commit in range(commits):
+                store.append(writer.answer(queue.where(F.col("commit") == commit)))
+    return keyed.join(store.read(ANSWERS), "facts_sha256", "left").select(*rows.columns, "answer")
 
 
 def configured_writer(spark: SparkSession) -> CaptionWriter | None:
