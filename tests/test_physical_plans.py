@@ -92,7 +92,25 @@ def test_table_wide_values_arrive_without_a_cross_join(spark, sample_dir, plan_o
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(query(spark, sample_dir))))
 
 
-@pytest.mark.parametrize("query", [reports.recent_prices, dashboards.trailing_changes, dashboards.metric_leaders])
+@pytest.mark.parametrize("query", [learning.chronological_split, dashboards.trailing_12m_returns])
+def test_a_result_that_is_needed_twice_does_not_scan_the_prices_again(spark, sample_dir, plan_of, query):
+    assert "stock_prices" not in plan_of(query(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.recent_prices,
+        dashboards.trailing_changes,
+        dashboards.metric_leaders,
+        indicators.quant_score,
+        indicators.forward_risk,
+        forecasts.stationarity,
+        forecasts.arima_order,
+        forecasts.arima_forecast,
+        forecasts.garch_volatility,
+    ],
+)
 def test_the_best_rows_of_a_group_are_cut_before_the_shuffle(spark, sample_dir, plan_of, query):
     assert "WindowGroupLimit Exchange" in " ".join(operators(plan_of(query(spark, sample_dir))))
 

@@ -7,6 +7,7 @@ from tickerloom.functions.numeric import TICKS_PER_UNIT, percent_change, to_tick
 from tickerloom.operators.keys import keep_tickers
 from tickerloom.operators.ranking import highest, lowest
 from tickerloom.operators.series import newest_rows
+from tickerloom.workspace import checkpoint
 
 # How many bars back each trailing change looks.
 CHANGE_LAGS = {"1d": 1, "1m": 20, "3m": 62, "12m": 251}
@@ -96,7 +97,7 @@ def trailing_returns(prices: DataFrame, tickers: DataFrame, months: int = 12) ->
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
     )
-    returns = (
+    returns = checkpoint(
         keep_tickers(spans, tickers)
         .where("first_date < last_date AND first_close > 0 AND last_close IS NOT NULL")
         .withColumn("return_pct", percent_change(to_ticks(F.col("last_close")), to_ticks(F.col("first_close"))))

@@ -112,6 +112,17 @@ def newest_windows(bars: DataFrame, length: int | None, min_bars: int = 1, carry
     return trailing_windows(bars, is_newest() & (F.col("bar") >= min_bars), length, carry)
 
 
+def last_windows(prices: DataFrame, length: int, min_bars: int = 1) -> DataFrame:
+    """Like ``newest_windows``, but older bars go before the shuffle, so ``bar`` counts no further than ``length``."""
+    bars = prices.where("adj_close > 0").select("ticker", "date", to_ticks(F.col("adj_close")).alias("ticks"))
+    windows = newest_rows(bars, length).groupBy("ticker").agg(
+        F.max("date").alias("date"),
+        F.count("*").alias("bar"),
+        F.expr("sort_array(collect_list(struct(date, double(ticks) AS ticks))).ticks AS window"),
+    )
+    return windows.where(F.col("bar") >= min_bars)
+
+
 def windows_as_of(bars: DataFrame, dates: Sequence[date], length: int, carry: Sequence[str] = ()) -> DataFrame:
     """``trailing_windows`` at each bar that is the newest on some of ``dates``, its ``rebal_dates``.
 
