@@ -11,8 +11,8 @@ from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numeric import is_finite
 from tickerloom.functions.windows import so_far, whole_series
 from tickerloom.operators.cleaning import computed_once, parse_profiles, stack_statement_feeds, usable_bar_day
-from tickerloom.operators.keys import labelled, stack
-from tickerloom.schemas import LINE_ITEMS, MONEY, PRICE, PROFILE_KEYS, QUOTED_PRICES
+from tickerloom.operators.keys import labelled, last_per_key, stack
+from tickerloom.schemas import LINE_ITEMS, MONEY, PRICE, PRICE_KEY, PROFILE_KEYS, QUOTED_PRICES
 
 # How many characters the database columns of a company can hold.
 TEXT_LIMITS = {"name": 255, "sector": 100, "industry": 100, "country": 100, "website": 255, "currency": 10}
@@ -162,6 +162,29 @@ def fill_gaps(series: DataFrame, columns: Sequence[str], causal: Sequence[str] =
     )
 
 
+def reconcile_prices(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Per ticker, how its stored dates and closes compare with the last cleaned bars that the vendor sent.
+
+    A close counts as restated if it differs by more than rounding explains: 0.0001 plus a millionth of the stored
+    one. ``median_ratio`` is the vendor's close over the stored one there, so a two-for-one split shows as 0.5.
+    """
+    vendor = last_per_key(downloaded.selectExpr(*PRICE_KEY, "row_id", "close AS theirs"), PRICE_KEY, "row_id")
+    ours = stored.selectExpr(*PRICE_KEY, "true AS is_stored", "double(close) AS ours")
+    comparable = "ours > 0 AND theirs > 0"
+    restated = f"FILTER (WHERE {comparable} AND abs(theirs - ours) > 1e-4 + ours / 1e6)"
+    summary = [
+        "count_if(theirs IS NULL) AS stored_only",
+        "count_if(is_stored IS NULL) AS vendor_only",
+        "count_if(is_stored AND theirs IS NOT NULL) AS shared",
+        f"count_if({comparable}) AS compared",
+        f"count(*) {restated} AS restated",
+        f"min(date) {restated} AS first_restated",
+        f"max(date) {restated} AS last_restated",
+        f"median(try_divide(theirs, ours)) {restated} AS median_ratio",
+    ]
+    return ours.join(vendor, PRICE_KEY, "full").groupBy("ticker").agg(*map(F.expr, summary))
+
+
 def ticker_totals(prices: DataFrame, statements: DataFrame) -> DataFrame:
     """Control totals per ticker, for checking that a copy or a merge lost and doubled nothing."""
     facts = stack(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import quality
+from tickerloom.operators import cleaning, quality
 from tickerloom.operators.keys import labelled, stack
 from tickerloom.schemas import PRICE_COLUMNS, STATEMENT_FEEDS
 from tickerloom.sources.tables import Tables, read_table
@@ -32,6 +32,12 @@ def feed_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_profile(Tables(spark, data_dir).feed("raw_prices"))
 
 
+def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored histories that splits, dividends or corrections have left stale, as stored bars never change."""
+    tables = Tables(spark, data_dir)
+    return quality.reconcile_prices(tables.read("stock_prices"), cleaning.clean_prices(tables.feed("raw_prices")))
+
+
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price panel's size and date range, and the missing values in each of its columns."""
     return quality.panel_profile(read_table(spark, data_dir, "stock_prices"))

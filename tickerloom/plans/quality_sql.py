@@ -1,6 +1,6 @@
 """What the checks and overviews return, in DuckDB SQL."""
 
-from tickerloom.plans.common_sql import IN_ORDER, PROFILES, stored, utc_day
+from tickerloom.plans.common_sql import CLEAN_PRICES, IN_ORDER, PROFILES, stored, utc_day
 from tickerloom.schemas import PRICE_COLUMNS, TABLES
 
 
@@ -36,6 +36,19 @@ SELECT * FROM (
     FROM keyed WHERE ticker IS NOT NULL AND key_text IS NOT NULL GROUP BY source_table, ticker, key_text)
 WHERE is_duplicate OR is_orphan"""
 
+RECONCILE_PRICES_SQL = f"""WITH {CLEAN_PRICES},
+vendor AS (SELECT * FROM clean_prices QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY row_id DESC) = 1),
+paired AS (
+    SELECT ticker, date, s.date IS NOT NULL AS is_stored, v.date IS NOT NULL AS is_sent, v.close / s.close AS ratio,
+        s.close > 0 AND v.close > 0 AS is_compared,
+        is_compared AND abs(v.close - s.close::DOUBLE) > 0.0001 + s.close::DOUBLE / 1000000 AS is_restated
+    FROM stock_prices s FULL JOIN vendor v USING (ticker, date))
+SELECT ticker, count(*) FILTER (NOT is_sent) AS stored_only, count(*) FILTER (NOT is_stored) AS vendor_only,
+    count(*) FILTER (is_stored AND is_sent) AS shared, count(*) FILTER (is_compared) AS compared,
+    count(*) FILTER (is_restated) AS restated, min(date) FILTER (is_restated) AS first_restated,
+    max(date) FILTER (is_restated) AS last_restated, median(ratio) FILTER (is_restated) AS median_ratio
+FROM paired GROUP BY ticker"""
+
 PANEL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count, count(*) AS row_count,
     8 AS column_count, count(DISTINCT ticker) AS ticker_count, min(date) AS first_date, max(date) AS last_date
