@@ -131,6 +131,21 @@ def test_refits_use_what_was_known_and_their_models_can_be_loaded(spark, data, o
         assert 0 < classifiers.with_probability(spark.createDataFrame(rows[:1]), model).first()["probability"] < 1
 
 
+def test_saved_refits_are_loaded_and_only_a_new_one_is_trained(spark, out_dir, monkeypatch):
+    prices = frame(spark, "stock_prices", trending_market(400)["stock_prices"])
+    settings = RefitSettings(every=1, event=Logistic(iterations=2), direction=Logistic(iterations=2))
+    saved = RollingModels.fit(prices, [DAYS[380]], settings)
+    saved.save(out_dir)
+    fits, fit = [], classifiers.fit
+    monkeypatch.setattr(classifiers, "fit", lambda *arguments: fits.append(arguments) or fit(*arguments))
+
+    extended = RollingModels.fit(prices, [DAYS[380], DAYS[390]], settings, model_dir=out_dir)
+
+    assert (len(extended.models), len(fits)) == (4, 2)
+    first_date = [row for row in rows_of(extended.scores()) if row["rebal_date"] == DAYS[380]]
+    assert_same_rows(first_date, rows_of(saved.scores()), tolerance=0)
+
+
 def test_a_stage_is_not_refitted_on_too_little(spark):
     prices = frame(spark, "stock_prices", trending_market(400)["stock_prices"])
     settings = RefitSettings(every=1, min_direction_rows=10**6, event=Logistic(iterations=2))

@@ -18,11 +18,11 @@ from tests.helpers import (
     values,
     write_tables,
 )
-from tickerloom.operators import features, forecasting, regimes, risk, scoring, technical
+from tickerloom.operators import classifiers, display, features, forecasting, regimes, risk, scoring, technical
 from tickerloom.operators.classifiers import CANDIDATES, Boosted, Forest, Logistic, feature_weights
 from tickerloom.operators.evaluation import classifier_metrics
 from tickerloom.operators.features import FEATURES, LABELS, PRICE_FEATURES, STAGES
-from tickerloom.operators.model_selection import Contest
+from tickerloom.operators.model_selection import ChosenModels, Contest
 from tickerloom.plans import learning, research
 from tickerloom.plans.indicators_sql import PANEL
 from tickerloom.plans.learning_sql import CHRONOLOGICAL_SPLIT_SQL
@@ -44,6 +44,13 @@ def contest(spark, folder) -> Contest:
     return Contest.train(features.feature_panel(spark.read.parquet(f"{folder}/stock_prices.parquet")), QUICK)
 
 
+@pytest.fixture(scope="module")
+def model_dir(contest, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("models"))
+    contest.chosen().save(folder)
+    return folder
+
+
 def pairwise_auc(rows: pd.DataFrame) -> float:
     ones, zeros = (rows["probability"][rows["label"] == label].to_numpy() for label in (1, 0))
     return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
@@ -234,7 +241,9 @@ def test_without_both_labels_there_is_no_model_and_the_score_is_neutral(spark, d
 
     comparison = rows_of(learning.select_model(spark, folder, out_dir))
     scores = rows_of(learning.ml_score(spark, folder))
+    daily = rows_of(learning.score_with_saved_models(spark, folder, out_dir))
 
+    assert set(values(daily, "event_model", "direction_model", "p_event", "p_up")) == {(None, None, 0.5, 0.5)}
     assert [row["model"] for row in comparison if row["is_best"]] == ["logistic"] * 2
     assert values(comparison, "val_auc", "test_accuracy") == [(None, None)] * 6
     assert csv_records(f"{out_dir}/model_metrics.csv") == []
@@ -247,7 +256,7 @@ def test_the_composite_adds_up_the_four_scorers(spark, folder, contest):
         "tech_score": keyed(technical.latest_scores(prices), "ticker"),
         "quant_score": keyed(risk.latest_scores(prices, draws), "ticker"),
         "ts_score": keyed(forecasting.latest_scores(prices), "ticker"),
-        "ml_score": keyed(contest.latest_scores(), "ticker"),
+        "ml_score": keyed(contest.chosen().latest_scores(contest.panel), "ticker"),
     }
 
     composite = rows_of(research.composite_score(spark, folder, QUICK), "rank")
@@ -260,6 +269,74 @@ def test_the_composite_adds_up_the_four_scorers(spark, folder, contest):
     assert composite[0]["ticker"].startswith("UP") and composite[-1]["ticker"].startswith("DOWN")
 
 
+def test_a_bound_on_the_training_rows_bounds_only_the_fit(contest, monkeypatch):
+    fitted_on, stages = [], Logistic.stages
+    monkeypatch.setattr(Logistic, "stages", lambda learner, count: fitted_on.append(count) or stages(learner, count))
+
+    bounded = Contest.train(contest.panel, {"event": {"logistic": Logistic(iterations=20, max_training_rows=400)}})
+
+    assert fitted_on == [pytest.approx(400, rel=0.15)] and contest.sizes["event", "train"] > 2000
+    predictions = bounded.predictions("event", "logistic").toArrow().to_pandas()
+    assert predictions["probability"].count() == sum(n for (stage, _), n in contest.sizes.items() if stage == "event")
+    assert pairwise_auc(predictions[predictions["split"] == "val"]) > 0.8
+
+
+def test_saved_models_score_every_day_as_fresh_ones_do_without_training(spark, folder, contest, model_dir, monkeypatch):
+    monkeypatch.delattr(classifiers, "fit")
+
+    daily = learning.score_with_saved_models(spark.newSession(), folder, model_dir)
+
+    rows, fresh = rows_of(daily, "date", "rank"), contest.chosen().scores(contest.panel).drop("price")
+    assert_same_rows(rows_of(daily.select(*fresh.columns)), rows_of(fresh), tolerance=0)
+    assert rows == sorted(rows, key=lambda row: (row["date"], -row["ml_score"], row["ticker"]))
+    assert values(rows, "rank") == [rank + 1 for n in Counter(values(rows, "date")).values() for rank in range(n)]
+    train_end = max(values(rows_of(contest.samples.where("split = 'train'").select("date")), "date"))
+    assert set(values(rows, "train_end", "event_model", "direction_model")) == {(train_end, *contest.winners.values())}
+    with pytest.raises(FileNotFoundError):
+        ChosenModels.load(spark, folder)
+
+
+def test_the_report_shows_the_scores_of_the_single_queries_in_rank_order(spark, folder, model_dir, out_dir):
+    cells = research.publish_research_report(spark, folder, out_dir, model_dir=model_dir)
+    composite = rows_of(research.composite_score(spark, folder, model_dir=model_dir), "rank")
+
+    cells = keyed(cells, "report_table", "ticker", "field")
+    for row in composite:
+        for field in display.TABLES["composite_score"]:
+            cell = cells["composite_score", row["ticker"], field]
+            assert (cell["rank"], cell["value"]) == (row["rank"], pytest.approx(row[field]))
+    for name, fields in display.TABLES.items():
+        records = csv_records(f"{out_dir}/{name}.csv")
+        assert len(records) == (10 if name in ("quant_score", "forecast_score") else 9)
+        assert values(records, "rank") == [str(rank + 1) for rank in range(len(records))]
+        assert all(record[f] == cells[name, record["ticker"], f]["text"] for record in records for f in fields)
+    assert [len(csv_records(f"{out_dir}/{name}.csv")) for name in ("model_summary", "feature_importance")] == [6, 30]
+
+
+@pytest.mark.parametrize(
+    "name, figures, texts",
+    [
+        (
+            "technical_score",
+            [1234.5, 0.005, 2.0, None, 54.95, 0.5, 1.2, -0.001, 0.0],
+            ["$1,234.50", "$0.01", "$2.00", "N/A", "55.0", "0.50", "1.20x", "-0.00", "+0.00"],
+        ),
+        (
+            "quant_score",
+            [1.5, -0.28505, 0.05, 0.0285, None, -3.0],
+            ["+1.500", "-28.51%", "+5.00%", "2.9%", "N/A", "-3.00"],
+        ),
+        ("ml_score", [5.0, 1.0, 0.00049, 1.50005], ["$5.00", "100.0%", "0.0%", "+1.5001"]),
+    ],
+)
+def test_report_figures_round_half_away_from_zero_and_keep_their_sign(spark, name, figures, texts):
+    schema = ", ".join(["ticker string", "rank int", *(f"{field} double" for field in display.TABLES[name])])
+
+    cells = display.as_cells(name, spark.createDataFrame([("A", 1, *figures)], schema))
+
+    assert values(rows_of(cells), "text") == texts
+
+
 def test_recommendations_on_every_boundary(spark):
     scores = spark.createDataFrame(pd.DataFrame({"composite_score": [6, 5.99, 2, 1.99, -1.99, -2, -5.99, -6]}))
 

@@ -32,6 +32,7 @@ MODULES = (
 # The job parameters that can be set from the command line, for the jobs that have them.
 JOB_OPTIONS = {
     "out_dir": {"required": True, "help": "the folder for what the job writes"},
+    "model_dir": {"help": "use the classifiers saved in this folder instead of training them"},
     "ticker": {"help": "look up this ticker only"},
     "files_per_batch": {"type": int, "help": "merge at most this many landed files at a time"},
     "generated_at": {"type": datetime.fromisoformat, "help": "the ISO time to stamp documents with; default: now"},
@@ -69,8 +70,10 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder with the feeds and the stored tables")
-        for option in filter(JOB_OPTIONS.get, inspect.signature(job).parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in JOB_OPTIONS:
+                settings = {"required": parameter.default is parameter.empty} | JOB_OPTIONS[option]
+                command.add_argument(f"--{option.replace('_', '-')}", **settings)
         command.add_argument("--save", metavar="PATH", help="write the returned rows to a new Parquet folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="else print N of them")
     return parser

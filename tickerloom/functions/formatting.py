@@ -76,3 +76,13 @@ def compact(amount: Column) -> Column:
         for suffix, power in MAGNITUDES.items()
     ]
     return phrase(F.when(amount < 0, "-").otherwise(""), F.coalesce(*scaled, fixed(size, 0)))
+
+
+def month_label(day: Column) -> Column:
+    """'2026-02'"""
+    return F.date_format(day, "yyyy-MM")
+
+
+def date_label(day: Column) -> Column:
+    """'Feb 5, 2026'"""
+    return F.date_format(day, "MMM d, yyyy")

@@ -4,7 +4,9 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.functions.formatting import month_label
 from tickerloom.operators import forecasting, performance, risk, technical, walk_forward
 from tickerloom.operators.portfolio import Backtest, Strategy
 from tickerloom.operators.walk_forward import RefitSettings, RollingModels
@@ -58,11 +60,16 @@ def rolling_models(
     return models.schedule()
 
 
-def point_in_time_scores(spark: SparkSession, data_dir: str, refits: RefitSettings = RefitSettings()) -> DataFrame:
-    """All four scores and their sum for each ticker on each rebalance date, without look-ahead."""
+def point_in_time_scores(
+    spark: SparkSession, data_dir: str, refits: RefitSettings = RefitSettings(), model_dir: str | None = None
+) -> DataFrame:
+    """All four scores and their sum for each ticker on each rebalance date, without look-ahead.
+
+    With the ``out_dir`` of ``rolling_models`` as ``model_dir``, only the refits that it lacks are trained.
+    """
     backtest = _backtest(spark, data_dir)
     draws = read_table(spark, data_dir, "scenario_draws")
-    return walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits)
+    return walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits, model_dir)
 
 
 def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +86,13 @@ def walk_forward_backtest(
     out_dir: str | None = None,
     strategy: Strategy = Strategy(),
     refits: RefitSettings = RefitSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rescore all tickers each period from the past alone, hold the best, and compare with the market.
 
     Writes the Parquet tables ``scores``, ``trades``, ``daily_values``, ``performance`` and
-    ``period_summary``, and returns the trades.
+    ``period_summary``, and returns the trades. The written ones also have a year-month ``period_label``
+    for charts. ``model_dir`` is as for ``point_in_time_scores``.
     """
     backtest, out_dir = _backtest(spark, data_dir, strategy), output_folder(spark, "backtest", out_dir)
     draws = read_table(spark, data_dir, "scenario_draws")
@@ -91,9 +100,10 @@ def walk_forward_backtest(
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_and_read(rows, f"{out_dir}/{name}")
 
-    history = walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits)
+    history = walk_forward.point_in_time_scores(backtest.prices, draws, backtest.rebalance_dates, refits, model_dir)
     scores = write("scores", history)
-    trades = write("trades", backtest.trades(backtest.holdings(scores.withColumnRenamed("composite", "score"))))
+    trades = backtest.trades(backtest.holdings(scores.withColumnRenamed("composite", "score")))
+    trades = write("trades", trades.withColumn("period_label", month_label(F.col("rebal_date")))).drop("period_label")
     if trades.isEmpty():
         log.warning("The price history is too short for any holding period; the outputs are empty.")
     daily = write("daily_values", backtest.daily_values(trades))

@@ -26,6 +26,10 @@ def _standardised(feature: str) -> str:
 CHRONOLOGICAL_SPLIT_SQL = f"""WITH {WINDOWED}, {_staged_samples("windowed")}
 SELECT stage, ticker, date, split, label FROM staged"""
 
+EMBARGOED_SPLIT_SQL = f"""WITH {WINDOWED}, {_staged_samples("windowed")}
+SELECT stage, ticker, date, split, label FROM staged
+QUALIFY split = 'test' OR future_date <= max(date) OVER (PARTITION BY split)"""
+
 STANDARDIZE_FEATURES_SQL = f"""WITH RECURSIVE {PANEL}, {_staged_samples("panel")}
 SELECT stage, ticker, date, split, {", ".join(map(_standardised, PRICE_FEATURES))} FROM staged s"""
 
