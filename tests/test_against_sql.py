@@ -3,17 +3,19 @@
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import chain
 
 import pytest
 
-import tickerloom
 from tests.helpers import assert_same_rows, rows_of, sql_rows
+from tickerloom import plans, streaming
 from tickerloom.plans.reports import STANDARD_REPORTS
 
 
 def stated_queries():
     """Each constant NAME_SQL of a module ``x_sql``, with the function ``name`` of the module ``x``."""
-    for module in pkgutil.walk_packages(tickerloom.__path__, "tickerloom."):
+    packages = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    for module in chain(*packages):
         if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
             statements, queries = import_module(module.name), import_module(module.name.removesuffix("_sql"))
             for name, query in vars(queries).items():
