@@ -5,13 +5,15 @@ import re
 import time
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_documents
 from tickerloom.llm import pii, queries
-from tickerloom.llm.deobfuscation import deobfuscate
+from tickerloom.llm.deobfuscation import CUES, deobfuscate
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -19,7 +21,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@._-+ (é😀１о​", "b.c", "1.", "0255.", "256", "4111", "1111 ", "+1 555", " dot ", "[at]", "two ", "ﬁ"]
+FRAGMENTS = [*"a@._-+ (é😀１о\u200b", "b.c", "1.", "0255.", "256", "4111", "1111 ", "+1 555"]
+FRAGMENTS += [" dot ", " DOT ", "[at]", " at ", "(.)", "two ", "Fünf", "plus ", "ﬁ"]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -46,6 +49,13 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join))
+def test_a_text_without_a_cue_has_nothing_to_undo(text):
+    if not pc.match_substring_regex(pa.array([text]), CUES)[0].as_py():
+        assert deobfuscate(text).text == text
+
+
 @pytest.mark.parametrize(
     "kind, disguise",
     [
@@ -53,7 +63,7 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "jane(AT)example.com"),
         ("email", "jane dot doe at mail dot example dot org"),
         ("email", "jаne＠ехample．cοm"),
-        ("email", "ja​ne@exam­ple.com"),
+        ("email", "ja\u200bne@exam\u00adple.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 one one one one 111 One"),
@@ -63,7 +73,7 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
     ],
 )
 def test_a_disguised_identifier_is_traced_to_its_own_characters(kind, disguise):
-    before = "İ ﬁnd 😀​ two three things (dot) here: "
+    before = "İ ﬁnd 😀\u200b two three things (dot) here: "
 
     spans = pii.find_spans(f"{before}{disguise}, thanks")
 
@@ -73,7 +83,7 @@ def test_a_disguised_identifier_is_traced_to_its_own_characters(kind, disguise):
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com at one.", "one two three, plus four", "version 1.2.3 or 300.1.1.1", "4111111111111112", "Привет"],
+    ["Look at example.com at one.", "one two three, plus four", "v1.2.3 or 300.1.1.1", "4111111111111112", "Привет"],
 )
 def test_ordinary_text_is_left_alone(text):
     assert pii.find_spans(text) == [] and pii.redact(text) == text
@@ -90,7 +100,7 @@ def test_identifiers_that_run_into_each_other_are_all_redacted(card):
 
 
 def test_unchanged_characters_map_to_themselves_around_edits():
-    source = "aﬁ​b one two [at] c"
+    source = "aﬁ\u200bb one two [at] c"
     normal = deobfuscate(source)
 
     origins = [source[slice(*normal.source_span(at, at + 1))] for at in range(len(normal.text))]

@@ -28,10 +28,12 @@ _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerat
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
 _LABEL = r"[A-Za-z0-9-]++"
+_NAMES = f"(?:{'|'.join(_DIGITS)})"
 
-_NOT_ASCII = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
+# Accented Latin letters are ordinary text; any other character beyond ASCII may be a disguise.
+_UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
 # One name alone is an ordinary word. It is a digit next to other digits, or before or after a disguised dot.
-_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_NAME = rf"{_NAMES}\b"
 _SPELLED = re.compile(rf"\b(?:plus (?=[0-9]|{_NAME})|{_NAME}(?:[ -]{_NAME})*+)")
 _NUMBER_BEFORE = re.compile(rf"(?:[0-9][ ().-]{{0,2}}|\+|plus |{_DOT})\Z")
 _NUMBER_AFTER = re.compile(rf"[ ().-]{{0,2}}[0-9]|{_DOT}")
@@ -41,6 +43,9 @@ _SIGNS = re.compile(rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}| @ | at (?={_LABEL}(?:\.{_
 _COMPLETE = r"(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])"
 _RUN_ON = re.compile(rf" (?=[0-9])(?:(?<=[0-9.)] )(?={_COMPLETE})|(?<=[0-9]{{14}} )|(?<=(?:-[0-9]{{4}}){{3}} ))")
 
+# A text without any of these has no digit and no "@", before or after. The pattern needs no backtracking engine.
+CUES = rf"(?i:{_NAMES}[ -]{_NAMES}|plus |{_DOT}|{_OPEN}at{_CLOSE})|[0-9@+]|{_UNUSUAL.pattern}"
+
 
 class Edit(NamedTuple):
     """A transducer wrote ``[start, end)`` of its output in place of ``[source_start, source_end)`` of its input."""
@@ -66,7 +71,7 @@ class Deobfuscated(NamedTuple):
 
 def deobfuscate(source: str) -> Deobfuscated:
     """Replace look-alikes, drop invisible characters, write out digits, "@" and ".", and part run-on numbers."""
-    unmasked, glyph_edits = _transduce(source, source, _NOT_ASCII, _plain_glyph)
+    unmasked, glyph_edits = _transduce(source, source, _UNUSUAL, _plain_glyph)
     numbered, digit_edits = _transduce(unmasked, _folded(unmasked), _SPELLED, _digits)
     signed, sign_edits = _transduce(numbered, _folded(numbered), _SIGNS, lambda match: "@" if match["at"] else ".")
     parted, blank_edits = _transduce(signed, signed, _RUN_ON, lambda match: ",")

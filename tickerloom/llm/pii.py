@@ -12,10 +12,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.deobfuscation import deobfuscate
+from tickerloom.llm.deobfuscation import CUES, deobfuscate
 from tickerloom.llm.documents import doc_id, text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -47,7 +48,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
         span_type = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()]))
-        return pa.array((find_spans(value.as_py()) for value in texts), pa.list_(span_type))
+        return pa.array(map(find_spans, pc.if_else(_has_cue(texts), texts, "").to_pylist()), pa.list_(span_type))
 
     return docs.select(doc_id(), spans(text()).alias("spans"))
 
@@ -57,7 +58,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((redact(value.as_py()) if value.is_valid else None for value in texts), texts.type)
+        cued = _has_cue(texts)
+        return pc.replace_with_mask(texts, cued, pa.array(map(redact, texts.filter(cued).to_pylist()), texts.type))
 
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
@@ -83,6 +85,11 @@ def redact(source: str) -> str:
     return "".join([*parts, source[done:]])
 
 
+def _has_cue(texts: pa.Array) -> pa.Array:
+    """One fast pass over whole texts, which spares those that cannot hold an identifier the slow patterns."""
+    return pc.match_substring_regex(texts, CUES).fill_null(False)
+
+
 def _detect(source: str) -> Iterator[tuple[str, int, int]]:
     """The leftmost matches of each kind that do not overlap, less those that fail its check."""
     position = 0
