@@ -42,7 +42,7 @@ def odd_documents() -> list[Document]:
         (5, "one id"),
         (5, "two texts"),
         (-6, "The  same row twice."),
-        (2**62, "İstanbul ǅ ΟΔΟΣ é 😀  \x85\x00\x1c 日本語"),
+        (2**62, "İstanbul ǅ ΟΔΟΣ e\u0301 😀\u00a0\u2003\x85\x00\x1c 日本語"),
         (7, " ".join(prose(7, 30_000))),
         (8, "x" * 20_000),
     ]

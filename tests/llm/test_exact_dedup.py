@@ -12,7 +12,8 @@ from tests.llm.corpus import bag, documents, odd_documents
 from tickerloom.llm import exact_dedup
 
 HOT = [(100 + n, "copied" + " " * (n % 3)) for n in range(60)] + [(99, "copied  ")] * 3
-ROWS = odd_documents() + HOT + [(200 + n, f"text {n // 2}") for n in range(40)] + [(300, "Copied"), (301, "cop ied")]
+ROWS = odd_documents() + HOT + [(200 + n, f"text {n // 2}") for n in range(40)]
+ROWS += [(300, "Copied"), (301, "cop\u00a0ied")]
 
 
 def by_brute_force(rows):

@@ -33,7 +33,7 @@ def test_a_large_language_has_several_unit_centroids(model):
 def test_texts_far_from_every_language_are_rejected(spark, model, corpus):
     # The gibberish is made up for the test.
     foreign = ["Съешь же ещё этих мягких французских булок", "日本語の文章です", "qxzj kvvpq zzxkq jjqwv xkcdq pzzvk wqjxx"]
-    letterless = [None, "", "123 !?", "́"]
+    letterless = [None, "", "123 !?", "\u0301"]
     docs = documents(spark, [(0, corpus[0]), *enumerate(foreign + letterless, 1)], clashing=True)
 
     rows = language_id.identify_languages(docs, model).sort("doc_id").collect()

@@ -19,7 +19,8 @@ def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 
 def spans_of(spark, *texts: str) -> list[list]:
-    return [row.spans for row in licenses.scan_licenses(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()]
+    scanned = licenses.scan_licenses(documents(spark, list(enumerate(texts))))
+    return [row.spans for row in scanned.sort("doc_id").collect()]
 
 
 def test_every_place_of_a_core_name_is_counted(spark, tmp_path):
@@ -27,7 +28,7 @@ def test_every_place_of_a_core_name_is_counted(spark, tmp_path):
     parts = ["GNU General", "general public", "Public License", "license", "CC", "by", "mit", "Apache", "é", "İ", "2"]
     jumbles = ["".join(rng.choice(parts) + rng.choice(" -_\n") for _ in range(60)) for _ in range(80)]
     rows = odd_documents() + list(enumerate(jumbles, 100)) + [(None, "cc by cc by CC-BY")] * 2
-    rows += [(9, "permit license, MİT license, mit license"), (10, "gnu general public"), (11, "MIT License")]
+    rows += [(9, "permit license, MİT license, mit\u00a0license"), (10, "gnu general public"), (11, "MIT License")]
     documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/documents.parquet")
 
     found = queries.license_mentions(spark, str(tmp_path)).collect()

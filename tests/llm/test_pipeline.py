@@ -30,7 +30,7 @@ def stages(spark, corpus_dir, corpus):
 
 
 def test_each_planted_case_goes_at_its_own_stage(stages):
-    planted = {name: {row.doc_id for row in rows.where("doc_id div 10 = 100").collect()} for name, rows in stages.items()}
+    planted = {name: {row.doc_id for row in rows.collect()} & {*range(1000, 1004)} for name, rows in stages.items()}
 
     assert planted["language_id"] == {1001, 1002, 1003}
     assert planted["exact_dedup"] == {1002, 1003}
