@@ -15,7 +15,8 @@ from tickerloom.plans import backtests, dashboards, indicators, learning, qualit
 
 def test_price_signals(spark, data):
     prices = bars("FLAT", [10] * 50) + bars("BOUNCE", [20] * 30 + [8, 12] * 10) + bars("RISEN", [5] * 30 + [12, 8] * 10)
-    prices += bars("SPIKE", [30] * 30 + [10] * 19 + [30, None]) + bars("SHORT", [1] * 6) + bars("TINY", [1] * 5 + [None])
+    prices += bars("SPIKE", [30] * 30 + [10] * 19 + [30, None])
+    prices += bars("SHORT", [1] * 6) + bars("TINY", [1] * 5 + [None])
 
     found = keyed(dashboards.price_signals(spark, data(stock_prices=prices)), "ticker")
 
@@ -48,7 +49,8 @@ def test_trailing_12m_returns(spark, data):
 
     rows = rows_of(dashboards.trailing_12m_returns(spark, folder), "ticker")
 
-    assert values(rows, "return_pct", "is_best", "is_worst") == [(50, True, False), (50, False, False), (-20, False, True)]
+    assert values(rows, "ticker", "return_pct") == [("A", 50), ("B", 50), ("C", -20)]
+    assert values(rows, "is_best", "is_worst") == [(True, False), (False, False), (False, True)]
 
 
 def test_company_briefs(spark, data):
@@ -248,8 +250,8 @@ def test_key_violations(spark, data):
 
 def test_reconcile_prices(spark, data):
     days = [str(day) for day in weekdays(7)]
-    sent = [landed(10 + n, "A", date=day, close=close) for n, (day, close) in enumerate(zip(days[1:], [5, 6, 10.0001]))]
-    sent += [landed(1, "A", date=days[3], close=99.0), *(landed(20 + n, "A", date=days[n], close=1.0) for n in (4, 5, 6))]
+    sent = [landed(10 + n, "A", date=days[n], close=close) for n, close in enumerate([5, 6, 10.0001, 1, 1, 1], 1)]
+    sent += [landed(1, "A", date=days[3], close=99.0)]
     folder = data(stock_prices=bars("A", [10, 10, 10, 10, 0, None]) + bars("a", [1]), raw_prices=sent * 2)
 
     assert [tuple(row.values()) for row in rows_of(quality.reconcile_prices(spark, folder), "ticker")] == [

@@ -1,3 +1,3 @@
 """Equity research on Apache Spark: from vendor feeds to reports, scores and walk-forward evaluation."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,7 +4,6 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.operators import fundamentals, insights, price_facts
 from tickerloom.operators.keys import labelled, stack

@@ -80,7 +80,8 @@ class VersionedTable:
         """The part folders that nothing has superseded."""
         live, replaced = [], set()
         for name in self._finished_writes():
-            folders = {path.rpartition("/")[2]: path for path in matching_paths(self.spark, f"{self.folder}/{name}/*=*")}
+            paths = matching_paths(self.spark, f"{self.folder}/{name}/part=*")
+            folders = {path.rpartition("/")[2]: path for path in paths}
             live += [path for part, path in folders.items() if part not in replaced]
             if name.endswith(WHOLE):
                 break
