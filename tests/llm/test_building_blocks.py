@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +14,7 @@ from tickerloom.llm.components import connected_components
 from tickerloom.llm.numbering import with_rank
 from tickerloom.llm.staging import scratch_tables, staged
 from tickerloom.llm.text_arrays import word_hashes
+from tickerloom.llm.tokenizer import share_tokenizer
 
 
 @settings(deadline=None, database=None)
@@ -60,3 +63,15 @@ def test_scratch_tables_go_at_the_end_and_staged_ones_stay(spark):
 
     assert files and not any(Path(urlparse(file).path).exists() for file in files)
     assert result.count() == 3
+
+
+def test_a_broadcast_object_works_where_the_library_is_not_installed(spark, tokenizer):
+    shared = share_tokenizer(spark)
+    worker = (
+        "import pickle, sys, pyarrow; sys.modules['tickerloom'] = None;"
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['two words']))[0].as_py())"
+    )
+
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=Path(shared._path).read_bytes())
+
+    assert printed.decode().strip() == str(tokenizer.encode("two words").ids)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.llm.broadcasting import broadcast
 from tickerloom.llm.documents import doc_id, row_key, text, whole_row
 from tickerloom.llm.text_arrays import as_lists, offsets_of, runs
 
@@ -168,7 +169,7 @@ def _runs_of(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, tolerance: float) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
 
     @F.arrow_udf("lang_pred string, score double, size double, rejected boolean")
     def classify(texts: pa.Array) -> pa.Array:

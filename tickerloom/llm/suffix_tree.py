@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.broadcasting import broadcast
 from tickerloom.llm.documents import doc_id, text
 from tickerloom.llm.staging import scratch_tables, staged
 from tickerloom.llm.text_arrays import MEGABYTE, as_lists, offsets_of, runs, text_batches, word_hashes
@@ -93,7 +94,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     That is ``base_score`` by the root alone, and ``score`` by the whole tree.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(tree.levels)
+    levels = broadcast(docs.sparkSession, tree.levels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_score_in_place(batch, levels.value) for batch in text_batches(batches))
@@ -177,7 +178,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _numbered_words(texts: DataFrame, words: Level) -> DataFrame:
     """Each text as the 32-bit numbers of its tokens, which later passes read much faster than the text."""
-    known = texts.sparkSession.sparkContext.broadcast(words.keys)
+    known = broadcast(texts.sparkSession, words.keys)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -190,7 +191,7 @@ def _numbered_words(texts: DataFrame, words: Level) -> DataFrame:
 
 def _count_extensions(numbered: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """The counts of all sequences whose context and suffix are both in the deepest level so far."""
-    shared = numbered.sparkSession.sparkContext.broadcast(tuple(levels))
+    shared = broadcast(numbered.sparkSession, tuple(levels))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tickerloom.llm.broadcasting import broadcast
 from tickerloom.llm.text_arrays import as_lists, runs
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -79,4 +80,4 @@ class BatchTokenizer:
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast the tokenizer in a file, by default the word-end BPE in the folder ``TOKENIZER_DIR``."""
-    return spark.sparkContext.broadcast(BatchTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
+    return broadcast(spark, BatchTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
