@@ -44,6 +44,15 @@ def test_texts_far_from_every_language_are_rejected(spark, model, corpus):
     assert kept.collect() == docs.where("doc_id = 0").collect()
 
 
+def test_one_strange_word_does_not_get_a_short_text_rejected(spark, model, corpus):
+    # The stray letters are made up for the test.
+    vocabularies = (list(dict.fromkeys(text.split())) for text in corpus.values())
+    texts = [" ".join([*words[:8], "kqzvjx"]) for words in vocabularies if len(words) >= 8]
+
+    assert language_id.identify_languages(documents(spark, list(enumerate(texts))), model).where("rejected").isEmpty()
+    assert model.idf.max() < 5
+
+
 def test_a_vector_depends_only_on_the_letters_of_its_own_text():
     alone = language_id.ngram_counts(pa.array(["ÉTÉ, été!"]))
     among = language_id.ngram_counts(pa.array(["", "été été", "42", "other"]))

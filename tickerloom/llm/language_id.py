@@ -33,6 +33,9 @@ MOST_LANGUAGES = 512
 _RUN_BYTES = 1 << 17
 _ROW_BYTES = 8
 _SPREAD = np.uint32(0x9E3779B1)
+# Rarer n-grams than this all weigh about alike. Else one typing error would outweigh a short text, and ever more so
+# as the corpus grows.
+_RARE_SHARE = 0.02
 _TEXTS_PER_CENTROID = 20
 _CLUSTER_STEPS = 15
 
@@ -52,8 +55,8 @@ class Vectors(NamedTuple):
         return sums
 
     def weighted(self, idf: np.ndarray) -> "Vectors":
-        """Counts as TF-IDF weights with logarithmic term frequency, scaled to length 1."""
-        weights = (1 + np.log(self.values.astype(np.float32))) * idf[self.features]
+        """Counts as TF-IDF weights with the root of the term frequency, scaled to length 1."""
+        weights = np.sqrt(self.values.astype(np.float32)) * idf[self.features]
         return self._replace(values=weights / np.repeat(np.sqrt(self.sums(weights * weights)), self.sizes))
 
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
@@ -102,7 +105,8 @@ def fit_language_model(docs: DataFrame, centroids: int = 4, sample_per_language:
     sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} distinct values.")
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled)), dtype=np.float32) + 1
+    shares = _document_frequencies(labelled) / max(sum(sizes.values()), 1)
+    idf = np.log((1 + _RARE_SHARE) / (shares + _RARE_SHARE), dtype=np.float32) + 1
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample["text"].take(pc.sort_indices(sample["row_key"]))
@@ -205,21 +209,15 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], wanted: int) -> DataFram
 
 
 def _spherical_k_means(vectors: Vectors, most: int) -> np.ndarray:
-    """Unit centroids of unit vectors, seeded with the first rows. Clusters that stay tiny are given up."""
+    """Unit centroids of unit vectors. Rows are first dealt out in turn, as a single text would attract few others."""
     n_rows = len(vectors.sizes)
-    wanted = max(1, min(most, n_rows // _TEXTS_PER_CENTROID))
-
-    def centroids_of(cluster: np.ndarray, least_members: int) -> np.ndarray:
+    cluster = np.arange(n_rows) % max(1, min(most, n_rows // _TEXTS_PER_CENTROID))
+    for _ in range(_CLUSTER_STEPS):
+        occupied, cluster = np.unique(cluster, return_inverse=True)
         cells = np.repeat(cluster, vectors.sizes) * FEATURES + vectors.features
-        sums = np.bincount(cells, vectors.values, (wanted + 1) * FEATURES).reshape(-1, FEATURES)[:wanted]
-        sums = sums[np.bincount(cluster, minlength=wanted)[:wanted] >= least_members]
-        return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)).astype(np.float32)
-
-    cluster = np.minimum(np.arange(n_rows), wanted)
-    centroids = centroids_of(cluster, 1)
-    for step in range(_CLUSTER_STEPS):
+        sums = np.bincount(cells, vectors.values, len(occupied) * FEATURES).reshape(-1, FEATURES)
+        centroids = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)).astype(np.float32)
         cluster = vectors.cosines(centroids).argmax(axis=1)
-        centroids = centroids_of(cluster, min(1 + step, n_rows // wanted, _TEXTS_PER_CENTROID // 2))
     return centroids
 
 
