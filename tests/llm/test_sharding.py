@@ -59,7 +59,8 @@ def test_written_shards_hold_the_assigned_rows(spark, out_dir):
 
     sharding.write_shards(docs, out_dir, 4)
 
-    assert bag(spark.read.parquet(out_dir)) == bag(sharding.assign_shards(docs, 4).drop("slot"))
+    assigned = sharding.assign_shards(docs, 4)
+    assert bag(spark.read.parquet(out_dir).select(assigned.columns)) == bag(assigned)
 
 
 def test_the_manifest_describes_every_document(spark, corpus_dir, corpus):

@@ -21,7 +21,7 @@ WITH RECURSIVE worded AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), start -> array_to_string(words[start:start + 2], ' ')
+        range(1, greatest(len(words) - 1, 2)), lambda start: array_to_string(words[start:start + 2], ' ')
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ),

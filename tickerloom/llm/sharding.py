@@ -54,10 +54,8 @@ def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -
 
     Many tasks write each shard, so its size is not limited by what one task can hold.
     """
-    order = [F.col("shard"), _key_hash(key), F.col(key)]
-    placed = rows.withColumn("shard", shard_of(key, shards))
-    spread = placed.repartitionByRange(*order, F.xxhash64(F.struct("*").cast("string")))
-    spread.sortWithinPartitions(*order).write.parquet(path, partitionBy="shard")
+    placed = assign_shards(rows, shards, key).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    placed.write.parquet(path, partitionBy="shard")
 
 
 def _key_hash(key: Column | str) -> Column:
