@@ -1,11 +1,13 @@
 """The fits against plain loops and against series whose true parameters are known."""
 
+import os
 from datetime import date
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import random_walk
@@ -27,6 +29,12 @@ def arma(seed: int, count: int, ar: float, ma: float = 0) -> np.ndarray:
     return series
 
 
+def sample_prices(ticker: str) -> np.ndarray:
+    path = f"{os.environ['TEST_DATA_DIR']}/sf0.1/stock_prices.parquet"
+    prices = pq.read_table(path, filters=[("ticker", "=", ticker)]).sort_by("date")["adj_close"].drop_null()
+    return np.array([float(price) for price in prices.to_pylist() if price > 0])
+
+
 def order_index(*order: int) -> int:
     return arima.ORDERS.tolist().index(list(order))
 
@@ -42,7 +50,7 @@ def covariance_matrix(row: np.ndarray, size: int) -> np.ndarray:
 @pytest.mark.parametrize("prices", [random_walk(1, 252), 50 + arma(2, 252, 0.6)])
 def test_arima_likelihoods_and_forecast_are_those_of_the_joint_normal_distribution(prices):
     search = arima.OrderSearch(prices[None])
-    first_price = -(np.log(2 * np.pi * prices.var()) + (prices[0] - prices.mean()) ** 2 / prices.var()) / 2
+    per_move = np.log(search.scale.item())
 
     for index, (row, differenced) in enumerate(zip(search.parameters[0], arima.D)):
         mean = prices.mean() + row[-1] * search.scale.item()
@@ -51,7 +59,7 @@ def test_arima_likelihoods_and_forecast_are_those_of_the_joint_normal_distributi
         past = joint[:count, :count]
         weights = np.linalg.solve(past, values)
         spread = count * (np.log(2 * np.pi * values @ weights / count) + 1) + np.linalg.slogdet(past).logabsdet
-        assert search.log_likelihood[0, index] == pytest.approx(-spread / 2 - (not differenced) * first_price, abs=1e-4)
+        assert search.log_likelihood[0, index] == pytest.approx(-spread / 2 + (not differenced) * per_move, abs=1e-4)
         if index == search.best[0]:
             ahead = joint[count:, :count] @ weights
             path = prices[-1] + np.cumsum(ahead) if differenced else mean + ahead
@@ -83,7 +91,7 @@ def test_arima_recovers_known_coefficients_up_to_the_unit_circle(ar, ma, margin)
 
 
 def test_arima_fits_end_at_their_maximum_long_before_the_steps_run_out(monkeypatch):
-    prices = np.array([random_walk(seed, 252) for seed in range(12)])
+    prices = np.array([sample_prices("DWKXJG")[-252:], *(random_walk(seed, 252) for seed in range(12))])
     search = arima.OrderSearch(prices)
 
     monkeypatch.setattr(descent, "MOST_STEPS", 10 * descent.MOST_STEPS)
@@ -97,6 +105,14 @@ def test_arima_fits_end_at_their_maximum_long_before_the_steps_run_out(monkeypat
         assert (nudged.loss > search._evaluate(rows, fits).loss - 1e-3).all()
 
 
+def test_one_long_rise_and_fall_does_not_make_the_forecast_run_away():
+    prices = sample_prices("LSBBKB")
+
+    forecast = arima.OrderSearch(prices[None, :-63]).forecast(63)
+
+    assert np.abs(forecast / prices[-63:] - 1).mean() < 0.15
+
+
 def test_a_fit_that_runs_out_of_steps_fails_alone(monkeypatch):
     monkeypatch.setattr(descent, "MOST_STEPS", 4)
     result = pa.struct({"aics": pa.list_(pa.float64()), "p": pa.int32()})
