@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Written tables have a folder per month or bucket. Listing so few is quicker without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The JVM never compiles longer methods, so wide statement projections are better off split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The larger jobs generate several hundred classes and would keep evicting the ones they still need.
