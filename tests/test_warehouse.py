@@ -55,6 +55,13 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path):
     assert values(rows_of(table.read()), "id") == [40]
 
 
+def test_a_table_in_the_earlier_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/00000000-00000000")
+
+    with pytest.raises(ValueError, match="layout"):
+        VersionedTable(spark, str(tmp_path), spark.range(0).schema).read()
+
+
 def test_a_load_sets_strays_aside_and_a_second_inserts_nothing(spark, folder, out_dir):
     first = keyed(warehouse.load_warehouse(spark, folder, out_dir), "table_name", "ticker")
     second = keyed(warehouse.load_warehouse(spark, folder, out_dir), "table_name", "ticker")

@@ -74,7 +74,10 @@ class VersionedTable:
     def _finished_writes(self) -> list[str]:
         """Their folder names, newest first."""
         markers = matching_paths(self.spark, f"{self.folder}/[0-9]*-*/_SUCCESS")
-        return sorted((marker.split("/")[-2] for marker in markers), reverse=True)
+        names = sorted((marker.split("/")[-2] for marker in markers), reverse=True)
+        if not all(name.endswith((WHOLE, PARTS, ADDED)) for name in names):
+            raise ValueError(f"{self.folder} has the unpartitioned layout of version 0.1; load it into a new folder.")
+        return names
 
     def _live_folders(self) -> list[str]:
         """The part folders that nothing has superseded."""
