@@ -39,6 +39,8 @@ BLOCK_SETS = 200
 _TOKENS_PER_SET = 1000
 # The screen looks at the share of a set's shingles that a partner may lack, plus this.
 _SCREEN_MARGIN = 0.1
+# The 64-bit words of the Bloom filter that is broadcast to keep unwanted texts out of the shuffle.
+_FILTER_WORDS = 1 << 21
 
 
 def near_duplicate_groups(
@@ -134,7 +136,8 @@ class _Join:
     def _ordered_sets(self, screened: DataFrame) -> DataFrame:
         """``set_id, size, tokens``. Tokens are the shared shingles, with the top byte rising with their frequency."""
         shingle = partial(_whole_sets, words=self.shingle_words)
-        sets = self.texts.join(screened, "row_key").mapInArrow(shingle, "set_id long, shingles array<long>")
+        wanted = _possibly_among(self.texts, screened).join(screened, "row_key")
+        sets = wanted.mapInArrow(shingle, "set_id long, shingles array<long>")
         held = self.stage(sets.dropDuplicates(["set_id"]), "sets").select(
             "set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
         )
@@ -222,6 +225,15 @@ class _Join:
         return F.ceil(weight / self.block_sets)
 
 
+def _possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All texts with a wanted row key, and the more others the fuller the filter gets."""
+    word = F.pmod("row_key", F.lit(_FILTER_WORDS))
+    bits = F.expr("shiftleft(1L, int(row_key >> 32)) | shiftleft(1L, int(row_key >> 48))")
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_marked = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return texts.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "set_id"), blocks)
 
