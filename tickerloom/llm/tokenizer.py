@@ -1,6 +1,7 @@
 """A ``tokenizers`` file made fit for Arrow batches, and its way to the executors."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +11,23 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickerloom.llm.broadcasting import broadcast
-from tickerloom.llm.text_arrays import as_lists, runs
+from tickerloom.llm.text_arrays import as_lists
 
 DEFAULT_FILE = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
 
 _MEMO_BYTES = 24 << 20
-_CALL_BYTES = 16 << 10
-_SPACING_PROBE = "  It's 12  o'clock,\tor\r\nso. "
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS = "".join(filter(_PLAIN_WORD.match, map(chr, range(256))))
+_PROBE = f"  It's 12  o'clock,\tor\r\nso. CamelCase?!... {_LETTERS};: "
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, truncation or padding.
 
     Where the tokenizer drops white space and marks word ends, a text's ids are those of its words in a row. Each
-    distinct word is then encoded once and remembered, up to a fixed amount of memory per worker.
+    distinct word is then encoded once and remembered, up to a fixed amount of memory per worker. A probe text
+    shows whether a tokenizer is of that kind; all others get whole texts.
     """
 
     def __init__(self, path: str):
@@ -33,9 +36,11 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1)))
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        word_ids = [token for word in _SPACING_PROBE.split() for token in self._encode_one(word)]
-        self._by_word = marks_word_ends and word_ids == self._encode_one(_SPACING_PROBE)
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        spelled = ("".join(self._tokenizer.encode(letter, add_special_tokens=False).tokens) for letter in _LETTERS)
+        self._spelling = {ord(letter): symbols.removesuffix(word_end) for letter, symbols in zip(_LETTERS, spelled)}
+        word_by_word = self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
+        self._by_word = bool(word_end) and word_by_word == self._encode_one(_PROBE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -66,16 +71,21 @@ class BatchTokenizer:
         places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
-        encoded = [self._encode_words(new[run]) for run in runs(pc.binary_length(new).to_numpy(), _CALL_BYTES)]
-        ids = pa.concat_arrays([self._known_ids, *encoded])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
         if self._known_words.nbytes + self._known_ids.nbytes < _MEMO_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoding.ids, np.int32), lengths)
+        """Latin letters and closing punctuation go straight to the model, as normalising takes most of the time."""
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode_word(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for part in plain.groups() for token in tokenize(part.translate(self._spelling))]
+            return self._encode_one(word)
+
+        return pa.array(map(encode_word, words.to_pylist()), ID_LISTS)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
