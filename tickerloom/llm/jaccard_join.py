@@ -61,7 +61,7 @@ def drop_near_duplicates(
     """Of each group the one row with the smallest id, with all its columns. Texts without words all stay."""
     firsts = (
         _grouped(docs, shingle_words, percent, block_sets)
-        .where((F.col("size") > 0) & (F.col("set_id") == F.col("first.set_id")))
+        .where((F.col("size") > 0) & (F.col("number") == F.col("first.number")))
         .select(F.struct("doc_id", "row_key").alias("identity"))
     )
     kept = (
@@ -91,61 +91,63 @@ class _Join:
     stage: Stage
 
     def groups(self) -> DataFrame:
-        profiles = self._profiles()
-        itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "set_id")
-        classes = profiles.where(F.col("size") > 0).groupBy("digest", "size").agg(F.min(itself).alias("first"))
-        classes = self.stage(classes.select("*", "first.row_key", "first.set_id"), "classes")
-        sets = self._ordered_sets(self._screen(profiles, classes))
-
-        labelled = classes.select("digest", "first", F.col("set_id").alias("group"))
+        itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "number")
+        with scratch_tables(self.texts.sparkSession) as stage_briefly:
+            sampled = stage_briefly(self._profiles(), "sampled")
+            profiles = self.stage(sampled.drop("sample"), "profiles")
+            classes = profiles.where(F.col("size") > 0).groupBy("digest", "size").agg(F.min(itself).alias("first"))
+            classes = self.stage(classes.select("*", "first.row_key", "first.number"), "classes")
+            screened = self._screen(sampled, classes)
+        sets = self._ordered_sets(screened)
+
+        labelled = classes.select("digest", "first", _set_id().alias("group"))
         for labels in self._connect(sets, self._neighbourhoods(sets)):
             labelled = relabelled(labelled, "group", labels)
         labelled = self.stage(labelled, "labelled")
         firsts = self.stage(labelled.groupBy("group").agg(F.min("first").alias("first")), "firsts")
         first_by_digest = labelled.drop("first").join(firsts, "group")
         return profiles.join(first_by_digest, "digest", "left").select(
-            "doc_id", "row_key", "set_id", "size", F.coalesce("first", itself).alias("first")
+            "doc_id", "row_key", "number", "size", F.coalesce("first", itself).alias("first")
         )
 
     def _profiles(self) -> DataFrame:
-        """Per document, the size, digest and screening sample of its set, and a unique id in random order."""
+        """Per document, the size, digest and screening sample of its set, and a unique number."""
         profile = partial(_profile, words=self.shingle_words, share=1 - self.percent / 100 + _SCREEN_MARGIN)
         schema = "doc_id long, row_key long, size long, digest binary, sample array<long>"
-        set_id = F.xxhash64(F.monotonically_increasing_id())
-        return self.stage(self.texts.mapInArrow(profile, schema).withColumn("set_id", set_id), "profiles")
+        return self.texts.mapInArrow(profile, schema).withColumn("number", F.monotonically_increasing_id())
 
-    def _screen(self, profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    def _screen(self, sampled: DataFrame, classes: DataFrame) -> DataFrame:
         """The classes that may have a partner.
 
         All sets sample the same range of hashes, so a sampled shingle that is seen once is in no other set.
         Those shingles alone rule most classes out, and that is certain, not an estimate.
         """
         unshared = (
-            profiles.join(classes, "set_id", "left_semi")
-            .select("set_id", F.explode("sample").alias("shingle"))
+            sampled.join(classes, "number", "left_semi")
+            .select("number", F.explode("sample").alias("shingle"))
             .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+            .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
             .where(F.col("holders") == 1)
-            .groupBy("set_id")
+            .groupBy("number")
             .agg(F.count("*").alias("unshared"))
         )
         may_share = F.col("size") - F.coalesce("unshared", F.lit(0))
-        hopeful = classes.join(unshared, "set_id", "left").where(100 * may_share >= self.percent * F.col("size"))
-        return self.stage(hopeful.select("set_id", "row_key", "digest"), "screened")
+        hopeful = classes.join(unshared, "number", "left").where(100 * may_share >= self.percent * F.col("size"))
+        return self.stage(hopeful.select("number", "row_key", "digest"), "screened")
 
     def _ordered_sets(self, screened: DataFrame) -> DataFrame:
         """``set_id, size, tokens``. Tokens are the shared shingles, with the top byte rising with their frequency."""
         shingle = partial(_whole_sets, words=self.shingle_words)
         wanted = _possibly_among(self.texts, screened).join(screened, "row_key")
-        sets = wanted.mapInArrow(shingle, "set_id long, shingles array<long>")
-        held = self.stage(sets.dropDuplicates(["set_id"]), "sets").select(
-            "set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+        sets = wanted.mapInArrow(shingle, "number long, shingles array<long>")
+        held = self.stage(sets.dropDuplicates(["number"]), "sets").select(
+            "number", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
         )
         shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         shared = self.stage(shared.select("shingle", F.ceil(3 * F.log2("count")).alias("commonness")), "shared")
         token = F.shiftleft("commonness", 56) + F.shiftrightunsigned("shingle", 8)
         tokens = F.sort_array(F.collect_list(token)).alias("tokens")
-        ordered = held.join(shared, "shingle").groupBy("set_id", "size").agg(tokens)
+        ordered = held.join(shared, "shingle").groupBy("number", "size").agg(tokens).select(_set_id(), "size", "tokens")
         return self.stage(ordered.where(F.size("tokens") >= self.percent * F.col("size") / 100), "ordered")
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
@@ -225,6 +227,11 @@ class _Join:
         return F.ceil(weight / self.block_sets)
 
 
+def _set_id() -> Column:
+    """Plain numbers compress well beside each shingle. Components need them in random order; the hash is one-to-one."""
+    return F.xxhash64("number").alias("set_id")
+
+
 def _possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """All texts with a wanted row key, and the more others the fuller the filter gets."""
     word = F.pmod("row_key", F.lit(_FILTER_WORDS))
@@ -276,7 +283,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
         sets = shingle_sets(batch["text"], words)
         wanted = [_digest(shingles) == digest for shingles, digest in zip(sets, batch["digest"].to_pylist())]
         lists = as_lists(np.concatenate(sets), [len(shingles) for shingles in sets])
-        yield pa.record_batch({"set_id": batch["set_id"], "shingles": lists}).filter(wanted)
+        yield pa.record_batch({"number": batch["number"], "shingles": lists}).filter(wanted)
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
