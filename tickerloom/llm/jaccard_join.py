@@ -16,9 +16,9 @@ shingle. One without words, or a null one, has none and is a group of its own. N
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ BLOCK_SETS = 200
 _TOKENS_PER_SET = 1000
 # The screen looks at the share of a set's shingles that a partner may lack, plus this.
 _SCREEN_MARGIN = 0.1
+# The two shuffles with a row per shingle run in so many parts, one after the other, which divides the disk they take.
+_PARTS = 2
 # The 64-bit words of the Bloom filter that is broadcast to keep unwanted texts out of the shuffle.
 _FILTER_WORDS = 1 << 21
 
@@ -122,15 +124,20 @@ class _Join:
         All sets sample the same range of hashes, so a sampled shingle that is seen once is in no other set.
         Those shingles alone rule most classes out, and that is certain, not an estimate.
         """
-        unshared = (
-            sampled.join(classes, "number", "left_semi")
-            .select("number", F.explode("sample").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
-            .where(F.col("holders") == 1)
-            .groupBy("number")
-            .agg(F.count("*").alias("unshared"))
-        )
+
+        def count_unshared(part: int) -> DataFrame:
+            return (
+                sampled.select("number", _part_of("sample", part))
+                .join(classes, "number", "left_semi")
+                .select("number", F.explode("sample").alias("shingle"))
+                .groupBy("shingle")
+                .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
+                .where(F.col("holders") == 1)
+                .groupBy("number")
+                .count()
+            )
+
+        unshared = self._in_parts(count_unshared).groupBy("number").agg(F.sum("count").alias("unshared"))
         may_share = F.col("size") - F.coalesce("unshared", F.lit(0))
         hopeful = classes.join(unshared, "number", "left").where(100 * may_share >= self.percent * F.col("size"))
         return self.stage(hopeful.select("number", "row_key", "digest"), "screened")
@@ -140,16 +147,24 @@ class _Join:
         shingle = partial(_whole_sets, words=self.shingle_words)
         wanted = _possibly_among(self.texts, screened).join(screened, "row_key")
         sets = wanted.mapInArrow(shingle, "number long, shingles array<long>")
-        held = self.stage(sets.dropDuplicates(["number"]), "sets").select(
-            "number", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-        )
-        shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-        shared = self.stage(shared.select("shingle", F.ceil(3 * F.log2("count")).alias("commonness")), "shared")
-        token = F.shiftleft("commonness", 56) + F.shiftrightunsigned("shingle", 8)
-        tokens = F.sort_array(F.collect_list(token)).alias("tokens")
-        ordered = held.join(shared, "shingle").groupBy("number", "size").agg(tokens).select(_set_id(), "size", "tokens")
+        sets = self.stage(sets.dropDuplicates(["number"]), "sets")
+
+        def shared_tokens(part: int) -> DataFrame:
+            shingles = F.explode(_part_of("shingles", part)).alias("shingle")
+            held = sets.select("number", F.size("shingles").cast("long").alias("size"), shingles)
+            shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+            shared = self.stage(shared.select("shingle", F.ceil(3 * F.log2("count")).alias("commonness")), "shared")
+            token = F.shiftleft("commonness", 56) + F.shiftrightunsigned("shingle", 8)
+            return held.join(shared, "shingle").groupBy("number", "size").agg(F.collect_list(token).alias("tokens"))
+
+        tokens = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
+        ordered = self._in_parts(shared_tokens).groupBy(_set_id(), "size").agg(tokens)
         return self.stage(ordered.where(F.size("tokens") >= self.percent * F.col("size") / 100), "ordered")
 
+    def _in_parts(self, step: Callable[[int], DataFrame]) -> DataFrame:
+        """The rows of a step for each part of the shingles in turn."""
+        return reduce(DataFrame.union, [self.stage(step(part), "part") for part in range(_PARTS)])
+
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
         """``leader, set_id, weight``, such that any two similar sets have a leader in common.
 
@@ -227,6 +242,10 @@ class _Join:
         return F.ceil(weight / self.block_sets)
 
 
+def _part_of(shingles: str, part: int) -> Column:
+    return F.filter(shingles, lambda shingle: F.pmod(shingle, F.lit(_PARTS)) == part).alias(shingles)
+
+
 def _set_id() -> Column:
     """Plain numbers compress well beside each shingle. Components need them in random order; the hash is one-to-one."""
     return F.xxhash64("number").alias("set_id")
