@@ -24,6 +24,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], budget: int = MEGABYTE) -> I
     """The same rows in batches with about ``budget`` bytes in their ``text`` column."""
     for batch in batches:
         yield from (batch[run] for run in runs(pc.binary_length(batch["text"]).to_numpy(), budget))
+    # The worker outlives its task, and Arrow would keep the task's peak of memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
