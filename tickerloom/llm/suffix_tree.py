@@ -1,232 +1,289 @@
 """Language-model scores from a probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996).
 
-The root is the add-one distribution of all training tokens. It grows with the corpus, so it stays a table and is
-joined. Below it, a context predicts those next words that follow it in at least a given share of the corpus;
-all others share what is left as its suffix would divide it. A context is retained only if this distribution
-diverges enough from its suffix's. A token is scored by the longest retained suffix of the words before it.
+The root is the add-one distribution of all training tokens. Below it, a context predicts those next words that
+follow it at least ``least_count`` times, however large the corpus; all others share what is left as its suffix would
+divide it. A context is retained only if this distribution diverges enough from its suffix's. A token is scored by
+the longest retained suffix of the words before it.
 
-All counts are exact and cover every training token. At most 1 / ``least_share`` word sequences of one length
-can reach that share, which bounds what is broadcast. Frequent words are thus scored in place, and the join with
-the root sees only rare ones, so it has no hot keys. Words are told apart by their 64-bit hashes.
+All counts are exact and cover every training token. The whole tree grows with the corpus, so it stays in tables and
+is joined. Two broadcasts of bounded size save work and change no score. The head has the most frequent sequences,
+which are scored in place, so the join has no hot keys. Bloom filters keep sequences out of a shuffle in which they
+would find no match. Words and their sequences are told apart by their 64-bit hashes.
 
 Tokens are the words between ASCII white space, with A to Z as lower case, and then one end token; a null or empty
 text is just that. Repeated rows count each time. Without training texts every token has the probability 1.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.broadcasting import broadcast
 from tickerloom.llm.documents import doc_id, text
 from tickerloom.llm.staging import scratch_tables, staged
-from tickerloom.llm.text_arrays import MEGABYTE, as_lists, offsets_of, runs, text_batches, word_hashes
+from tickerloom.llm.text_arrays import (
+    MEGABYTE,
+    as_lists,
+    extend_hashes,
+    offsets_of,
+    owners_of,
+    text_batches,
+    word_hashes,
+)
 
 # How many observations a context's suffix is worth when its next-word distribution is smoothed.
 PRIOR_WEIGHT = 5.0
 
 _END = 0
-_COUNTS = "key long, n long"
-
-
-class Level(NamedTuple):
-    """The frequent word sequences of one length.
-
-    A word's key is its hash. A longer sequence's key pairs two numbers of the level above: that of its context,
-    which lacks its last word, and that of its suffix, which lacks its first. ``probability`` is that of the last
-    word. ``gain`` is the log10 of its ratio to the suffix's, and ``escape[context]`` the same for all other words.
-    Both are 0 for a context that was not retained.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    probability: np.ndarray
-    gain: np.ndarray
-    escape: np.ndarray
+# A key sets three bits in one 64-bit slot of a Bloom filter. Its low bits pick the slot, and higher ones the bits.
+_FILTER_SLOTS = 1 << 21
+_FILTER_SHIFTS = (40, 46, 52)
+# Rare sequences are dealt to these columns by key and joined in turn, so only one part's shuffle is on disk at a time.
+_RARE_PARTS = ("rare_even", "rare_odd")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``root`` has the ``key`` and count ``n`` of each of the ``distinct`` words among all training ``tokens``."""
+    """``root`` has the ``key`` and count ``n`` of each of the ``distinct`` words among all training ``tokens``.
+
+    ``gains`` has the ``key``, count ``n`` and ``gain`` of sequences of up to ``depth`` + 1 words. A text's log10
+    probability is that by the root plus the gains of all sequences in it. A retained context has a row with what it
+    adds to any word that it does not predict; the context with a predicted word has one with that word's surplus.
+    """
 
     root: DataFrame
     tokens: int
     distinct: int
-    levels: Sequence[Level]
+    gains: DataFrame
+    depth: int
+
 
+class _Head(NamedTuple):
+    """The most frequent sequences, with the log10 of their add-one root counts, or 0 for all but single words."""
 
-def fit_suffix_tree(
-    docs: DataFrame, depth: int = 3, least_share: float = 1e-6, least_count: int = 3, strictness: float = 1.0
-) -> SuffixTree:
+    keys: pd.Index
+    log_counts: np.ndarray
+    gains: np.ndarray
+
+
+def fit_suffix_tree(docs: DataFrame, depth: int = 3, least_count: int = 3, strictness: float = 1.0) -> SuffixTree:
     """Learn contexts of up to ``depth`` words from all of ``docs``.
 
     A context is retained if its count times its Kullback-Leibler divergence from its suffix exceeds
     ``strictness`` times what its predictions cost by the Bayesian information criterion.
     """
     texts = docs.select(text())
-    root = staged(_summed(texts.mapInArrow(_count_words, _COUNTS)), "vocabulary")
+    root = staged(_summed(texts.mapInArrow(_count_words, "key long, n long"), "key"), "vocabulary")
     tokens, distinct = root.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counted.where(F.col("n") >= max(least_count, least_share * tokens)).toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["n"].to_numpy()
-
-    keys, counts = frequent(root)
-    levels = [Level(pd.Index(keys), counts, (counts + 1) / (tokens + distinct + 1), np.empty(0), np.empty(0))]
+    is_repeated = F.col("n") >= least_count
     cost = strictness * math.log(max(tokens, 1)) / 2
+    level = root.where(is_repeated).withColumn("probability", (F.col("n") + 1) / (tokens + distinct + 1))
+    gains = level.select("key", "n", F.lit(0.0).alias("gain"))
     with scratch_tables(docs.sparkSession) as stage:
-        numbered = stage(_numbered_words(texts, levels[0]), "words")
-        while len(levels) <= depth and len(levels[-1].keys):
-            levels.append(_grown(levels[-1], *frequent(_count_extensions(numbered, levels)), cost))
-    return SuffixTree(root, tokens, distinct, levels)
+        for length in range(1, depth + 1):
+            counts = stage(_with_keys(_count_extensions(texts, level, length).where(is_repeated)), "counts")
+            followers = stage(_smoothed(counts, level), "followers")
+            contexts = stage(_retained(followers, cost), "contexts")
+            level = stage(_grown(followers, contexts), "level")
+            gains = gains.union(level.select("key", "n", "gain")).union(contexts.select("context", "seen", "escape"))
+        return SuffixTree(root, tokens, distinct, staged(gains, "gains"), depth)
 
 
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_documents(docs: DataFrame, tree: SuffixTree, head_share: float = 1e-6) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, n_known``, and its log10 probability.
 
-    That is ``base_score`` by the root alone, and ``score`` by the whole tree.
+    That is ``base_score`` by the root alone, and ``score`` by the whole tree. Sequences that make up ``head_share``
+    of the training tokens are broadcast, at most 1 / ``head_share`` of each length, and all others are joined.
     """
-    levels = broadcast(docs.sparkSession, tree.levels)
+    words = tree.root.select("key", "n", F.col("n").alias("count"), F.lit(0.0).alias("gain"))
+    entries = words.unionByName(tree.gains.withColumn("count", F.lit(0)))
+    in_head = F.col("n") >= head_share * tree.tokens
+    entries = entries.where(in_head | (F.col("count") > 0) | (F.col("gain") != 0))
+    shared, depth = broadcast(docs.sparkSession, (_head(entries.where(in_head)), _bloom_filter(entries))), tree.depth
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_in_place(batch, levels.value) for batch in text_batches(batches))
+        return (_score_in_place(batch, depth, *shared.value) for batch in text_batches(batches))
 
-    schema = "doc_id long, n_tokens long, n_frequent long, log_counts double, gain double, rare array<long>"
+    lists = ", ".join(f"{name} array<long>" for name in _RARE_PARTS)
+    schema = f"doc_id long, n_tokens long, n_frequent long, log_counts double, gain double, {lists}"
     scored = docs.select(doc_id(), text()).mapInArrow(score, schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare_words = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(tree.root, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
-    )
+    parts = [staged(_score_rare(scored, entries.where(~in_head), part), "rare") for part in range(len(_RARE_PARTS))]
+    totals = (F.sum(name).alias(name) for name in ("n_rare", "rare_log_counts", "rare_gain"))
+    rare = reduce(DataFrame.union, parts).groupBy("row").agg(*totals)
     log_total = math.log10(tree.tokens + tree.distinct + 1)
     base_score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_total
-    return scored.join(rare_words, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
 
 
-def _grown(above: Level, keys: np.ndarray, counts: np.ndarray, cost: float) -> Level:
-    """Smooth each context's distribution and test its divergence. ``cost`` is the price of one predicted word."""
-    context, suffix = np.divmod(keys, len(above.keys))
+def _score_rare(scored: DataFrame, tail: DataFrame, part: int) -> DataFrame:
+    """What one part of its rare sequences adds to each ``row``."""
+    own = tail.where(F.pmod("key", F.lit(len(_RARE_PARTS))) == part)
+    return (
+        scored.select("row", F.explode(_RARE_PARTS[part]).alias("key"))
+        .join(own.hint("shuffle_hash"), "key")
+        .groupBy("row")
+        .agg(
+            F.count_if(F.col("count") > 0).alias("n_rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.sum("gain").alias("rare_gain"),
+        )
+    )
 
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, len(above.keys))
 
-    inherited = above.probability[suffix]
-    smoothed = (counts + PRIOR_WEIGHT * inherited) / (above.counts[context] + PRIOR_WEIGHT)
-    other_counts, other_inherited = above.counts - per_context(counts), np.maximum(1 - per_context(inherited), 1e-15)
-    escape = (other_counts / other_inherited + PRIOR_WEIGHT) / (above.counts + PRIOR_WEIGHT)
-    divergence = per_context(counts * np.log(smoothed / inherited)) + other_counts * np.log(escape)
-    predicted = per_context(np.ones(len(keys)))
-    retained = (predicted > 0) & (divergence > cost * predicted)
-    probability = np.where(retained[context], smoothed, inherited)
-    return Level(pd.Index(keys), counts, probability, np.log10(probability / inherited), retained * np.log10(escape))
+def _smoothed(counts: DataFrame, above: DataFrame) -> DataFrame:
+    """Add how often the context was ``seen``, and the last word's probability ``inherited`` and ``smoothed``."""
+    suffixes = above.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    contexts = above.select(F.col("key").alias("context"), F.col("n").alias("seen"))
+    smoothed = (F.col("n") + PRIOR_WEIGHT * F.col("inherited")) / (F.col("seen") + PRIOR_WEIGHT)
+    return counts.join(suffixes, "suffix").join(contexts, "context").drop("suffix").withColumn("smoothed", smoothed)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all tokens, and where each text starts among them."""
-    hashes, n_words = word_hashes(texts)
-    return np.insert(hashes.view(np.int64), np.cumsum(n_words), _END), offsets_of(n_words + 1)[:-1]
+def _retained(followers: DataFrame, cost: float) -> DataFrame:
+    """The contexts that diverge by more than ``cost`` per predicted word.
 
+    ``escape`` is the log10 of the ratio of any other word's probability to that in the suffix.
+    """
+    totals = followers.groupBy("context", "seen").agg(
+        F.count("*").alias("predicted"),
+        (F.col("seen") - F.sum("n")).alias("others"),
+        F.greatest(1 - F.sum("inherited"), F.lit(1e-15)).alias("others_inherited"),
+        F.sum(F.col("n") * F.log(F.col("smoothed") / F.col("inherited"))).alias("divergence"),
+    )
+    escape = (F.col("others") / F.col("others_inherited") + PRIOR_WEIGHT) / (F.col("seen") + PRIOR_WEIGHT)
+    diverges = F.col("divergence") + F.col("others") * F.log(escape) > cost * F.col("predicted")
+    return totals.where(diverges).select("context", "seen", F.log10(escape).alias("escape"))
+
+
+def _grown(followers: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each sequence with its ``gain`` and the ``probability`` of its last word, given the retained contexts."""
+    return followers.join(contexts.drop("seen"), "context", "left").select(
+        "key",
+        "n",
+        F.nvl2("escape", "smoothed", "inherited").alias("probability"),
+        F.zeroifnull(F.log10(F.col("smoothed") / F.col("inherited")) - F.col("escape")).alias("gain"),
+    )
 
-def _extensions(numbers: np.ndarray, starts: np.ndarray, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the number of the sequence that ends at each token, or -1, step to the sequences one word longer.
 
-    Gives each token's context, the tokens where the longer sequence can be frequent, and its keys there.
-    """
-    contexts = np.roll(numbers, 1)
-    contexts[starts] = -1
-    places = np.flatnonzero((contexts >= 0) & (numbers >= 0))
-    return contexts, places, contexts[places].astype(np.int64) * len(level.keys) + numbers[places]
+def _head(entries: DataFrame) -> _Head:
+    table = entries.groupBy("key").agg(F.sum("count"), F.sum("gain")).toArrow()
+    keys, counts, gains = (column.to_numpy() for column in table.columns)
+    return _Head(pd.Index(keys), np.log10(counts + 1), gains)
 
 
-def _descend(numbers: np.ndarray, starts: np.ndarray, above: Level, level: Level) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's context in the level above, and the number in ``level`` of that context with the token."""
-    contexts, places, keys = _extensions(numbers, starts, above)
-    longer = np.full(len(numbers), -1, np.int32)
-    longer[places] = level.keys.get_indexer(keys)
-    return contexts, longer
+def _bloom_filter(rows: DataFrame) -> np.ndarray:
+    """A filter that every ``key`` of ``rows`` passes. The more they are, the more others pass too."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    table = rows.groupBy(F.col("key").bitwiseAND(_FILTER_SLOTS - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+    slots = np.zeros(_FILTER_SLOTS, np.int64)
+    slots[table[0].to_numpy()] = table[1].to_numpy()
+    return slots
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
+def _passes(keys: np.ndarray, bloom_filter: np.ndarray) -> np.ndarray:
+    slots = bloom_filter[keys & (len(bloom_filter) - 1)]
+    return np.all([(slots >> ((keys >> shift) & 63)) & 1 for shift in _FILTER_SHIFTS], axis=0)
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    """Totals by key. The tasks have combined their counts already, so these go straight to the shuffle."""
-    return counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all tokens, the place of each in its text, and where each text starts among them."""
+    hashes, n_words = word_hashes(texts)
+    keys, starts = np.insert(hashes.view(np.int64), np.cumsum(n_words), _END), offsets_of(n_words + 1)[:-1]
+    return keys, np.arange(len(keys)) - np.repeat(starts, n_words + 1), starts
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, 32 * MEGABYTE):
-        yield _counted(np.concatenate([_tokens(part["text"])[0] for part in text_batches([batch])]))
+def _sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A sequence's key mixes that of its context, which lacks its last word, and of its suffix, without its first."""
+    return extend_hashes(contexts.view(np.uint64), suffixes.view(np.uint64)).view(np.int64)
 
 
-def _numbered_words(texts: DataFrame, words: Level) -> DataFrame:
-    """Each text as the 32-bit numbers of its tokens, which later passes read much faster than the text."""
-    known = broadcast(texts.sparkSession, words.keys)
+def _sequences(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length from 1, the key of the sequence that ends at each token, even if it begins in another text."""
+    keys = [tokens]
+    while len(keys) < longest:
+        keys.append(_sequence_keys(np.roll(keys[-1], 1), keys[-1]))
+    return keys
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            keys, starts = _tokens(batch["text"])
-            numbers = known.value.get_indexer(keys).astype("<i4")
-            yield pa.record_batch({"numbers": [part.tobytes() for part in np.split(numbers, starts[1:])]})
 
-    return texts.mapInArrow(number, "numbers binary")
+def _with_keys(counts: DataFrame) -> DataFrame:
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_sequence_keys(contexts.to_numpy(), suffixes.to_numpy()))
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("key", key(batch["context"], batch["suffix"])) for batch in batches)
 
-def _count_extensions(numbered: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """The counts of all sequences whose context and suffix are both in the deepest level so far."""
-    shared = broadcast(numbered.sparkSession, tuple(levels))
+    return counts.mapInArrow(add, "context long, suffix long, n long, key long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["numbers"]).to_numpy()
-            for run in runs(sizes, 8 * MEGABYTE):
-                numbers = np.frombuffer(b"".join(batch["numbers"][run].to_pylist()), "<i4")
-                starts = offsets_of(sizes[run] // numbers.itemsize)[:-1]
-                for above, level in zip(shared.value, shared.value[1:]):
-                    numbers = _descend(numbers, starts, above, level)[1]
-                yield _counted(_extensions(numbers, starts, shared.value[-1])[2])
 
-    return _summed(numbered.mapInArrow(count, _COUNTS))
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    """Totals by key. The tasks have combined their counts already, so these go straight to the shuffle."""
+    return counts.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _score_in_place(batch: pa.RecordBatch, levels: Sequence[Level]) -> pa.RecordBatch:
-    """All of a text's score but the root counts of its rare words.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches, 32 * MEGABYTE):
+        keys = np.concatenate([_tokens(part["text"])[0] for part in text_batches([batch])])
+        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
 
-    The gains along the path from the root add up to the probability in the longest retained suffix.
-    """
-    keys, starts = _tokens(batch["text"])
-    numbers = levels[0].keys.get_indexer(keys)
-    is_frequent = numbers >= 0
-    log_counts, gain = np.zeros(len(keys)), np.zeros(len(keys))
-    log_counts[is_frequent] = np.log10(levels[0].counts[numbers[is_frequent]] + 1)
-    for above, level in zip(levels, levels[1:]):
-        contexts, numbers = _descend(numbers, starts, above, level)
-        predicted, escaped = numbers >= 0, (numbers < 0) & (contexts >= 0)
-        gain[predicted] += level.gain[numbers[predicted]]
-        gain[escaped] += level.escape[contexts[escaped]]
-    n_tokens, n_frequent = np.diff(starts, append=len(keys)), np.add.reduceat(is_frequent, starts, dtype=np.int64)
+
+def _count_extensions(texts: DataFrame, above: DataFrame, length: int) -> DataFrame:
+    """The counts of at least all sequences whose ``context`` and ``suffix``, of ``length`` words, are in ``above``."""
+    known = broadcast(texts.sparkSession, _bloom_filter(above))
+
+    def candidates(part: pa.RecordBatch) -> np.ndarray:
+        tokens, places, _ = _tokens(part["text"])
+        keys = _sequences(tokens, length)[-1]
+        passed = _passes(keys, known.value)
+        ends = np.flatnonzero(passed & np.roll(passed, 1) & (places >= length))
+        return np.stack([keys[ends - 1], keys[ends]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, 16 * MEGABYTE):
+            pairs = np.hstack([candidates(part) for part in text_batches([batch])])
+            numbers, keys = pd.factorize(_sequence_keys(*pairs))
+            examples = np.empty(len(keys), np.int64)
+            examples[numbers] = np.arange(len(numbers))
+            yield pa.record_batch([*pairs.take(examples, axis=1), np.bincount(numbers)], ["context", "suffix", "n"])
+
+    return _summed(texts.mapInArrow(count, "context long, suffix long, n long"), "context", "suffix")
+
+
+def _score_in_place(batch: pa.RecordBatch, depth: int, head: _Head, known: np.ndarray) -> pa.RecordBatch:
+    """What the head adds to each text's score, and the keys of its rare sequences, which may add more."""
+    tokens, places, starts = _tokens(batch["text"])
+    n_tokens = np.diff(starts, append=len(tokens))
+    sequences = _sequences(tokens, depth + 1)
+    passed = [_passes(keys, known) & (places >= before) for before, keys in enumerate(sequences)]
+    chosen = np.flatnonzero(np.column_stack(passed))
+    keys, bounds = np.column_stack(sequences).take(chosen), np.searchsorted(chosen, offsets_of(n_tokens) * (depth + 1))
+    numbers = head.keys.get_indexer(keys)
+    found, rare = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+
+    def per_text(among: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(among, bounds))
+
+    owners, numbers, parts = owners_of(per_text(found)), numbers[found], keys[rare] % len(_RARE_PARTS)
+    dealt = {name: rare.compress(parts == part) for part, name in enumerate(_RARE_PARTS)}
     return pa.record_batch({
         "doc_id": batch["doc_id"],
         "n_tokens": n_tokens,
-        "n_frequent": n_frequent,
-        "log_counts": np.add.reduceat(log_counts, starts),
-        "gain": np.add.reduceat(gain, starts),
-        "rare": as_lists(keys[~is_frequent], n_tokens - n_frequent),
+        "n_frequent": per_text(found.compress(head.log_counts[numbers] > 0)),
+        "log_counts": np.bincount(owners, head.log_counts[numbers], len(batch)).astype(float),
+        "gain": np.bincount(owners, head.gains[numbers], len(batch)).astype(float),
+        **{name: as_lists(keys[own], per_text(own)) for name, own in dealt.items()},
     })
