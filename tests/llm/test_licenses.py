@@ -54,6 +54,30 @@ def test_a_notice_is_found_across_added_dropped_and_changed_words(spark):
     assert half == reordered == []
 
 
+def test_changed_words_count_once_each_wherever_they_lie(spark):
+    # These damaged quotations are made up for the test.
+    rng, size = random.Random(0), len(MIT_NOTICE)
+    changes = [[2, 5, 8], *(rng.sample(range(size), n) for n in (4, 5, 6) for _ in range(60))]
+    notices = [["zzz" if at in places else word for at, word in enumerate(MIT_NOTICE)] for places in changes]
+
+    found = spans_of(spark, *(" ".join(prose(1, 10) + notice + prose(2, 10)) for notice in notices))
+
+    for places, spans in zip(changes, found, strict=True):
+        expected = [(10, 10 + size, "mit", pytest.approx(1 - len(places) / size))] * (len(places) <= 5)
+        assert [(s.start, s.end, s.label, s.similarity) for s in spans] == expected
+
+
+def test_words_added_next_to_the_ends_of_a_notice_move_its_bounds(spark):
+    # This damaged quotation is made up for the test.
+    edited = MIT_NOTICE[:2] + ["zzz"] + MIT_NOTICE[2:12] + ["zzz"] * 3 + MIT_NOTICE[15:-2] + ["zzz"] + MIT_NOTICE[-2:]
+    rows = [(None, " ".join(prose(1, 10) + edited + prose(2, 10)))] * 2
+
+    found = licenses.scan_licenses(documents(spark, rows, clashing=True)).collect()
+
+    expected = [(10, 10 + len(edited), pytest.approx(1 - 5 / len(MIT_NOTICE)))]
+    assert [[(s.start, s.end, s.similarity) for s in row.spans] for row in found] == [expected] * 2
+
+
 def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
     found = spans_of(spark, *(notice.wording for notice in NOTICES))
 

@@ -5,20 +5,21 @@ votes for a diagonal: its position in the text less that in the template. An int
 one diagonal, and each inserted or dropped word moves the rest to a neighbouring one, so close diagonals are merged.
 A span with enough votes is then verified by its edit distance, in words, from the template.
 
-Hits carry the few words around them, so verifying needs no second look at the text and no text is shuffled.
+Verifying reads all of a span's words from its text again. Few texts have such a span, so few are shuffled.
 Words are runs of ASCII letters, digits and all other than ASCII characters, with A to Z as lower case. Null and
 empty texts have no words and no spans. Repeated rows each get the result of one.
 """
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import doc_id, row_key, text
 from tickerloom.llm.license_templates import TEMPLATES, Template
+from tickerloom.llm.staging import staged
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEED_WORDS = 3
@@ -27,7 +28,8 @@ FUZZY_FROM = 10
 # This bounds the broadcast table of positions.
 MOST_TEMPLATE_WORDS = 1_000_000
 
-_NEARBY = 4
+# This bounds the broadcast that keeps texts without a band out of the shuffle. It has no effect on the result.
+_TEXT_BUCKETS = 1 << 22
 _MOST_DRIFT = 8
 _UNKNOWN = "?"
 _FIRST_SYMBOL = 0x10000
@@ -43,9 +45,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ed
     Where notices of several labels start at one word, only the closest is reported.
     """
     seeds, spellings = _template_tables(docs.sparkSession, templates, edit_share)
-    lowered = F.translate(text(), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select(doc_id(), row_key(), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    spans = _verified(_merged(_diagonals(worded, seeds)), spellings)
+    worded = docs.select(doc_id(), row_key(), _words())
+    spans = _verified(staged(_voted(_merged(_diagonals(worded, seeds)), spellings), "bands"), spellings, docs)
     span = F.struct("start", "end", "template", "label", "similarity")
     found = spans.groupBy(F.struct("doc_id", "row_key").alias("document")).agg(F.collect_list(span).alias("spans"))
 
@@ -77,23 +78,25 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template], edit_sh
     return [F.broadcast(spark.createDataFrame(*table)) for table in ((seeds, seeded), (spellings, spelled))]
 
 
+def _words() -> Column:
+    lowered = F.translate(text(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+
+
 def _pair_hash(words: str, start: Column | int) -> Column:
     return F.xxhash64(F.get(words, start), F.get(words, start + 1))
 
 
 def _diagonals(worded: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per text, template and diagonal, the ``starts`` of its votes and the words ``seen`` around them."""
+    """Per text, template and diagonal, the ``starts`` of its votes."""
     start = F.col("start")
-    nearby = F.sequence(F.greatest(start - _NEARBY, F.lit(0)), start + SEED_WORDS + _NEARBY - 1)
-    seen = F.struct("at", F.get("words", F.col("at")).alias("word"))
     return (
         worded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .join(seeds, _pair_hash("words", start) == _pair_hash("seed", 0))
         .where(F.slice("words", start + 1, F.size("seed")) == F.col("seed"))
-        .withColumn("at", F.explode(nearby))
-        .select(*_CANDIDATE, "drift", "start", (start - F.col("position")).alias("diagonal"), seen.alias("seen"))
+        .select(*_CANDIDATE, "drift", "start", (start - F.col("position")).alias("diagonal"))
         .groupBy(*_CANDIDATE, "drift", "diagonal")
-        .agg(F.collect_set("start").alias("starts"), F.collect_set("seen").alias("seen"))
+        .agg(F.collect_set("start").alias("starts"))
     )
 
 
@@ -109,28 +112,68 @@ def _merged(diagonals: DataFrame) -> DataFrame:
             F.sum(F.size("starts")).alias("votes"),
             F.min(F.struct(F.array_min("starts"), -F.col("diagonal"), "diagonal"))["diagonal"].alias("first_diagonal"),
             F.max(F.struct(F.array_max("starts"), -F.col("diagonal"), "diagonal"))["diagonal"].alias("last_diagonal"),
-            F.flatten(F.collect_list("seen")).alias("seen"),
         )
     )
 
 
-def _verified(bands: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The spans within their template's number of edits. Words that no hit has seen count as changed."""
+def _voted(bands: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The bands with enough votes, and the bounds that their outer votes suggest."""
+    start, end = F.greatest("first_diagonal", F.lit(0)), F.col("last_diagonal") + F.length("spelling")
+    return (
+        bands.join(spellings, "template")
+        .where(F.col("votes") >= F.col("least_votes"))
+        .select(*_CANDIDATE, "label", "edits", start.alias("start"), end.alias("end"))
+    )
+
+
+def _with_words(bands: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each band with the ``words`` of its text."""
+    bucket = F.pmod("row_key", F.lit(_TEXT_BUCKETS))
+    wanted = F.broadcast(bands.select(bucket.alias("bucket")).distinct())
+    texts = docs.select(doc_id(), row_key(), text()).join(wanted, bucket == F.col("bucket"), "left_semi")
+    document = F.struct("doc_id", "row_key").alias("document")
+    worded = texts.select(document, "text").distinct().select("document", _words())
+    return bands.select("*", document).join(worded, "document")
 
-    def symbol_at(place: Column) -> Column:
-        word = F.get("seen.word", (F.array_position("seen.at", place) - 1).cast("int"))
+
+def _aligned(bands: DataFrame) -> DataFrame:
+    """Each band with the bounds at which its ``words`` are closest to the template, and that ``distance``.
+
+    Words added or dropped outside the outer votes move a bound from where those suggest it, by at most ``edits``.
+    """
+    start, end, edits, origin = map(F.col, ("start", "end", "edits", "origin"))
+
+    def symbol(word: Column) -> Column:
         return F.coalesce(F.try_element_at("symbols", word), F.lit(_UNKNOWN))
 
-    length = F.length("spelling")
-    spelled = F.array_join(F.transform(F.sequence("start", F.col("end") - 1), symbol_at), "")
-    rivals = Window.partitionBy("doc_id", "row_key", "start", F.col("edits") > 0)
+    def distance(begin: Column, stop: Column) -> Column:
+        return F.levenshtein(F.substring("spelled", begin - origin + 1, stop - begin), "spelling")
+
+    def closest(bound: Column, distance_at: Callable[[Column], Column]) -> Column:
+        places = F.sequence(F.greatest(bound - edits, origin), F.greatest(bound + edits, origin))
+        ranked = F.transform(places, lambda at: F.struct(distance_at(at), F.abs(at - bound), at.alias("at")))
+        return F.array_min(ranked)["at"]
+
+    around = F.slice("words", origin + 1, F.greatest(end + edits - origin, F.lit(0)))
     return (
-        bands.join(spellings, "template")
-        .where(F.col("votes") >= F.col("least_votes"))
-        .withColumns({"start": F.greatest("first_diagonal", F.lit(0)), "end": F.col("last_diagonal") + length})
-        .withColumn("distance", F.levenshtein(spelled, "spelling"))
-        .where(F.col("distance") <= F.col("edits"))
-        .withColumn("similarity", 1 - F.col("distance") / length)
-        .withColumn("best", F.max("similarity").over(rivals))
-        .where(F.col("similarity") == F.col("best"))
+        bands.withColumns({"origin": F.greatest(start - edits, F.lit(0)), "voted_start": start})
+        .withColumn("spelled", F.array_join(F.transform(around, symbol), ""))
+        .withColumn("start", closest(start, lambda at: distance(at, end)))
+        .withColumn("end", closest(end, lambda at: distance(start, at)))
+        .withColumn("distance", distance(start, end))
+        .select(*_CANDIDATE, "label", "edits", "voted_start", "start", "end", "distance", "length")
     )
+
+
+def _verified(bands: DataFrame, spellings: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans within their template's number of edits. Where that is 0, the votes have covered every word."""
+    exact = bands.where(F.col("edits") == 0).withColumn("similarity", F.lit(1.0))
+    spelled = spellings.select("template", "symbols", "spelling", F.length("spelling").alias("length"))
+    # Staged, or Spark would copy the whole search for the bounds into the filter on the distance.
+    aligned = staged(_aligned(_with_words(bands.where(F.col("edits") > 0), docs).join(spelled, "template")), "aligned")
+    notices = aligned.where(F.col("distance") <= F.col("edits"))
+    notices = notices.withColumn("similarity", 1 - F.col("distance") / F.col("length"))
+    for start in ("voted_start", "start"):
+        best = F.max("similarity").over(Window.partitionBy("doc_id", "row_key", start))
+        notices = notices.withColumn("best", best).where(F.col("similarity") == F.col("best"))
+    return exact.union(notices.select(exact.columns))
