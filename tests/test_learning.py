@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 
 from tests.helpers import (
@@ -236,6 +237,20 @@ def test_trees_do_not_depend_on_how_the_samples_were_partitioned(contest):
         assert keyed(again.predictions(*key), "ticker", "date") == keyed(contest.predictions(*key), "ticker", "date")
 
 
+@pytest.mark.parametrize(
+    "learner, tasks", [(Forest(2, 2, 5, rows_per_task=50), 16), (Boosted(2, 2, 0.3, rows_per_task=50), 6)]
+)
+def test_more_rows_fill_the_tasks_of_a_tree_fit_before_they_add_any(contest, monkeypatch, learner, tasks):
+    spread, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda own, rows: spread.append(rows.rdd.getNumPartitions()) or fit(own, rows))
+    rows = contest.samples.where("stage = 'event' AND split = 'train'")
+
+    classifiers.fit(learner, rows, rows.count(), rows.where("label = 1").count())
+
+    assert spread == [tasks]
+    assert learner.tasks(400 * classifiers.MOST_ROWS_PER_TASK) == 400
+
+
 def test_without_both_labels_there_is_no_model_and_the_score_is_neutral(spark, data, out_dir):
     folder = data(stock_prices=bars("FLAT", [4] * 330) + bars("STALE", [4] * 329))
 
