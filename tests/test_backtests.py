@@ -159,6 +159,17 @@ def test_a_sample_is_stored_once_however_many_refits_learn_from_it(spark, monkey
     assert most_copies(spark.read.parquet(*training.inputFiles())) == 1
 
 
+def test_training_alone_fits_regimes_only_on_refit_dates_and_gives_the_same_models(spark):
+    prices, dates = frame(spark, "stock_prices", trending_market(400)["stock_prices"]), [DAYS[380], DAYS[390]]
+    settings = RefitSettings(min_direction_rows=10**6, event=Logistic(iterations=2))
+
+    alone = RollingModels.fit(prices, dates, settings, for_scoring=False)
+
+    assert set(values(rows_of(alone.newest), "rebal_date")) == {DAYS[380]}
+    expected = RollingModels.fit(prices, dates, settings).schedule()
+    assert_same_rows(rows_of(alone.schedule()), rows_of(expected), tolerance=0)
+
+
 def test_a_stage_is_not_refitted_on_too_little(spark):
     prices = frame(spark, "stock_prices", trending_market(400)["stock_prices"])
     settings = RefitSettings(every=1, min_direction_rows=10**6, event=Logistic(iterations=2))
