@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 
 from tests.helpers import (
     assert_same_rows,
@@ -251,6 +252,20 @@ def test_more_rows_fill_the_tasks_of_a_tree_fit_before_they_add_any(contest, mon
     assert learner.tasks(400 * classifiers.MOST_ROWS_PER_TASK) == 400
 
 
+@pytest.mark.parametrize("learner", [Forest(7, 10, 5), Forest(2, 3, 10**6)], ids=["deep", "without splits"])
+def test_a_forest_scores_whole_batches_exactly_as_mllib_scores_rows(contest, capsys, learner):
+    rows = contest.samples.where("stage = 'event'")
+    model = classifiers.fit(learner, rows, rows.count(), rows.where("label = 1").count())
+
+    scored = classifiers.with_probability(rows, model).select("ticker", "date", "probability")
+
+    by_row = model.transform(rows)
+    expected = by_row.select("ticker", "date", vector_to_array(by_row["probability"])[1].alias("probability"))
+    assert keyed(scored, "ticker", "date") == keyed(expected, "ticker", "date")
+    scored.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+
 def test_without_both_labels_there_is_no_model_and_the_score_is_neutral(spark, data, out_dir):
     folder = data(stock_prices=bars("FLAT", [4] * 330) + bars("STALE", [4] * 329))
 
