@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import rows_of, values
+from tests.helpers import bars, land, random_walk, rows_of, values
 from tickerloom.operators import scoring, walk_forward
 from tickerloom.operators.keys import first_per_key, keep_feed_tickers
 from tickerloom.plans import dashboards, forecasts, indicators, learning, quality, reports, research
@@ -47,6 +47,21 @@ def test_per_ticker_work_shuffles_once_and_enters_python_only_to_fit(spark, samp
     assert sum("Arrow" in name for name in operators(plan)) == uses_python
 
 
+@pytest.mark.parametrize(
+    "query", [learning.feature_panel, indicators.ema_macd, indicators.technical_score, indicators.indicator_panel]
+)
+def test_more_prices_make_more_tasks_and_still_one_shuffle(spark, tmp_path, plan_of, query):
+    session, folder = spark.newSession(), tmp_path / "with blank"
+    session.conf.set("spark.tickerloom.bytesPerTask", 1000)
+
+    for ticker in "AB":
+        land(folder, "stock_prices", bars(ticker, random_walk(1, 300)))
+        size = sum(file.stat().st_size for file in folder.glob("*/*.parquet"))
+
+        (tasks,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(query(session, str(folder))))
+        assert size / 1000 <= int(tasks) < size / 1000 + 1
+
+
 def test_technical_risk_and_forecast_scores_share_one_shuffle_of_the_prices(spark, sample_dir, plan_of):
     prices, draws = read_tables(spark, sample_dir, "stock_prices", "scenario_draws")
     latest = scoring.series_scores(prices, draws)
