@@ -5,6 +5,7 @@ tables, under ``progress``, so a later run with the same ``out_dir`` takes up wh
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import cleaning, merges
 from tickerloom.operators.quality import with_ticker_totals
 from tickerloom.schemas import STATEMENT_FEEDS, STATEMENT_KEY, STORED_KEYS
+from tickerloom.sizing import task_count
 from tickerloom.sources.tables import Tables
 from tickerloom.steps import run_together
 from tickerloom.streaming import sinks
@@ -33,17 +35,23 @@ class FeedStreams:
         self._drain("companies", profiles, lambda batch, _: sinks.merge_profiles(self.warehouse, batch))
 
     def merge_prices(self, with_facts: bool = False) -> None:
-        """Bring the prices up to date and, if asked, the facts about them."""
-
-        def merge(batch: DataFrame, _: int) -> None:
-            bars = checkpoint(merges.first_bars(batch))
-            sinks.merge_bars(self.warehouse, bars)
-            if with_facts:
-                sinks.refresh_price_facts(self.warehouse, bars)
+        """Bring the prices up to date and, if asked, the facts about them.
 
+        A batch may hold the whole feed and meet every stored bar, so its shuffles start with tasks enough for that.
+        The setting is made in the stream's own session and leaves the caller's alone.
+        """
         tables = ["stock_prices", sinks.PRICE_FACTS] if with_facts else ["stock_prices"]
         for name in tables:
             sinks.start_table(self.warehouse, name)
+        tasks = max(task_count(self.feeds.feed("raw_prices")), task_count(self.warehouse.read("stock_prices")))
+
+        def merge(batch: DataFrame, _: int) -> None:
+            batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
+            warehouse, bars = replace(self.warehouse, spark=batch.sparkSession), checkpoint(merges.first_bars(batch))
+            sinks.merge_bars(warehouse, bars)
+            if with_facts:
+                sinks.refresh_price_facts(warehouse, bars)
+
         self._drain(tables[-1], cleaning.clean_prices(self._stream("raw_prices")), merge)
 
     def merge_statements(self) -> None:
