@@ -37,13 +37,13 @@ class FeedStreams:
     def merge_prices(self, with_facts: bool = False) -> None:
         """Bring the prices up to date and, if asked, the facts about them.
 
-        A batch may hold the whole feed and meet every stored bar, so its shuffles start with tasks enough for that.
+        A batch may hold the whole feed, so its shuffles start with tasks enough for that.
         The setting is made in the stream's own session and leaves the caller's alone.
         """
         tables = ["stock_prices", sinks.PRICE_FACTS] if with_facts else ["stock_prices"]
         for name in tables:
             sinks.start_table(self.warehouse, name)
-        tasks = max(task_count(self.feeds.feed("raw_prices")), task_count(self.warehouse.read("stock_prices")))
+        tasks = task_count(self.feeds.feed("raw_prices"))
 
         def merge(batch: DataFrame, _: int) -> None:
             batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)

@@ -15,6 +15,7 @@ from tickerloom.operators.cleaning import to_stored_types
 from tickerloom.operators.keys import keep_tickers, last_per_key, stack
 from tickerloom.operators.ratios import feed_ratio, stored_ratio, with_derived_figures
 from tickerloom.schemas import BY_MONTH, BY_TICKER, COMPANY_KEY, PRICE_KEY, STATEMENT_KEY, TABLES
+from tickerloom.sizing import task_count
 from tickerloom.sources.tables import Tables
 from tickerloom.sources.versioned import VersionedTable
 from tickerloom.workspace import checkpoint
@@ -69,6 +70,7 @@ def merge_bars(warehouse: Tables, bars: DataFrame) -> None:
     table = warehouse.versioned("stock_prices")
     stored = table.read(TRACED_BARS, table.parts_of(bars))
     held = stored.selectExpr(*PRICE_KEY, "true AS is_held", "row_id AS held_row_id")
+    held = held.repartition(task_count(stored), *PRICE_KEY)
     accepted = bars.join(held, PRICE_KEY, "left").where("is_held IS NULL OR row_id < held_row_id")
     changes = checkpoint(to_stored_types(accepted))
     if changes.where("is_held").isEmpty():
