@@ -105,6 +105,33 @@ def test_arima_fits_end_at_their_maximum_long_before_the_steps_run_out(monkeypat
         assert (nudged.loss > search._evaluate(rows, fits).loss - 1e-3).all()
 
 
+def test_rejected_arima_steps_get_no_derivatives_and_the_fits_end_exactly_as_with_them(monkeypatch):
+    prices, rejected = np.array([random_walk(seed, 400) for seed in range(2)]), []
+
+    def watched(objective, *start_and_bounds):
+        lowest = np.full(len(start_and_bounds[0]), np.inf)
+
+        def watch(rows, fits, *rest):
+            loss, gradient, curvature = objective(rows, fits, *rest)
+            rejected.extend(curvature[loss >= lowest[fits]])
+            lowest[fits] = np.fmin(lowest[fits], loss)
+            return loss, gradient, curvature
+
+        return descent.minimise(watch, *start_and_bounds)
+
+    def thorough(objective, *start_and_bounds):
+        return descent.minimise(lambda rows, fits, _: objective(rows, fits, np.inf), *start_and_bounds)
+
+    monkeypatch.setattr(arima, "minimise", watched)
+    search = arima.OrderSearch(prices)
+    assert rejected and not np.any(rejected)
+
+    monkeypatch.setattr(arima, "minimise", thorough)
+    expected = arima.OrderSearch(prices)
+    np.testing.assert_array_equal(search.parameters, expected.parameters)
+    np.testing.assert_array_equal(search.aic, expected.aic)
+
+
 def test_one_long_rise_and_fall_does_not_make_the_forecast_run_away():
     prices = sample_prices("LSBBKB")
 
