@@ -1,4 +1,5 @@
 from collections import Counter
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -266,6 +267,31 @@ def test_a_forest_scores_whole_batches_exactly_as_mllib_scores_rows(contest, cap
     assert "ArrowEvalPython" in capsys.readouterr().out
 
 
+def test_a_fitted_candidate_is_validated_once_and_while_a_slower_one_still_trains(contest, monkeypatch):
+    scoring_began, waits, scored, with_probability = Event(), [], [], classifiers.with_probability
+    rivals = {name: QUICK["event"][name] for name in ("forest", "boosted")}
+
+    def fit(learner, *_):
+        if learner is rivals["forest"]:
+            return contest.models["event", "forest"]
+        waits.append(scoring_began.wait(10))
+        return contest.models["event", "boosted"]
+
+    def score(rows, model):
+        scored.append(model)
+        scoring_began.set()
+        return with_probability(rows, model)
+
+    expected = rows_of(contest.validation.where("stage = 'event' AND model != 'logistic'"))
+    monkeypatch.setattr(classifiers, "fit", fit)
+    monkeypatch.setattr(classifiers, "with_probability", score)
+
+    validation = Contest.train(contest.panel, {"event": rivals}).validation
+
+    assert waits == [True] and len(scored) == 2
+    assert_same_rows(rows_of(validation), expected, tolerance=0)
+
+
 def test_without_both_labels_there_is_no_model_and_the_score_is_neutral(spark, data, out_dir):
     folder = data(stock_prices=bars("FLAT", [4] * 330) + bars("STALE", [4] * 329))
 
