@@ -159,6 +159,18 @@ def test_a_sample_is_stored_once_however_many_refits_learn_from_it(spark, monkey
     assert most_copies(spark.read.parquet(*training.inputFiles())) == 1
 
 
+def test_a_refit_on_bounded_rows_writes_them_only_once(spark, monkeypatch):
+    prices = frame(spark, "stock_prices", trending_market(400)["stock_prices"])
+    settings = RefitSettings(min_direction_rows=10**6, event=Logistic(iterations=2, max_training_rows=300))
+    written, checkpoint = [], classifiers.checkpoint
+    monkeypatch.setattr(classifiers, "checkpoint", lambda rows: written.append(checkpoint(rows)) or written[-1])
+
+    (refit,) = RollingModels.fit(prices, [DAYS[390]], settings).models
+
+    assert refit.train_rows > 400
+    assert [rows.count() for rows in written] == [pytest.approx(300, rel=0.15)]
+
+
 def test_training_alone_fits_regimes_only_on_refit_dates_and_gives_the_same_models(spark):
     prices, dates = frame(spark, "stock_prices", trending_market(400)["stock_prices"]), [DAYS[380], DAYS[390]]
     settings = RefitSettings(min_direction_rows=10**6, event=Logistic(iterations=2))
