@@ -132,6 +132,39 @@ def test_rejected_arima_steps_get_no_derivatives_and_the_fits_end_exactly_as_wit
     np.testing.assert_array_equal(search.aic, expected.aic)
 
 
+def test_arima_orders_that_start_at_one_point_share_its_evaluation(monkeypatch):
+    sizes, evaluate = [], arima.OrderSearch._evaluate
+
+    def counted(search, rows, *rest):
+        sizes.append(len(rows))
+        return evaluate(search, rows, *rest)
+
+    monkeypatch.setattr(arima.OrderSearch, "_evaluate", counted)
+
+    arima.OrderSearch(np.array([random_walk(seed, 252) for seed in range(2)]))
+
+    # Per series: levels with and without an AR part, and differences.
+    assert sizes[0] == 2 * 3
+
+
+def test_arima_skips_the_terms_that_an_order_lacks_and_ends_exactly_as_with_them(monkeypatch):
+    prices, evaluate = np.array([random_walk(seed, 700) for seed in range(4)]), arima.OrderSearch._evaluate
+    search = arima.OrderSearch(prices)
+
+    (curvature,) = search._evaluate(np.zeros((1, 7)), np.array([order_index(3, 1, 0)])).curvature
+    assert (curvature.diagonal() != 0).tolist() == [True] * 3 + [False] * 4
+
+    def with_all_terms(search, rows, fits, *rest):
+        orders = fits % len(arima.ORDERS)
+        fullest = np.where(arima.D[orders], order_index(3, 1, 3), order_index(3, 0, 3))
+        return evaluate(search, rows, fits - orders + fullest, *rest)
+
+    monkeypatch.setattr(arima.OrderSearch, "_evaluate", with_all_terms)
+    expected = arima.OrderSearch(prices)
+    np.testing.assert_array_equal(search.parameters, expected.parameters)
+    np.testing.assert_array_equal(search.aic, expected.aic)
+
+
 def test_one_long_rise_and_fall_does_not_make_the_forecast_run_away():
     prices = sample_prices("LSBBKB")
 
