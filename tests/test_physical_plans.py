@@ -4,9 +4,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import bars, land, random_walk, rows_of, values
-from tickerloom.operators import scoring, walk_forward
+from tests.helpers import assert_same_rows, bars, land, landed, random_walk, rows_of, values
+from tickerloom.operators import cleaning, keys, scoring, walk_forward
 from tickerloom.operators.keys import first_per_key, keep_feed_tickers
 from tickerloom.plans import dashboards, forecasts, indicators, learning, quality, reports, research
 from tickerloom.sources.tables import read_tables
@@ -142,6 +143,37 @@ def test_repeats_are_reduced_before_the_shuffle(skewed_feed, plan_of):
     assert "HashAggregate Exchange HashAggregate" in " ".join(operators(plan))
 
 
+def test_of_a_large_feed_only_the_bars_near_a_copy_are_shuffled(spark, tmp_path, monkeypatch):
+    session, history = spark.newSession(), [landed(n, "A", date="2025-12-31", close=1.0 + n) for n in range(400)]
+    session.conf.set("spark.tickerloom.bytesPerTask", 100)
+    land(tmp_path, "raw_prices", [*history, history[20]])
+    feed = session.read.parquet(f"{tmp_path}/raw_prices.parquet")
+    compared, distinct = [], type(feed).distinct
+    monkeypatch.setattr(type(feed), "distinct", lambda rows: compared.append(rows.count()) or distinct(rows))
+
+    kept = rows_of(cleaning.priced_bars(feed), "row_id")
+
+    assert values(kept, "row_id") == list(range(400)) and compared == [9]
+
+
+@pytest.mark.parametrize("most_blocks, is_broadcast", [(100, True), (1, False)])
+def test_every_repeat_is_resolved_however_many_there_are(
+    spark, tmp_path, monkeypatch, plan_of, most_blocks, is_broadcast
+):
+    monkeypatch.setattr(keys, "MOST_BROADCAST_BLOCKS", most_blocks)
+    session = spark.newSession()
+    session.conf.set("spark.tickerloom.bytesPerTask", 100)
+    repeated = [None, -(2**63), -9, -1, 0, 23, 2**63 - 1]
+    for numbers in ([*range(-60, 60), *repeated], repeated):
+        land(tmp_path, "raw_prices", [landed(number, ticker) for number in numbers for ticker in ("A", "B", None)])
+    rows = session.read.parquet(f"{tmp_path}/raw_prices.parquet")
+
+    resolved = keys.resolve_repeats(rows, lambda doubtful: doubtful.distinct(), F.col("row_id"), ["ticker"])
+
+    assert ("BroadcastHashJoin" in plan_of(resolved)) == is_broadcast
+    assert_same_rows(rows_of(resolved), rows_of(rows.distinct()))
+
+
 def test_a_hot_ticker_is_spread_over_the_tasks_of_a_shuffled_join(spark, skewed_feed):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numeric import finite, is_finite
-from tickerloom.operators.keys import first_per_key, stack
+from tickerloom.operators.keys import first_per_key, resolve_repeats, stack
 from tickerloom.operators.ratios import RATIOS, feed_ratio, with_derived_figures
 from tickerloom.schemas import (
     ANNUAL,
@@ -64,7 +64,12 @@ def clean_companies(raw_profiles: DataFrame) -> DataFrame:
 
 def priced_bars(raw_prices: DataFrame) -> DataFrame:
     """The raw bars that have a finite close, as they came, with exact copies counted once."""
-    return raw_prices.where(is_finite(F.col("close"))).distinct()
+    # Adding 0 turns -0.0 into 0.0, as ``distinct`` does in the rows that it sees.
+    unsigned_zeros = {
+        name: F.col(name) + F.lit(0).cast(kind) for name, kind in raw_prices.dtypes if kind in ("float", "double")
+    }
+    bars = raw_prices.where(is_finite(F.col("close"))).withColumns(unsigned_zeros)
+    return resolve_repeats(bars, lambda rows: rows.distinct(), F.col("row_id"))
 
 
 def usable_bar_day() -> Column:

@@ -77,7 +77,7 @@ def land_feeds(tables: Tables, out_dir: str) -> Landed:
 
     downloads = {
         "raw_companies.csv": cleaning.parse_profiles(keep_feed_tickers(profiles, tracked)).distinct(),
-        "raw_prices.csv": cleaning.priced_bars(keep_feed_tickers(prices, tracked)),
+        "raw_prices.csv": keep_feed_tickers(cleaning.priced_bars(prices), tracked),
     }
     steps = {name: partial(land, name, rows) for name, rows in downloads.items()}
     outputs = run_together(spark, {**steps, "statements": land_statements})

@@ -1,5 +1,6 @@
 """The two nightly jobs, each from the landed feeds to everything that it publishes."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -7,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import assembly, cleaning, fundamentals, merges
-from tickerloom.operators.keys import keep_tickers, last_per_key, stack
+from tickerloom.operators.keys import keep_tickers, last_per_key, resolve_repeats, stack
 from tickerloom.operators.reports import latest_annual
 from tickerloom.plans import dashboards, ingest
 from tickerloom.plans.reports import export_standard_reports
 from tickerloom.plans.warehouse import load_feeds
 from tickerloom.schemas import STATEMENT_KEY, TABLES, VENDOR_COLUMNS
+from tickerloom.sizing import fills_every_core
 from tickerloom.sources.tables import Tables
 from tickerloom.sources.text_files import write_csv
 from tickerloom.steps import run_together
 from tickerloom.workspace import output_folder, staged
 
+# Bars take about this many times as much room in CSV as in Parquet.
+CSV_SHARES = 8
+
 
 def refresh_dashboard_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, generated_at: datetime | None = None
@@ -41,22 +46,35 @@ def _publish_cleaned(tables: Tables, landed: ingest.Landed, out_dir: str) -> lis
     read a few columns of each table several times, so they get it as Parquet and not from the CSV.
     """
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        kept = staged(rows, name)
+    def publish(name: str, stage: Callable[[str], DataFrame]) -> DataFrame:
+        kept = stage(name)
         write_csv(kept, f"{out_dir}/{name}.csv")
         return kept
 
     tracked, bars = tables.read("tracked_tickers"), cleaning.clean_prices(landed.fresh("raw_prices.csv"))
     reports = keep_tickers(_newest_reports(tables, landed.reports), tracked)
     cleaned = {
-        "companies": keep_tickers(cleaning.clean_companies(tables.feed("raw_profiles")), tracked),
-        "stock_prices": merges.first_bars(bars).select(*TABLES["stock_prices"].names),
-        "financial_statements": cleaning.published_statements(reports),
+        "companies": partial(staged, keep_tickers(cleaning.clean_companies(tables.feed("raw_profiles")), tracked)),
+        "stock_prices": partial(_staged_first_bars, bars),
+        "financial_statements": partial(staged, cleaning.published_statements(reports)),
     }
-    steps = {name: partial(publish, name, rows) for name, rows in cleaned.items()}
+    steps = {name: partial(publish, name, stage) for name, stage in cleaned.items()}
     return list(run_together(tables.spark, steps).values())
 
 
+def _staged_first_bars(bars: DataFrame, purpose: str) -> DataFrame:
+    """The first bar per ticker and date, from Parquet. Of many bars, only those near a repeated date are shuffled."""
+
+    def first_bars(rows: DataFrame) -> DataFrame:
+        return staged(merges.first_bars(rows), purpose)
+
+    columns = TABLES["stock_prices"].names
+    bars = bars.select("row_id", *columns)
+    if not fills_every_core(bars, CSV_SHARES):
+        return first_bars(bars).select(*columns)
+    return resolve_repeats(staged(bars, purpose), first_bars, F.unix_date("date"), ["ticker"]).select(*columns)
+
+
 def _publish_insights(tables: Tables, cleaned: list[DataFrame], out_dir: str, generated_at: datetime) -> None:
     stored = [cleaning.to_stored_types(rows) for rows in cleaned]
 
